@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import cut_lineage
+from reelrank.session import materialise
 
 
 def interpolate_sorted(values: Sequence[float], q: float) -> float | None:
@@ -108,11 +108,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
     Rows are range-partitioned on the order, so each task holds one slice;
     per-slice counts give each slice its offset. The partition assignment
-    is checkpointed so both uses see the same slices.
+    is materialised so both uses see the same slices.
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = cut_lineage(df.repartitionByRange(p, *order)
+    sliced = materialise(df.repartitionByRange(p, *order)
                          .withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))

@@ -171,11 +171,14 @@ def _scale_and_offset(stat: dict, scaling: str, weight: float) -> tuple[float, f
 
 
 def build_feature_space(items: DataFrame, blocks: Sequence[Block], weights: Mapping[str, float],
-                        scaling: str = "zscore", max_features: int = 200_000) -> FeatureSpace:
+                        scaling: str = "zscore", max_features: int = 200_000,
+                        stats_cache: dict | None = None) -> FeatureSpace:
     """Scale, fill and weight the blocks into one dense vector per item.
 
     A block without a weight is an error; a spare weight is ignored. Blocks
     are laid out in ``BLOCK_ORDER``, features by name within a block.
+    ``stats_cache`` (block name to statistics) lets several weightings and
+    scalings of the same blocks share one statistics pass per block.
     """
     if not blocks:
         raise ValueError("no feature blocks")
@@ -189,7 +192,12 @@ def build_feature_space(items: DataFrame, blocks: Sequence[Block], weights: Mapp
     stats: list[dict] = []
     dictionary: list[dict] = []
     for bi, block in enumerate(blocks):
-        bstats = sorted(_block_stats(block), key=lambda s: s["feature"])
+        if stats_cache is not None and block.name in stats_cache:
+            bstats = stats_cache[block.name]
+        else:
+            bstats = sorted(_block_stats(block), key=lambda s: s["feature"])
+            if stats_cache is not None:
+                stats_cache[block.name] = bstats
         if len(stats) + len(bstats) > max_features:
             raise ValueError(f"more than {max_features} features; prune the vocabulary")
         for s in bstats:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
+from reelrank.functions.scalars import attach_scalars
 
 
 @dataclass
@@ -136,7 +137,7 @@ def item_log_popularity(clean: DataFrame) -> DataFrame:
     per_movie = clean.groupBy("movie_id").agg(F.count("*").alias("n"))
     m = per_movie.agg(F.count("*").alias("m"))
     # one-row scalar side
-    return (per_movie.crossJoin(F.broadcast(m))
+    return (attach_scalars(per_movie, m)
             .select("movie_id", "n", F.log2(F.col("n") / F.col("m")).alias("log_pop")))
 
 

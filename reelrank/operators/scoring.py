@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-SIMILARITIES = ("cosine", "pearson", "item_cosine")
+SIMILARITIES = ("cosine", "pearson", "item_cosine", "neg_euclidean")
 ZERO_NORM = 1e-12
 
 
@@ -103,6 +103,9 @@ def score_matrix(Q: np.ndarray, I: np.ndarray, similarity: str = "cosine",
         sdi = np.sqrt(np.maximum((I * I).sum(1) / d - (si / d) ** 2, 0.0))
         m = float(m_items)
         return (Q @ I.T - np.outer(sq, si) / m) / (m * np.outer(sdq + 1e-7, sdi + 1e-7))
+    if similarity == "neg_euclidean":
+        sq = (Q * Q).sum(1)[:, None] + (I * I).sum(1)[None, :] - 2.0 * (Q @ I.T)
+        return -np.sqrt(np.maximum(sq, 0.0))
     if similarity == "pearson":
         Q = Q - Q.mean(1, keepdims=True)
         I = I - I.mean(1, keepdims=True)
@@ -254,12 +257,34 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
                        max_collect: int = 500_000) -> tuple[int, float | None]:
     """(pairs, interpolated q-quantile) of every query-by-item score, exactly.
 
-    Histogram passes narrow the range holding the needed ranks; only a
-    bounded set of scores is ever collected.
+    Cosine and Pearson scores lie in [-1, 1], so the first pass is already a
+    fine histogram of that range; each later pass narrows to the bucket
+    holding a needed rank, and once a bucket holds at most ``max_collect``
+    scores they are collected and sorted. Only bucket counts and one bounded
+    set of scores ever reach the driver.
     """
-    first = score_histogram(queries, items, -1.0 - 1e-9, 1.0 + 1e-9, 1, similarity) \
-        .agg(F.sum("c").alias("n"), F.min("mn").alias("lo"), F.max("mx").alias("hi")).first()
-    n = int(first["n"] or 0)
+    lo0, hi0 = -1.0 - 1e-9, 1.0 + 1e-9
+    if similarity not in ("cosine", "pearson", "item_cosine"):
+        first = score_histogram(queries, items, -1e300, 1e300, 1, similarity).agg(
+            F.min("mn").alias("lo"), F.max("mx").alias("hi")).first()
+        if first["lo"] is None:
+            return 0, None
+        lo0, hi0 = first["lo"], first["hi"]
+    cache: dict[tuple, list] = {}
+
+    def cells(lo: float, hi: float) -> list:
+        key = (lo, hi)
+        if key not in cache:
+            cache[key] = sorted(
+                (r["bucket"], r["c"], r["mn"], r["mx"]) for r in
+                score_histogram(queries, items, lo, hi, buckets, similarity)
+                .where((F.col("bucket") >= 0) & (F.col("bucket") < buckets))
+                .groupBy("bucket").agg(F.sum("c").alias("c"), F.min("mn").alias("mn"),
+                                       F.max("mx").alias("mx")).collect())
+        return cache[key]
+
+    top = cells(lo0, hi0)
+    n = int(sum(c for _, c, _, _ in top))
     if n == 0:
         return 0, None
     h = q * (n - 1)
@@ -267,27 +292,22 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
     hi_rank = min(lo_rank + 1, n - 1)
     found = {}
     for rank in {lo_rank, hi_rank}:
-        lo, hi, below = first["lo"], first["hi"], 0
+        rows, below = top, 0
         while True:
-            if lo == hi:
-                found[rank] = lo
-                break
-            rows = sorted((r["bucket"], r["c"], r["mn"], r["mx"]) for r in score_histogram(
-                queries, items, lo, hi, buckets, similarity).where(
-                (F.col("bucket") >= 0) & (F.col("bucket") < buckets))
-                .groupBy("bucket").agg(F.sum("c").alias("c"), F.min("mn").alias("mn"),
-                                       F.max("mx").alias("mx")).collect())
             acc = below
             for _, c, mn, mx in rows:
                 if acc + c > rank:
-                    below, lo, hi = acc, mn, mx
-                    inside = c
+                    below, lo, hi, inside = acc, mn, mx, c
                     break
                 acc += c
-            if lo != hi and inside <= max_collect:
+            if lo == hi:
+                found[rank] = lo
+                break
+            if inside <= max_collect:
                 vals = sorted(r["mn"] for r in score_histogram(
                     queries, items, lo, hi, 1, similarity, collect_values=True).collect())
                 found[rank] = vals[rank - below]
                 break
+            rows = cells(lo, hi)
     value = found[lo_rank] + (h - lo_rank) * (found[hi_rank] - found[lo_rank])
     return n, value

@@ -41,6 +41,10 @@ class Workspace:
         self.rules = rules
         self.people_q = people_q
         self.embedding_k = embedding_k
+        self._blocks: dict = {}
+        self._stats: dict = {}
+        self._spaces: dict = {}
+        self._profiles: dict = {}
 
     # ---- catalog side -------------------------------------------------
     @cached_property
@@ -113,6 +117,10 @@ class Workspace:
         k = embedding_k or self.embedding_k
         out = []
         for name in names:
+            key = (name, k if name == "embedding" else None)
+            if key in self._blocks:
+                out.append(self._blocks[key])
+                continue
             if name == "metadata":
                 out.append(feat.metadata_block(self.items))
             elif name == "genres":
@@ -131,24 +139,62 @@ class Workspace:
                 out.append(feat.random_block(self.items, random_dims, random_seed))
             else:
                 raise ValueError(f"unknown block {name!r}")
+            self._blocks[key] = out[-1]
         return out
 
     def feature_space(self, weights=None, scaling: str = "zscore", blocks=None,
-                      embedding_k: int | None = None) -> feat.FeatureSpace:
+                      embedding_k: int | None = None, extra_blocks=()) -> feat.FeatureSpace:
+        """Scaled, weighted item vectors; built once per distinct configuration."""
         weights = dict(weights or feat.TUNED_WEIGHTS)
         names = blocks or [b for b in feat.BLOCK_ORDER if b in weights]
-        space = feat.build_feature_space(self.items, self.blocks(names, embedding_k), weights,
-                                         scaling)
-        space.vectors = persist(space.vectors)
-        return space
+        k = embedding_k or self.embedding_k
+        key = (tuple(sorted(weights.items())), scaling, tuple(names), k,
+               tuple(b.name for b in extra_blocks))
+        if key not in self._spaces:
+            stats = self._stats.setdefault(k, {})
+            space = feat.build_feature_space(self.items,
+                                             self.blocks(names, embedding_k) + list(extra_blocks),
+                                             weights, scaling, stats_cache=stats)
+            space.vectors = persist(space.vectors)
+            self._spaces[key] = space
+        return self._spaces[key]
 
     @cached_property
     def hybrid(self) -> feat.FeatureSpace:
         """The tuned hybrid: z-scored blocks with the tuned weights."""
         return self.feature_space()
 
-    def profiles(self, space: feat.FeatureSpace, scale: str = "ternary",
-                 ratings: DataFrame | None = None) -> DataFrame:
-        r = (ratings if ratings is not None else self.prepared)
-        return persist(user_profiles(r.select("user_id", "movie_id", F.col(scale).alias("r")),
-                                     space.vectors))
+    def profiles(self, space: feat.FeatureSpace, scale: str = "ternary") -> DataFrame:
+        """(user_id, vec): taste profiles of every prepared user on one rating scale."""
+        key = (id(space), scale)
+        if key not in self._profiles:
+            r = self.prepared.select("user_id", "movie_id", F.col(scale).alias("r"))
+            self._profiles[key] = persist(user_profiles(r, space.vectors))
+        return self._profiles[key]
+
+    # ---- text ---------------------------------------------------------
+    @cached_property
+    def doc_terms(self) -> DataFrame:
+        """Kept terms of each item's overview (lower-cased, stop words removed)."""
+        from reelrank.operators.text import document_terms
+        return persist(document_terms(self.items, self.tables.stop_words))
+
+    def tfidf(self, min_df: int | float = 3, max_df: int | float = 1.0) -> DataFrame:
+        from reelrank.operators.text import tfidf_block
+        return tfidf_block(self.doc_terms, min_df, max_df)
+
+    # ---- evaluation inputs --------------------------------------------
+    @cached_property
+    def folds(self) -> DataFrame:
+        from reelrank.operators.evaluation import stratified_folds
+        return persist(stratified_folds(self.prepared))
+
+    @cached_property
+    def split(self) -> DataFrame:
+        from reelrank.operators.evaluation import given_k_split
+        return persist(given_k_split(self.prepared))
+
+    @cached_property
+    def popularity(self) -> DataFrame:
+        from reelrank.operators.ratings import item_log_popularity
+        return persist(item_log_popularity(self.clean_ratings))

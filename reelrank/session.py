@@ -58,3 +58,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+                or sc.getConf().get("spark.checkpoint.dir", None))
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` when the session names a checkpoint folder, else persist it.
+
+    Used where two branches of a plan must see the very same rows.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
