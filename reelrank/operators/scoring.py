@@ -158,9 +158,17 @@ def _tiles(count: int, size: int) -> int:
 
 
 def _tiled(queries: DataFrame, items: DataFrame, tq: int, ti: int):
-    q = (queries.withColumn("_qt", F.pmod(F.xxhash64("qid"), F.lit(tq)))
+    """Pair every query tile with every item tile (block matrix layout).
+
+    Each query row is copied to the ti item tiles and each item row to the
+    tq query tiles, so every (query, item) pair meets in exactly one group.
+    Columns are re-aliased so that both sides may come from one DataFrame.
+    """
+    q = queries.select(*[F.col(c).alias(c) for c in queries.columns])
+    i = items.select(*[F.col(c).alias(c) for c in items.columns])
+    q = (q.withColumn("_qt", F.pmod(F.xxhash64("qid"), F.lit(tq)))
          .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
-    i = (items.withColumn("_it", F.pmod(F.xxhash64("movie_id"), F.lit(ti)))
+    i = (i.withColumn("_it", F.pmod(F.xxhash64("movie_id"), F.lit(ti)))
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     return q.groupBy("_qt", "_it").cogroup(i.groupBy("_qt", "_it"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,15 +47,6 @@ def pool_token_vectors(tokens: DataFrame) -> DataFrame:
     return cls.unionByName(avg)
 
 
-def _unrolled_dot(vec: Column, weights: np.ndarray, offsets: np.ndarray) -> Column:
-    """sum_j (vec[j] - offsets[j]) * weights[j] as plain arithmetic, so it is code-generated."""
-    expr = None
-    for j, (w, o) in enumerate(zip(weights, offsets)):
-        term = (vec.getItem(j) - F.lit(float(o))) * F.lit(float(w))
-        expr = term if expr is None else expr + term
-    return expr if expr is not None else F.lit(0.0)
-
-
 @dataclass
 class PCAModel:
     mean: np.ndarray           # d
@@ -62,14 +54,28 @@ class PCAModel:
     eigenvalues: np.ndarray    # d, descending
 
     def project(self, vectors: DataFrame, k: int, vec_col: str = "vector") -> DataFrame:
-        """(movie_id, component, value) for the first k centred coordinates."""
+        """(movie_id, component, value) for the first k centred coordinates.
+
+        Each task multiplies its rows by the d x k loadings with NumPy; the
+        loadings travel with the task closure (d x k doubles).
+        """
         k = min(k, self.components.shape[1])
-        coords = [_unrolled_dot(F.col(vec_col), self.components[:, c], self.mean).alias(f"c{c}")
-                  for c in range(k)]
-        wide = vectors.select("movie_id", *coords)
-        return wide.unpivot("movie_id", [f"c{c}" for c in range(k)], "component", "value") \
-            .select("movie_id", F.substring("component", 2, 10).cast("int").alias("component"),
-                    "value")
+        P = self.components[:, :k].copy()
+        mu = self.mean.copy()
+
+        def run(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                X = np.vstack([np.asarray(v, dtype=float) for v in pdf["v"]])
+                Y = (X - mu) @ P
+                yield pd.DataFrame({
+                    "movie_id": np.repeat(pdf["movie_id"].to_numpy(np.int64), k),
+                    "component": np.tile(np.arange(k, dtype=np.int32), len(pdf)),
+                    "value": Y.ravel()})
+
+        return vectors.select("movie_id", F.col(vec_col).alias("v")).mapInPandas(
+            run, "movie_id long, component int, value double")
 
 
 def fit_pca(vectors: DataFrame, vec_col: str = "vector") -> PCAModel:

@@ -16,6 +16,8 @@ from reelrank.operators import recommend as rec
 from reelrank.operators.features import write_feature_space
 from reelrank.operators.vectors import explained_variance as _explained
 from reelrank.operators.vectors import pool_token_vectors as _pool
+from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, DETAILS, ITEMS, PREPARED,
+                                       with_stages)
 from reelrank.plans.workspace import Workspace
 from reelrank.sources import payloads as pay
 from reelrank.sources.tables import Tables
@@ -249,3 +251,84 @@ def similar_items(spark: SparkSession, tables_dir: str, n: int = 10,
     ws = Workspace(spark, tables_dir)
     p = patterns if patterns is not None else rec.title_patterns(ws.items)
     return rec.similar_items(ws.items, ws.hybrid.vectors, p, n)
+
+
+# ---- reference SQL (DuckDB) for tests ---------------------------------------------
+
+INGEST_CATALOG_SQL = with_stages(CLEAN_CATALOG) + """
+SELECT movie_id, title, year, genres, imdb_id, tmdb_id FROM catalog"""
+
+INGEST_RATINGS_SQL = with_stages(CLEAN_RATINGS) + """
+SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_ts, rated_day,
+       n_rows FROM clean_ratings"""
+
+PARSE_DETAIL_PAYLOADS_SQL = with_stages(DETAILS) + "SELECT * FROM details"
+
+PREPARE_CATALOG_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS) + "SELECT * FROM items"
+
+PREPARE_RATINGS_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, CLEAN_RATINGS, PREPARED) + """
+SELECT * FROM prepared"""
+
+ATTACH_RATING_COUNTS_SQL = with_stages(CLEAN_RATINGS) + """
+SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) AS user_ratings,
+       count(*) OVER (PARTITION BY movie_id) AS movie_ratings
+FROM clean_ratings"""
+
+ITEM_MEAN_RATING_SQL = with_stages(CLEAN_RATINGS) + """
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating FROM clean_ratings
+WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+ITEM_LOG_POPULARITY_SQL = with_stages(CLEAN_RATINGS) + """
+SELECT movie_id, count(*) AS n,
+       log2(count(*) / (SELECT count(DISTINCT movie_id) FROM clean_ratings)) AS log_pop
+FROM clean_ratings GROUP BY movie_id"""
+
+GENRE_VALUE_COUNTS_SQL = with_stages(CLEAN_CATALOG) + """
+SELECT genre, movies, CAST(row_number() OVER (ORDER BY movies DESC, genre) AS INTEGER) AS rank
+FROM (SELECT genre, count(DISTINCT movie_id) AS movies
+      FROM (SELECT movie_id, unnest(genres) AS genre FROM catalog) GROUP BY genre)"""
+
+TITLE_MISMATCHES_SQL = with_stages(DETAILS) + """
+SELECT tmdb_id, title, original_title, original_language FROM details
+WHERE NOT coalesce(title = original_title, false)"""
+
+GENRE_VOCABULARY_DIFF_SQL = with_stages(CLEAN_CATALOG, DETAILS) + r"""
+, a AS (SELECT DISTINCT unnest(genres) AS genre FROM catalog),
+b AS (SELECT DISTINCT g AS genre FROM (
+        SELECT regexp_replace(unnest(genre_names), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS g
+        FROM details) WHERE g IS NOT NULL AND g <> '')
+SELECT genre, 'catalog' AS source FROM (SELECT genre FROM a EXCEPT SELECT genre FROM b)
+UNION ALL
+SELECT genre, 'payload' AS source FROM (SELECT genre FROM b EXCEPT SELECT genre FROM a)"""
+
+GENRE_SOURCE_COUNTS_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS) + r"""
+, c AS (SELECT genre, count(DISTINCT movie_id) AS catalog_count
+        FROM (SELECT movie_id, unnest(genres) AS genre FROM items) GROUP BY genre),
+p AS (SELECT genre, count(DISTINCT movie_id) AS payload_count FROM (
+        SELECT i.movie_id,
+               regexp_replace(unnest(d.genre_names), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS genre
+        FROM items i JOIN details d USING (tmdb_id))
+      WHERE genre IS NOT NULL AND genre <> '' GROUP BY genre)
+SELECT genre, coalesce(catalog_count, 0) AS catalog_count,
+       coalesce(payload_count, 0) AS payload_count
+FROM c FULL JOIN p USING (genre)"""
+
+RECODE_GENRES_SQL = with_stages(DETAILS) + r"""
+, names AS (
+  SELECT tmdb_id, CAST(u.i - 1 AS INTEGER) AS position,
+         regexp_replace(genre_names[u.i], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS raw
+  FROM details, LATERAL (SELECT unnest(range(1, len(genre_names) + 1)) AS i) u),
+syn AS (
+  SELECT regexp_replace(raw_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS raw, min(genre) AS genre
+  FROM genre_synonyms GROUP BY 1)
+SELECT n.tmdb_id, coalesce(s.genre, n.raw) AS genre, min(n.position) AS position
+FROM names n LEFT JOIN syn s USING (raw)
+WHERE n.raw IS NOT NULL AND n.raw <> ''
+GROUP BY 1, 2"""
+
+LATEST_SENTENCE_VECTORS_SQL = """
+WITH lens AS (SELECT len(vector) AS l, count(*) AS c FROM sentence_vectors GROUP BY 1),
+common AS (SELECT l FROM lens ORDER BY c DESC, l DESC LIMIT 1)
+SELECT movie_id, max(encoded_at) AS encoded_at,
+       CAST(arg_max(vector, encoded_at) AS DOUBLE[]) AS vector
+FROM sentence_vectors WHERE len(vector) = (SELECT l FROM common) GROUP BY movie_id"""
