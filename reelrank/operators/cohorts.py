@@ -106,10 +106,14 @@ def taste_spread(prepared: DataFrame, items: DataFrame, heavy: DataFrame) -> Dat
     sums = counts.groupBy("user_id").agg(F.sum("c").alias("s1"),
                                          F.sum(F.col("c") * F.col("c")).alias("s2"))
     users = heavy.select("user_id").join(sums, "user_id", "left").fillna(0, ["s1", "s2"])
-    var = F.try_divide(F.col("s2") - F.col("s1") * F.col("s1") / F.col("G"), F.col("G") - 1)
+    # exact in integers up to the final division: G s2 - s1^2 over G (G - 1)
+    var = F.try_divide((F.col("G") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double"),
+                       (F.col("G") * (F.col("G") - 1)).cast("double"))
     spread = attach_scalars(users, g).select(
         "user_id", F.sqrt(F.greatest(var, F.lit(0.0))).alias("spread"))
-    return global_rank(spread, [F.col("spread").asc(), F.col("user_id").asc()], "rank_low")
+    # rank on the spread rounded to 9 decimals, so equal spreads tie exactly
+    return global_rank(spread.withColumn("_r", F.round("spread", 9)),
+                       [F.col("_r").asc(), F.col("user_id").asc()], "rank_low").drop("_r")
 
 
 def activity_extremes(prepared: DataFrame, k_least: int = 3, k_most: int = 1) -> DataFrame:

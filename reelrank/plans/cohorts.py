@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import cohorts as co
 from reelrank.operators.catalog import genre_value_counts
+from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, DETAILS, ITEMS, PREPARED,
+                                       with_stages)
 from reelrank.plans.workspace import Workspace, persist
 
 
@@ -77,3 +79,70 @@ def panel(ws: Workspace) -> DataFrame:
 def evaluation_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten labelled user pairs from the cohort jobs: (group_id, label, user_id, role)."""
     return panel(Workspace(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_PREPARED_STAGES = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, CLEAN_RATINGS, PREPARED)
+
+_HEAVY = """
+, counts AS (SELECT user_id, count(*) AS ratings FROM prepared GROUP BY user_id),
+cut AS (SELECT quantile_cont(c, 0.5) AS cut FROM (
+          SELECT ratings AS c FROM counts, range(ratings))),
+heavy AS (SELECT user_id, ratings, cut FROM counts, cut WHERE ratings > cut),
+item_genres AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM items)"""
+
+HEAVY_RATERS_SQL = _PREPARED_STAGES + _HEAVY + "\nSELECT * FROM heavy"
+
+ACTIVITY_EXTREMES_SQL = _PREPARED_STAGES + _HEAVY + """
+SELECT * FROM (
+  SELECT 'least' AS side, CAST(row_number() OVER (ORDER BY ratings, user_id) AS INTEGER) AS rank,
+         user_id, ratings FROM counts QUALIFY rank <= 3)
+UNION ALL
+SELECT * FROM (
+  SELECT 'most', CAST(row_number() OVER (ORDER BY ratings DESC, user_id) AS INTEGER) AS rank,
+         user_id, ratings FROM counts QUALIFY rank <= 1)"""
+
+GENRE_AFFINITY_SQL = _PREPARED_STAGES + _HEAVY + """
+, stats AS (
+  SELECT g.genre, p.user_id, count(*) AS n, avg(p.z) AS mean_z
+  FROM prepared p JOIN item_genres g USING (movie_id)
+  WHERE p.user_id IN (SELECT user_id FROM heavy) GROUP BY 1, 2)
+SELECT genre, 'top' AS side,
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_z DESC, user_id) AS INTEGER) AS rank,
+       user_id, n, mean_z FROM stats QUALIFY rank <= 3
+UNION ALL
+SELECT genre, 'bottom',
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_z, user_id) AS INTEGER) AS rank,
+       user_id, n, mean_z FROM stats QUALIFY rank <= 3"""
+
+RUNTIME_BAND_AFFINITY_SQL = _PREPARED_STAGES + _HEAVY + """
+, bands AS (SELECT movie_id, CASE WHEN runtime < 90 THEN 'short' WHEN runtime > 120 THEN 'long'
+                                  END AS band FROM items),
+stats AS (SELECT b.band, p.user_id, count(*) AS n, avg(p.z) AS mean_z
+          FROM prepared p JOIN bands b USING (movie_id)
+          WHERE b.band IS NOT NULL AND p.user_id IN (SELECT user_id FROM heavy)
+          GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT band, user_id, n, mean_z FROM stats
+QUALIFY row_number() OVER (PARTITION BY band ORDER BY mean_z DESC, user_id) = 1"""
+
+POPULARITY_AFFINITY_SQL = _PREPARED_STAGES + """
+, pop AS (SELECT movie_id, count(*) AS pop FROM prepared GROUP BY movie_id),
+cls AS (SELECT movie_id, CASE WHEN pop < 500 THEN 'niche' WHEN pop > 1000 THEN 'mainstream' END
+               AS class FROM pop),
+stats AS (SELECT c.class, p.user_id, count(*) AS n, avg(p.z) AS mean_z
+          FROM prepared p JOIN cls c USING (movie_id) WHERE c.class IS NOT NULL
+          GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT class, user_id, n, mean_z FROM stats
+QUALIFY row_number() OVER (PARTITION BY class ORDER BY mean_z DESC, user_id) = 1"""
+
+TASTE_SPREAD_SQL = _PREPARED_STAGES + _HEAVY + """
+, vocab AS (SELECT DISTINCT genre FROM item_genres),
+grid AS (SELECT h.user_id, v.genre FROM heavy h, vocab v),
+cnt AS (SELECT p.user_id, g.genre, count(*) AS c FROM prepared p JOIN item_genres g
+        USING (movie_id) GROUP BY 1, 2),
+spread AS (SELECT grid.user_id, stddev_samp(coalesce(cnt.c, 0)) AS spread
+           FROM grid LEFT JOIN cnt USING (user_id, genre) GROUP BY grid.user_id)
+SELECT user_id, spread,
+       CAST(row_number() OVER (ORDER BY round(spread, 9), user_id) AS INTEGER) AS rank_low
+FROM spread"""

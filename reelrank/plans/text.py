@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import text as tx
+from reelrank.plans.tables_sql import CLEAN_CATALOG, DETAILS, ITEMS, TERMS, with_stages
 from reelrank.plans.workspace import Workspace
 
 
@@ -44,3 +45,30 @@ def embed_overviews(spark: SparkSession, tables_dir: str, encoder: tx.Encoder |
 def svd_block(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """TF-IDF projected on its top-k right singular vectors."""
     return tx.svd_block(Workspace(spark, tables_dir).tfidf(), k)
+
+
+# ---- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_TERM_STAGES = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, TERMS)
+
+CORPUS_TERMS_SQL = _TERM_STAGES + "SELECT movie_id, position, term FROM term_rows"
+
+CORPUS_NGRAMS_SQL = _TERM_STAGES + """
+, ks AS (SELECT unnest(range(1, 5)) AS k)
+SELECT movie_id, CAST(k AS INTEGER) AS k, CAST(s - 1 AS INTEGER) AS start,
+       array_to_string(terms[s:s + k - 1], ' ') AS ngram
+FROM doc_terms, ks, LATERAL (SELECT unnest(range(1, len(terms) - k + 2)) AS s) u
+WHERE len(terms) >= k"""
+
+TFIDF_BLOCK_SQL = _TERM_STAGES + """
+, vocab AS (SELECT d.term, ln((1 + n.n) / (1 + d.df)) + 1 AS idf FROM dfreq d, n_docs n
+            WHERE d.df >= 3),
+w AS (SELECT tf.movie_id, tf.term, tf.tf * v.idf AS w FROM tf JOIN vocab v USING (term))
+SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS value FROM w"""
+
+VOCABULARY_SWEEP_SQL = _TERM_STAGES + """
+SELECT CAST(m AS INTEGER) AS min_df, count(d.term) AS terms
+FROM range(1, 20) t(m) LEFT JOIN dfreq d ON d.df >= t.m GROUP BY m"""
+
+FREQUENT_TERMS_SQL = _TERM_STAGES + """
+SELECT term, occurrences, df, occurrences > 500 AS above FROM dfreq WHERE df >= 3"""
