@@ -125,30 +125,52 @@ class FeatureSpace:
 
 
 def _block_stats(block: Block) -> list[dict]:
-    """Per-feature n, mean, sample deviation, min and max over the block's members."""
-    rows = block.cells.groupBy("feature").agg(
+    """Per-feature statistics of one block (see :func:`all_block_stats`)."""
+    return all_block_stats([block])[block.name]
+
+
+def all_block_stats(blocks: Sequence[Block]) -> dict[str, list[dict]]:
+    """Per block and feature: n, mean, sample deviation, min and max over members.
+
+    One aggregation over the union of all blocks' cells and one over their
+    members, whatever the number of blocks. For indicator blocks the
+    members' implicit zeros enter through the member count.
+    """
+    cells = None
+    members = None
+    for b in blocks:
+        c = b.cells.select(F.lit(b.name).alias("block"), "feature", "x")
+        cells = c if cells is None else cells.unionByName(c)
+        m = b.members.select(F.lit(b.name).alias("block"), "movie_id")
+        members = m if members is None else members.unionByName(m)
+    rows = cells.groupBy("block", "feature").agg(
         F.count("*").alias("k"), F.avg("x").alias("avg"), F.stddev_samp("x").alias("sd"),
         F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2"),
         F.min("x").alias("mn"), F.max("x").alias("mx"),
         F.max(F.abs("x")).alias("maxabs")).collect()
-    out = []
-    if block.kind == INDICATOR:
-        members = block.members.count()
-        for r in rows:
-            n, k = members, r["k"]
+    kinds = {b.name: b.kind for b in blocks}
+    need_members = [b.name for b in blocks if b.kind == INDICATOR]
+    sizes = {}
+    if need_members:
+        sizes = {r["block"]: r["n"] for r in members.where(F.col("block").isin(need_members))
+                 .groupBy("block").agg(F.countDistinct("movie_id").alias("n")).collect()}
+    out: dict[str, list[dict]] = {b.name: [] for b in blocks}
+    for r in rows:
+        name = r["block"]
+        if kinds[name] == INDICATOR:
+            n, k = sizes.get(name, 0), r["k"]
             mean = r["s1"] / n
             var = (r["s2"] - r["s1"] * r["s1"] / n) / (n - 1) if n > 1 else None
             sd = math.sqrt(max(var, 0.0)) if var is not None else None
             mn = min(r["mn"], 0.0) if k < n else r["mn"]
             mx = max(r["mx"], 0.0) if k < n else r["mx"]
-            out.append(dict(block=block.name, feature=r["feature"], kind=block.kind, n=n,
-                            mean=mean, sd=sd, min=mn, max=mx, maxabs=r["maxabs"]))
-    else:
-        for r in rows:
-            out.append(dict(block=block.name, feature=r["feature"], kind=block.kind, n=r["k"],
-                            mean=r["avg"], sd=r["sd"], min=r["mn"], max=r["mx"],
-                            maxabs=r["maxabs"]))
-    return out
+            out[name].append(dict(block=name, feature=r["feature"], kind=INDICATOR, n=n,
+                                  mean=mean, sd=sd, min=mn, max=mx, maxabs=r["maxabs"]))
+        else:
+            out[name].append(dict(block=name, feature=r["feature"], kind=MEASURE, n=r["k"],
+                                  mean=r["avg"], sd=r["sd"], min=r["mn"], max=r["mx"],
+                                  maxabs=r["maxabs"]))
+    return {name: sorted(v, key=lambda s: s["feature"]) for name, v in out.items()}
 
 
 def _scale_and_offset(stat: dict, scaling: str, weight: float) -> tuple[float, float]:
@@ -191,13 +213,12 @@ def build_feature_space(items: DataFrame, blocks: Sequence[Block], weights: Mapp
     blocks = sorted(blocks, key=lambda b: (order.get(b.name, len(order)), b.name))
     stats: list[dict] = []
     dictionary: list[dict] = []
+    cache = stats_cache if stats_cache is not None else {}
+    missing_stats = [b for b in blocks if b.name not in cache]
+    if missing_stats:
+        cache.update(all_block_stats(missing_stats))
     for bi, block in enumerate(blocks):
-        if stats_cache is not None and block.name in stats_cache:
-            bstats = stats_cache[block.name]
-        else:
-            bstats = sorted(_block_stats(block), key=lambda s: s["feature"])
-            if stats_cache is not None:
-                stats_cache[block.name] = bstats
+        bstats = cache[block.name]
         if len(stats) + len(bstats) > max_features:
             raise ValueError(f"more than {max_features} features; prune the vocabulary")
         for s in bstats:

@@ -271,6 +271,17 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
     scores they are collected and sorted. Only bucket counts and one bounded
     set of scores ever reach the driver.
     """
+    nq, ni = queries.count(), items.count()
+    if nq * ni == 0:
+        return 0, None
+    if nq * ni <= max_collect:
+        vals = sorted(r["mn"] for r in score_histogram(
+            queries, items, -math.inf, math.inf, 1, similarity, collect_values=True).collect())
+        n = len(vals)
+        h = q * (n - 1)
+        lo_rank = math.floor(h)
+        hi_rank = min(lo_rank + 1, n - 1)
+        return n, vals[lo_rank] + (h - lo_rank) * (vals[hi_rank] - vals[lo_rank])
     lo0, hi0 = -1.0 - 1e-9, 1.0 + 1e-9
     if similarity not in ("cosine", "pearson", "item_cosine"):
         first = score_histogram(queries, items, -1e300, 1e300, 1, similarity).agg(

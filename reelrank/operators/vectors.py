@@ -78,29 +78,54 @@ class PCAModel:
             run, "movie_id long, component int, value double")
 
 
-def fit_pca(vectors: DataFrame, vec_col: str = "vector") -> PCAModel:
-    """Principal components of the vectors' covariance.
+def fit_pca(vectors: DataFrame, vec_col: str = "vector", max_dim: int = 4096) -> PCAModel:
+    """Principal components of the vectors' covariance, in one distributed pass.
 
-    The mean and the d x d Gram matrix are built by a distributed
-    aggregation (MLlib's ``RowMatrix`` through ``PCA.fit``); only the d x d
-    factors reach the driver. Each component's largest-magnitude loading is
-    made positive.
+    Each task sums its rows' x, x x' and count with NumPy; a grouped sum
+    combines the partials and only the d x d Gram matrix (d checked
+    against ``max_dim``) reaches the driver, where it is centred and
+    decomposed. Each component's largest-magnitude loading is positive.
     """
-    from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector
-
-    dim = len(vectors.select(vec_col).first()[0])
-    feats = vectors.select(array_to_vector(F.col(vec_col)).alias("f"))
-    model = PCA(k=dim, inputCol="f", outputCol="p").fit(feats)
-    pc = np.array(model.pc.toArray(), dtype=float, copy=True)
-    shares = np.array(model.explainedVariance.toArray(), dtype=float, copy=True)
-    mean = np.array([r for r in vectors.select(
-        *[F.avg(F.col(vec_col).getItem(j)) for j in range(dim)]).first()], dtype=float)
+    def partial(batches):
+        acc, tot, n = None, None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.vstack([np.asarray(v, dtype=float) for v in pdf["v"]])
+            g = X.T @ X
+            acc = g if acc is None else acc + g
+            tot = X.sum(0) if tot is None else tot + X.sum(0)
+            n += len(X)
+        if acc is not None:
+            d = acc.shape[0]
+            a, b = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
+            yield pd.DataFrame({"a": np.r_[a.ravel(), np.arange(d), -1].astype(np.int32),
+                                "b": np.r_[b.ravel(), np.full(d, -1), -1].astype(np.int32),
+                                "s": np.r_[acc.ravel(), tot, n].astype(float)})
+
+    cells = (vectors.select(F.col(vec_col).alias("v")).mapInPandas(partial, "a int, b int, s double")
+             .groupBy("a", "b").agg(F.sum("s").alias("s")).collect())
+    dim = max((r["a"] for r in cells), default=-1) + 1
+    if dim > max_dim:
+        raise ValueError(f"{dim} dimensions exceed max_dim={max_dim}")
+    G, tot, n = np.zeros((dim, dim)), np.zeros(dim), 0.0
+    for r in cells:
+        if r["a"] >= 0 and r["b"] >= 0:
+            G[r["a"], r["b"]] = r["s"]
+        elif r["a"] >= 0:
+            tot[r["a"]] = r["s"]
+        else:
+            n = r["s"]
+    mean = tot / n if n else tot
+    cov = (G - n * np.outer(mean, mean)) / (n - 1) if n > 1 else np.zeros_like(G)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals, pc = np.maximum(vals[order], 0.0), vecs[:, order]
     for c in range(pc.shape[1]):
         j = int(np.argmax(np.abs(pc[:, c])))
         if pc[j, c] < 0:
             pc[:, c] = -pc[:, c]
-    return PCAModel(mean=mean, components=pc, eigenvalues=shares)
+    return PCAModel(mean=mean, components=pc, eigenvalues=vals)
 
 
 def explained_variance(model: PCAModel, threshold: float = 0.95) -> list[tuple]:
