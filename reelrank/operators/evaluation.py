@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
-from reelrank.operators.scoring import assemble_vectors, pair_score
+from reelrank.operators.scoring import assemble_vectors, with_pair_score
 
 # decimals kept when a training profile is a difference of sums: removes
 # the rounding residue where the true profile is zero
@@ -82,11 +82,10 @@ def cv_precision(prepared: DataFrame, folds: DataFrame, vectors: DataFrame, cuto
         "user_id", "movie_id", "fold", F.col(scale).cast("double").alias("r"),
         F.col("binary").alias("good"))
     train = fold_profiles(rated, vectors).withColumnRenamed("vec", "p")
-    scored = (rated.join(train, ["user_id", "fold"])
-              .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id")
-              .select("fold", "good",
-                      F.round(pair_score(F.col("p"), F.col("f"), similarity, count, m_items), 9)
-                      .alias("score")))
+    joined = (rated.join(train, ["user_id", "fold"])
+              .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
+    scored = with_pair_score(joined, "p", "f", "_s", similarity, count, m_items).select(
+        "fold", "good", F.round("_s", 9).alias("score"))
     hit = F.col("score") >= F.lit(round(float(cutoff), 9))
     per_fold = scored.groupBy("fold").agg(
         F.count_if(hit).alias("hits"), F.count_if(hit & (F.col("good") == 1)).alias("good"))
@@ -129,9 +128,8 @@ def precision_at_n(prepared: DataFrame, split: DataFrame, vectors: DataFrame, n:
     test = (rows.where(~F.col("train")).join(users, "user_id", "left_semi")
             .join(profiles, "user_id", "left")
             .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
-    score = F.when(F.col("p").isNull(), F.lit(0.0)).otherwise(
-        pair_score(F.col("p"), F.col("f"), similarity, count, m_items))
-    scored = test.select("user_id", "movie_id", "binary", F.round(score, 9).alias("score"))
+    scored = with_pair_score(test, "p", "f", "_s", similarity, count, m_items).select(
+        "user_id", "movie_id", "binary", F.round("_s", 9).alias("score"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
     return top.agg(F.countDistinct("user_id").cast("long").alias("users"),

@@ -42,7 +42,8 @@ def top_quantile_people(credits: DataFrame, q: float = 0.99) -> DataFrame:
     The quantile runs on a (count, people) frequency table, whose size is
     bounded by the largest count, not by the number of people.
     """
-    counts = appearances(credits).select("role", "person_id", "appearances")
+    counts = (credits.where(F.col("person_id").isNotNull())
+              .groupBy("role", "person_id").agg(F.count("*").alias("appearances")))
     cuts = grouped_quantile(counts, ["role"], "appearances", q, "cut")
     # one row per role
     return (counts.join(F.broadcast(cuts), "role")

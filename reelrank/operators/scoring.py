@@ -66,31 +66,62 @@ def add_vectors(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.coalesce(x, F.lit(0.0)) + F.coalesce(y, F.lit(0.0)))
 
 
+def _total(v: Column) -> Column:
+    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def with_pair_score(df: DataFrame, p: str, f: str, out: str = "score",
+                    similarity: str = "cosine", count: str = "features",
+                    m_items: int | None = None) -> DataFrame:
+    """Add ``out``: the similarity of array columns ``p`` and ``f`` (0 without spread).
+
+    One projection computes the five sums each similarity needs (p.f,
+    p.p, f.f, sum p, sum f); the score is plain arithmetic on them, so no
+    array is walked more than once per sum.
+    """
+    if similarity not in SIMILARITIES:
+        raise ValueError(f"similarity must be one of {SIMILARITIES}")
+    pc, fc = F.col(p), F.col(f)
+    sums = df.withColumns({
+        "_dot": _total(F.zip_with(pc, fc, lambda x, y: x * y)),
+        "_pp": _total(F.transform(pc, lambda x: x * x)),
+        "_ff": _total(F.transform(fc, lambda x: x * x)),
+        "_sp": _total(pc), "_sf": _total(fc),
+        "_d": F.size(pc).cast("double")})
+    dot, pp, ff, sp, sf, d = (F.col(c) for c in ("_dot", "_pp", "_ff", "_sp", "_sf", "_d"))
+    z2 = F.lit(ZERO_NORM * ZERO_NORM)
+    if similarity == "pearson" and count == "items":
+        sdp = F.sqrt(F.greatest(pp / d - (sp / d) ** 2, F.lit(0.0)))
+        sdf = F.sqrt(F.greatest(ff / d - (sf / d) ** 2, F.lit(0.0)))
+        m = F.lit(float(m_items))
+        score = (dot - sp * sf / m) / (m * (sdp + 1e-7) * (sdf + 1e-7))
+    elif similarity == "pearson":
+        cov, vp, vf = dot - sp * sf / d, pp - sp * sp / d, ff - sf * sf / d
+        score = F.when((vp > z2) & (vf > z2), cov / F.sqrt(vp * vf)).otherwise(F.lit(0.0))
+    else:
+        score = F.when((pp > z2) & (ff > z2), dot / F.sqrt(pp * ff)).otherwise(F.lit(0.0))
+    score = F.when(pc.isNull() | fc.isNull(), F.lit(0.0)).otherwise(score)
+    return sums.withColumn(out, score).drop("_dot", "_pp", "_ff", "_sp", "_sf", "_d")
+
+
 def pair_score(p: Column, f: Column, similarity: str = "cosine", count: str = "features",
                m_items: int | None = None) -> Column:
-    """Similarity of two equal-length arrays, 0 when either side has no spread."""
+    """Similarity of two equal-length arrays as one expression (for few rows)."""
     if similarity not in SIMILARITIES:
         raise ValueError(f"similarity must be one of {SIMILARITIES}")
-    total = lambda v: F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
+    dot = _total(F.zip_with(p, f, lambda x, y: x * y))
+    pp, ff = _total(F.transform(p, lambda x: x * x)), _total(F.transform(f, lambda x: x * x))
     if similarity == "pearson":
+        d = F.size(p).cast("double")
+        sp, sf = _total(p), _total(f)
         if count == "items":
-            d = F.size(p).cast("double")
-            sp, sf = total(p), total(f)
-            dot = total(F.zip_with(p, f, lambda x, y: x * y))
-            sdp = F.sqrt(F.greatest(total(F.transform(p, lambda x: x * x)) / d - (sp / d) ** 2,
-                                    F.lit(0.0)))
-            sdf = F.sqrt(F.greatest(total(F.transform(f, lambda x: x * x)) / d - (sf / d) ** 2,
-                                    F.lit(0.0)))
             m = F.lit(float(m_items))
+            sdp = F.sqrt(F.greatest(pp / d - (sp / d) ** 2, F.lit(0.0)))
+            sdf = F.sqrt(F.greatest(ff / d - (sf / d) ** 2, F.lit(0.0)))
             return (dot - sp * sf / m) / (m * (sdp + 1e-7) * (sdf + 1e-7))
-        mp = total(p) / F.size(p)
-        mf = total(f) / F.size(f)
-        p = F.transform(p, lambda x: x - mp)
-        f = F.transform(f, lambda x: x - mf)
-    dot = total(F.zip_with(p, f, lambda x, y: x * y))
-    np_ = F.sqrt(total(F.transform(p, lambda x: x * x)))
-    nf = F.sqrt(total(F.transform(f, lambda x: x * x)))
-    return F.when((np_ > ZERO_NORM) & (nf > ZERO_NORM), dot / (np_ * nf)).otherwise(F.lit(0.0))
+        dot, pp, ff = dot - sp * sf / d, pp - sp * sp / d, ff - sf * sf / d
+    z2 = F.lit(ZERO_NORM * ZERO_NORM)
+    return F.when((pp > z2) & (ff > z2), dot / F.sqrt(pp * ff)).otherwise(F.lit(0.0))
 
 
 def score_matrix(Q: np.ndarray, I: np.ndarray, similarity: str = "cosine",
@@ -275,13 +306,17 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
     if nq * ni == 0:
         return 0, None
     if nq * ni <= max_collect:
-        vals = sorted(r["mn"] for r in score_histogram(
-            queries, items, -math.inf, math.inf, 1, similarity, collect_values=True).collect())
-        n = len(vals)
+        # at most max_collect scores: one task sorts them and returns the two needed
+        n = nq * ni
         h = q * (n - 1)
         lo_rank = math.floor(h)
         hi_rank = min(lo_rank + 1, n - 1)
-        return n, vals[lo_rank] + (h - lo_rank) * (vals[hi_rank] - vals[lo_rank])
+        r = score_histogram(queries, items, -math.inf, math.inf, 1, similarity,
+                            collect_values=True).agg(
+            F.sort_array(F.collect_list("mn")).alias("v")).select(
+            F.col("v")[lo_rank].alias("a"), F.col("v")[hi_rank].alias("b"), F.size("v").alias("n")
+        ).first()
+        return int(r["n"]), r["a"] + (h - lo_rank) * (r["b"] - r["a"])
     lo0, hi0 = -1.0 - 1e-9, 1.0 + 1e-9
     if similarity not in ("cosine", "pearson", "item_cosine"):
         first = score_histogram(queries, items, -1e300, 1e300, 1, similarity).agg(
@@ -323,9 +358,10 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
                 found[rank] = lo
                 break
             if inside <= max_collect:
-                vals = sorted(r["mn"] for r in score_histogram(
-                    queries, items, lo, hi, 1, similarity, collect_values=True).collect())
-                found[rank] = vals[rank - below]
+                k = rank - below
+                found[rank] = score_histogram(queries, items, lo, hi, 1, similarity,
+                                              collect_values=True).agg(
+                    F.sort_array(F.collect_list("mn"))[k]).first()[0]
                 break
             rows = cells(lo, hi)
     value = found[lo_rank] + (h - lo_rank) * (found[hi_rank] - found[lo_rank])

@@ -146,3 +146,12 @@ spread AS (SELECT grid.user_id, stddev_samp(coalesce(cnt.c, 0)) AS spread
 SELECT user_id, spread,
        CAST(row_number() OVER (ORDER BY round(spread, 9), user_id) AS INTEGER) AS rank_low
 FROM spread"""
+
+
+def explain_groups(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per feature, each panel member's unit profile beside the unit sum of the pair's top n."""
+    from reelrank.operators.recommend import explain_groups as _explain
+    ws = Workspace(spark, tables_dir)
+    members = panel(ws).select("group_id", "user_id").distinct()
+    space = ws.hybrid
+    return _explain(members, ws.profiles(space), space.vectors, ws.prepared, space.dictionary, n)

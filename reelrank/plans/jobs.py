@@ -16,8 +16,8 @@ from reelrank.operators import recommend as rec
 from reelrank.operators.features import write_feature_space
 from reelrank.operators.vectors import explained_variance as _explained
 from reelrank.operators.vectors import pool_token_vectors as _pool
-from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, DETAILS, ITEMS, PREPARED,
-                                       with_stages)
+from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, CREDITS, DETAILS, ITEMS,
+                                       PREPARED, with_stages)
 from reelrank.plans.workspace import Workspace
 from reelrank.sources import payloads as pay
 from reelrank.sources.tables import Tables
@@ -332,3 +332,33 @@ common AS (SELECT l FROM lens ORDER BY c DESC, l DESC LIMIT 1)
 SELECT movie_id, max(encoded_at) AS encoded_at,
        CAST(arg_max(vector, encoded_at) AS DOUBLE[]) AS vector
 FROM sentence_vectors WHERE len(vector) = (SELECT l FROM common) GROUP BY movie_id"""
+
+EXTRACT_CREDITS_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, CREDITS) + """
+SELECT tmdb_id, role, slot, person_id, name FROM credits"""
+
+FREQUENT_PEOPLE_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, CREDITS) + """
+, names AS (
+  SELECT role, person_id, name, count(*) AS c FROM item_credits
+  WHERE person_id IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2, 3),
+best_name AS (
+  SELECT role, person_id, name FROM names
+  QUALIFY row_number() OVER (PARTITION BY role, person_id ORDER BY c DESC, name) = 1)
+SELECT a.role, a.person_id, b.name, a.appearances
+FROM appearances a LEFT JOIN best_name b USING (role, person_id)
+WHERE (a.role = 'cast' AND a.appearances >= 10) OR (a.role = 'director' AND a.appearances >= 5)"""
+
+TOP_QUANTILE_PEOPLE_SQL = with_stages(CLEAN_CATALOG, DETAILS, ITEMS, CREDITS) + """
+, cuts AS (SELECT role, quantile_cont(appearances, 0.99) AS cut FROM appearances GROUP BY role)
+SELECT a.role, a.person_id, a.appearances, c.cut
+FROM appearances a JOIN cuts c USING (role) WHERE a.appearances > c.cut"""
+
+POOL_TOKEN_VECTORS_SQL = """
+WITH t AS (SELECT movie_id, position, CAST(vector AS DOUBLE[]) AS v FROM token_vectors),
+valid AS (SELECT movie_id FROM t GROUP BY movie_id HAVING count(DISTINCT len(v)) = 1),
+cls AS (SELECT movie_id, 'cls' AS mode, v AS vector FROM t
+        WHERE position = 0 AND movie_id IN (SELECT movie_id FROM valid)),
+cells AS (SELECT movie_id, u.j, avg(v[u.j]) AS x FROM t,
+          LATERAL (SELECT unnest(range(1, len(v) + 1)) AS j) u
+          WHERE position >= 1 AND movie_id IN (SELECT movie_id FROM valid) GROUP BY movie_id, u.j),
+av AS (SELECT movie_id, 'avg' AS mode, list(x ORDER BY j) AS vector FROM cells GROUP BY movie_id)
+SELECT * FROM cls UNION ALL SELECT * FROM av"""

@@ -116,3 +116,31 @@ n_docs AS (SELECT count(*) AS n FROM doc_terms)"""
 def with_stages(*stages: str) -> str:
     """``WITH`` followed by the given stages, comma separated."""
     return "WITH " + ",".join(stages) + "\n"
+
+CREDITS = """
+good_credits AS (
+  SELECT tmdb_id, fetched_at, payload FROM movie_credits
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND coalesce(TRY_CAST(json_extract(payload, '$.success') AS BOOLEAN), true)),
+best_credits AS (
+  SELECT tmdb_id, arg_max(payload, fetched_at) AS payload FROM good_credits GROUP BY tmdb_id),
+cast_lists AS (SELECT tmdb_id, json_extract(payload, '$.cast[*]') AS c FROM best_credits),
+director_lists AS (
+  SELECT tmdb_id,
+         list_filter(json_extract(payload, '$.crew[*]'),
+                     lambda e: json_extract_string(e, '$.job') = 'Director') AS d
+  FROM best_credits),
+credits AS (
+  SELECT tmdb_id, 'cast' AS role, CAST(u.i - 1 AS INTEGER) AS slot,
+         TRY_CAST(json_extract(c[u.i], '$.id') AS BIGINT) AS person_id,
+         json_extract_string(c[u.i], '$.name') AS name
+  FROM cast_lists, LATERAL (SELECT unnest(range(1, len(c) + 1)) AS i) u WHERE u.i <= 100
+  UNION ALL
+  SELECT tmdb_id, 'director', 0, TRY_CAST(json_extract(d[1], '$.id') AS BIGINT),
+         json_extract_string(d[1], '$.name')
+  FROM director_lists WHERE len(d) >= 1),
+item_credits AS (
+  SELECT * FROM credits WHERE tmdb_id IN (SELECT tmdb_id FROM items)),
+appearances AS (
+  SELECT role, person_id, count(*) AS appearances FROM item_credits
+  WHERE person_id IS NOT NULL GROUP BY role, person_id)"""

@@ -74,11 +74,12 @@ class Workspace:
 
     @cached_property
     def item_credits(self) -> DataFrame:
-        return catalog_credits(self.credits, self.items)
+        """Credit rows of catalog films, persisted: the cast and director blocks share it."""
+        return persist(catalog_credits(self.credits, self.items))
 
     @cached_property
     def kept_people(self) -> DataFrame:
-        return top_quantile_people(self.item_credits, self.people_q)
+        return persist(top_quantile_people(self.item_credits, self.people_q))
 
     # ---- vectors ------------------------------------------------------
     @cached_property
@@ -96,7 +97,10 @@ class Workspace:
         return fit_pca(self.item_vectors)
 
     def pca_values(self, k: int) -> DataFrame:
-        return self.pca.project(self.item_vectors, k)
+        key = ("pca", k)
+        if key not in self._blocks:
+            self._blocks[key] = persist(self.pca.project(self.item_vectors, k))
+        return self._blocks[key]
 
     # ---- ratings side -------------------------------------------------
     @cached_property
@@ -139,6 +143,9 @@ class Workspace:
                 out.append(feat.random_block(self.items, random_dims, random_seed))
             else:
                 raise ValueError(f"unknown block {name!r}")
+            # statistics and vectors both read a block: build its cells once
+            b = out[-1]
+            out[-1] = feat.Block(b.name, b.kind, persist(b.cells), persist(b.members))
             self._blocks[key] = out[-1]
         return out
 

@@ -110,22 +110,22 @@ def extract_credits(movie_credits: DataFrame, job: str = "Director", max_cast: i
     """
     classified = classify_payloads(movie_credits)
     best = latest_good(classified).select("tmdb_id", "v")
-    cast = (best.select("tmdb_id", F.posexplode(_get("$.cast", "array<variant>"))
-                        .alias("slot", "e"))
-            .where(F.col("slot") < max_cast)
-            .select("tmdb_id", F.lit("cast").alias("role"), F.col("slot").cast("int"),
-                    F.try_variant_get("e", "$.id", "bigint").alias("person_id"),
-                    F.try_variant_get("e", "$.name", "string").alias("name")))
+
+    def entry(role: str):
+        return lambda e, i: F.struct(F.lit(role).alias("role"), i.cast("int").alias("slot"),
+                                     F.try_variant_get(e, "$.id", "bigint").alias("person_id"),
+                                     F.try_variant_get(e, "$.name", "string").alias("name"))
+
+    cast = F.slice(_get("$.cast", "array<variant>"), 1, max_cast)
     crew = F.filter(_get("$.crew", "array<variant>"),
                     lambda e: F.coalesce(F.try_variant_get(e, "$.job", "string") == F.lit(job),
                                          F.lit(False)))
-    directors = (best.select("tmdb_id", F.posexplode(crew).alias("slot", "e"))
-                 .where(F.col("slot") < max_crew)
-                 .select("tmdb_id", F.lit(job.lower()).alias("role"),
-                         F.col("slot").cast("int"),
-                         F.try_variant_get("e", "$.id", "bigint").alias("person_id"),
-                         F.try_variant_get("e", "$.name", "string").alias("name")))
-    return Credits(cast.unionByName(directors), quarantine(classified))
+    people = F.concat(F.coalesce(F.transform(cast, entry("cast")), F.array()),
+                      F.coalesce(F.transform(F.slice(crew, 1, max_crew), entry(job.lower())),
+                                 F.array()))
+    # one pass over each payload: cast and directors leave in the same explode
+    rows = best.select("tmdb_id", F.explode(people).alias("p")).select("tmdb_id", "p.*")
+    return Credits(rows, quarantine(classified))
 
 
 def flatten_payload_paths(movie_details: DataFrame, exclude: Sequence[str] = (),
