@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
-from reelrank.operators.scoring import assemble_vectors, with_pair_score
+from reelrank.operators.scoring import sum_vectors, with_pair_score
 
 # decimals kept when a training profile is a difference of sums: removes
 # the rounding residue where the true profile is zero
@@ -54,20 +54,16 @@ def given_k_split(prepared: DataFrame, k: int = 3, seed: int = 62) -> DataFrame:
 def fold_profiles(rated: DataFrame, vectors: DataFrame) -> DataFrame:
     """(user_id, fold, vec): each user's training profile for each fold.
 
-    ``rated`` has (user_id, movie_id, fold, r). Partial sums per (user, fold,
-    position) combine map-side; the training profile is total minus part.
+    ``rated`` has (user_id, movie_id, fold, r). One aggregate gives each
+    (user, fold) part; the user's total is the sum of at most k parts, and
+    the training profile of a fold is the total minus its part.
     """
-    cells = (rated.join(vectors.select("movie_id", "vec"), "movie_id")
-             .select("user_id", "fold", "r", F.posexplode("vec").alias("j", "x"))
-             .groupBy("user_id", "fold", "j").agg(F.sum(F.col("r") * F.col("x")).alias("s")))
-    total = cells.groupBy("user_id", "j").agg(F.sum("s").alias("t"))
-    folds = rated.select("user_id", "fold").distinct()
-    train = (folds.join(total, "user_id")
-             .join(cells, ["user_id", "fold", "j"], "left")
-             .select("user_id", "fold", "j",
-                     F.round(F.col("t") - F.coalesce(F.col("s"), F.lit(0.0)),
-                             RESIDUE_DECIMALS).alias("v")))
-    return assemble_vectors(train, ["user_id", "fold"], "j", "v")
+    parts = sum_vectors(rated.join(vectors.select("movie_id", "vec"), "movie_id"),
+                        ["user_id", "fold"], "vec", "r", "part")
+    total = sum_vectors(parts, ["user_id"], "part", None, "total")
+    return parts.join(total, "user_id").select(
+        "user_id", "fold",
+        F.zip_with("total", "part", lambda t, s: F.round(t - s, RESIDUE_DECIMALS)).alias("vec"))
 
 
 def cv_precision(prepared: DataFrame, folds: DataFrame, vectors: DataFrame, cutoff: float,
@@ -120,10 +116,8 @@ def precision_at_n(prepared: DataFrame, split: DataFrame, vectors: DataFrame, n:
     rows = prepared.join(split, ["user_id", "movie_id"])
     train = rows.where(F.col("train")).select("user_id", "movie_id",
                                               F.col(scale).cast("double").alias("r"))
-    cells = (train.join(vectors.select("movie_id", "vec"), "movie_id")
-             .select("user_id", "r", F.posexplode("vec").alias("j", "x"))
-             .groupBy("user_id", "j").agg(F.sum(F.col("r") * F.col("x")).alias("s")))
-    profiles = assemble_vectors(cells, ["user_id"], "j", "s").withColumnRenamed("vec", "p")
+    profiles = sum_vectors(train.join(vectors.select("movie_id", "vec"), "movie_id"),
+                           ["user_id"], "vec", "r", "p")
     users = eligible_users(prepared, split, n).select("user_id")
     test = (rows.where(~F.col("train")).join(users, "user_id", "left_semi")
             .join(profiles, "user_id", "left")

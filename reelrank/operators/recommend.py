@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import strip_space
-from reelrank.operators.scoring import assemble_vectors, pair_score, top_n, unit
+from reelrank.operators.scoring import pair_score, sum_vectors, top_n, unit
 
 
 def rated_lists(prepared: DataFrame, key: str = "user_id") -> DataFrame:
@@ -41,9 +41,7 @@ def group_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
     A member with a zero profile adds nothing, so opposite tastes can cancel.
     """
     units = members.join(profiles, "user_id").select("group_id", unit(F.col("vec")).alias("u"))
-    cells = (units.select("group_id", F.posexplode("u").alias("j", "x"))
-             .groupBy("group_id", "j").agg(F.sum("x").alias("s")))
-    return assemble_vectors(cells, ["group_id"], "j", "s")
+    return sum_vectors(units, ["group_id"], "u")
 
 
 def group_exclusions(members: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -167,14 +165,10 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     unanswered = gate.where(F.col("reason").isNotNull()).select("request_id", "reason")
 
     weighted = (matches.join(answered, "request_id", "left_semi")
-                .join(vectors, "movie_id")
-                .select("request_id", "person", "w", F.posexplode("vec").alias("j", "x"))
-                .groupBy("request_id", "person", "j").agg(F.sum(F.col("w") * F.col("x")).alias("s")))
-    person_vec = assemble_vectors(weighted, ["request_id", "person"], "j", "s")
-    cells = (person_vec.select("request_id", unit(F.col("vec")).alias("u"))
-             .select("request_id", F.posexplode("u").alias("j", "x"))
-             .groupBy("request_id", "j").agg(F.sum("x").alias("s")))
-    group_vec = assemble_vectors(cells, ["request_id"], "j", "s")
+                .join(vectors, "movie_id"))
+    person_vec = sum_vectors(weighted, ["request_id", "person"], "vec", "w")
+    group_vec = sum_vectors(person_vec.select("request_id", unit(F.col("vec")).alias("u")),
+                            ["request_id"], "u")
     seeds = (matches.groupBy("request_id").agg(F.collect_set("movie_id").alias("exclude")))
     queries = (group_vec.join(seeds, "request_id", "left")
                .withColumnRenamed("request_id", "qid"))
@@ -224,11 +218,9 @@ def explain_groups(members: DataFrame, profiles: DataFrame, vectors: DataFrame,
                    .select("group_id", F.col("user_id").cast("string").alias("series"),
                            unit(F.col("vec")).alias("u")))
     top = recommend_for_groups(members, profiles, vectors, prepared, n, remove_rated=False)
-    summed = (top.join(vectors, "movie_id")
-              .select("group_id", F.posexplode("vec").alias("j", "x"))
-              .groupBy("group_id", "j").agg(F.sum("x").alias("s")))
-    rec = assemble_vectors(summed, ["group_id"], "j", "s").select(
-        "group_id", F.lit("recommended").alias("series"), unit(F.col("vec")).alias("u"))
+    summed = sum_vectors(top.join(vectors, "movie_id"), ["group_id"], "vec")
+    rec = summed.select("group_id", F.lit("recommended").alias("series"),
+                        unit(F.col("vec")).alias("u"))
     both = member_rows.unionByName(rec)
     cells = both.select("group_id", "series", F.posexplode("u").alias("j", "value")) \
         .where(F.col("value") != 0)

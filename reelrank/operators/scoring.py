@@ -26,24 +26,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from reelrank.session import materialise
+
 SIMILARITIES = ("cosine", "pearson", "item_cosine", "neg_euclidean")
 ZERO_NORM = 1e-12
 
 
+def sum_vectors(df: DataFrame, keys: list[str], vec: str = "vec", weight: str | None = None,
+                out: str = "vec") -> DataFrame:
+    """(keys..., out): per key, the sum of ``weight`` times the array column ``vec``.
+
+    Uses MLlib's vector ``Summarizer`` as a grouped aggregate: partial sums
+    combine map-side, so a key holding a third of all rows is spread over
+    every task that holds its rows, and no row is exploded per element.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    v = F.col(vec) if weight is None else F.transform(vec, lambda x: x * F.col(weight))
+    rows = df.select(*keys, array_to_vector(v).alias("_v"))
+    return rows.groupBy(*keys).agg(vector_to_array(Summarizer.sum(F.col("_v"))).alias(out))
+
+
 def user_profiles(ratings: DataFrame, vectors: DataFrame, value: str = "r",
                   key: str | list[str] = "user_id") -> DataFrame:
     """(key..., vec): sum over the key's rated items of ``value`` times the item vector.
 
-    Items without a vector add nothing. The (key, position) aggregation
-    combines partial sums map-side, so a heavy user's rows are spread over
-    many tasks.
+    Items without a vector add nothing.
     """
     keys = [key] if isinstance(key, str) else list(key)
     joined = ratings.select(*keys, "movie_id", F.col(value).cast("double").alias("_r")) \
         .join(vectors.select("movie_id", "vec"), "movie_id")
-    cells = (joined.select(*keys, "_r", F.posexplode("vec").alias("j", "x"))
-             .groupBy(*keys, "j").agg(F.sum(F.col("_r") * F.col("x")).alias("s")))
-    return assemble_vectors(cells, keys, "j", "s")
+    return sum_vectors(joined, keys, "vec", "_r")
 
 
 def assemble_vectors(cells: DataFrame, keys: list[str], pos: str, val: str,
@@ -218,8 +232,9 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
         raise ValueError(f"similarity must be one of {SIMILARITIES}")
     has_exclude = "exclude" in queries.columns
     qcols = ["qid", "vec"] + (["exclude"] if has_exclude else [])
-    queries = queries.select(*qcols)
-    items = items.select("movie_id", "vec")
+    # both sides are read once per tile pairing: materialise them first
+    queries = materialise(queries.select(*qcols))
+    items = materialise(items.select("movie_id", "vec"))
     nq, ni = queries.count(), items.count()
     if nq == 0 or ni == 0:
         return queries.sparkSession.createDataFrame([], TOPN_SCHEMA)
@@ -302,6 +317,8 @@ def all_pairs_quantile(queries: DataFrame, items: DataFrame, q: float,
     scores they are collected and sorted. Only bucket counts and one bounded
     set of scores ever reach the driver.
     """
+    queries = materialise(queries.select("qid", "vec"))
+    items = materialise(items.select("movie_id", "vec"))
     nq, ni = queries.count(), items.count()
     if nq * ni == 0:
         return 0, None

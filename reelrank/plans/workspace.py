@@ -20,6 +20,7 @@ from reelrank.operators.people import catalog_credits, top_quantile_people
 from reelrank.operators.ratings import prepare_ratings
 from reelrank.operators.scoring import user_profiles
 from reelrank.operators.vectors import PCAModel, fit_pca, latest_sentence_vectors
+from reelrank.session import cut_lineage, has_checkpoint_dir
 from reelrank.sources.catalog import ingest_catalog
 from reelrank.sources.payloads import extract_credits, parse_detail_payloads
 from reelrank.sources.ratings import ingest_ratings
@@ -27,6 +28,15 @@ from reelrank.sources.tables import Tables
 
 
 def persist(df: DataFrame) -> DataFrame:
+    """Materialise a shared stage once and give later steps a short plan to build on.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) the stage is
+    checkpointed: its lineage is cut, so a lost executor re-reads it instead
+    of recomputing the pipeline and every later plan stays small. Without
+    one it is persisted in memory and on local disk.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
