@@ -140,13 +140,16 @@ class PairAnswer:
 
 
 def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
-                         n: int = 5, min_likes: int = 3) -> PairAnswer:
+                         n: int = 5, min_likes: int = 3,
+                         titles: DataFrame | None = None) -> PairAnswer:
     """Shared picks for two people from liked and disliked titles alone.
 
     Each person's profile is liked minus disliked item vectors; the pair's
     profile is the sum of the two unit profiles. A request is answered when
     both people exist, each has a matched like and the matched likes total
     at least ``min_likes``. Every matched seed is excluded before the cut.
+    ``catalog`` holds the items titles are matched against; ``titles``
+    (movie_id, title), default ``catalog``, supplies the display titles.
     """
     prefs = preferences_to_ratings(requests, catalog)
     matches = seed_matches(requests, catalog)
@@ -173,7 +176,8 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     queries = (group_vec.join(seeds, "request_id", "left")
                .withColumnRenamed("request_id", "qid"))
     top = top_n(queries, vectors, n, "cosine")
-    titled = top.join(catalog.select("movie_id", "title"), "movie_id", "left").select(
+    shown = titles if titles is not None else catalog
+    titled = top.join(shown.select("movie_id", "title"), "movie_id", "left").select(
         F.col("qid").alias("request_id"), "rank", "movie_id", "title", "score")
     report = prefs.where(F.col("matches") != 1).select(
         "request_id", "person", "list", "position", "typed", "matches",

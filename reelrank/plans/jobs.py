@@ -240,7 +240,9 @@ def preferences_to_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_from_pair_requests(spark: SparkSession, tables_dir: str, n: int = 5,
                                  out_dir: str | None = None) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    answer = rec.recommend_from_seeds(ws.tables.pair_requests, ws.catalog, ws.hybrid.vectors, n)
+    # typed titles match the whole catalog; only movies with features shape the profiles
+    answer = rec.recommend_from_seeds(ws.tables.pair_requests, ws.catalog, ws.hybrid.vectors, n,
+                                      titles=ws.tables.movies)
     _write(answer.title_report, out_dir, "request_title_report")
     _write(answer.unanswered, out_dir, "requests_unanswered")
     return answer.recommendations
