@@ -209,3 +209,39 @@ def test_cv_precision_matches_dense_folds(ws):
                 good += b
         assert got.loc[f, "hits"] == hits
         assert got.loc[f, "good"] == good
+
+
+def _profiles_dense(ws, space, ids, F_):
+    prepared = ws.prepared.select("user_id", "movie_id", "ternary").toPandas()
+    pos = {m: i for i, m in enumerate(ids)}
+    users = sorted(prepared["user_id"].unique())
+    P = np.zeros((len(users), F_.shape[1]))
+    row = {u: i for i, u in enumerate(users)}
+    for u, m, r in zip(prepared["user_id"], prepared["movie_id"], prepared["ternary"]):
+        P[row[u]] += r * F_[pos[m]]
+    return users, P
+
+
+@pytest.mark.parametrize("max_collect", [10**7, 2000])
+def test_all_pairs_quantile_is_exact(ws, max_collect):
+    from reelrank.operators.scoring import all_pairs_quantile
+    space = ws.hybrid
+    ids, F_ = dense(space.vectors)
+    _, P = _profiles_dense(ws, space, ids, F_)
+    S = np.round(cosine_rows(P, F_), 12).ravel()
+    q = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
+    pairs, cut = all_pairs_quantile(q, space.vectors, 0.6, buckets=64, max_collect=max_collect)
+    assert pairs == S.size
+    assert cut == pytest.approx(np.quantile(S, 0.6), abs=1e-9)
+
+
+def test_tiled_top_n_equals_single_tile(ws):
+    from reelrank.operators.scoring import top_n
+    space = ws.hybrid
+    q = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
+    one = top_n(q, space.vectors, 10).toPandas()
+    many = top_n(q, space.vectors, 10, query_tile=300, item_tile=40).toPandas()
+    key = ["qid", "rank"]
+    a, b = one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
+    assert list(a["movie_id"]) == list(b["movie_id"])
+    assert np.allclose(a["score"], b["score"], atol=1e-12)
