@@ -125,3 +125,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
             .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
                         .cast("int"))
             .drop("_slice", "_local", "_offset"))
+
+
+def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank"
+                ) -> DataFrame:
+    """Number each key's rows 1..n in ``order`` without putting a key in one task.
+
+    Rows are numbered globally by (key, order) with :func:`global_rank`,
+    which range-partitions, so a key holding a third of all rows is split
+    across many slices; a key's rank is its global number minus the key's
+    first global number, found by a grouped min that combines map-side.
+    """
+    numbered = global_rank(df, [F.col(key)] + list(order), "_g")
+    first = numbered.groupBy(key).agg(F.min("_g").alias("_first"))
+    return (numbered.join(first, key)
+            .withColumn(rank_col, (F.col("_g") - F.col("_first") + 1).cast("int"))
+            .drop("_g", "_first"))

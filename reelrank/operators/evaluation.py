@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
+from reelrank.functions.quantiles import rank_within
 from reelrank.operators.scoring import sum_vectors, with_pair_score
 
 # decimals kept when a training profile is a difference of sums: removes
@@ -29,15 +30,16 @@ def stratified_folds(prepared: DataFrame, k: int = 5, seed: int = 54,
 
     Each user's rows are ordered by a seeded hash and dealt round-robin
     from a seeded offset, so per-user fold sizes differ by at most one and
-    the assignment does not depend on partitioning.
+    the assignment does not depend on partitioning. Ranks within a user
+    come from a range-partitioned numbering, so a very active user is not
+    sorted in one task.
     """
     m = k if min_count is None else min_count
-    per_user = Window.partitionBy("user_id")
-    order = per_user.orderBy(hash_order(seed, "user_id", "movie_id"), "movie_id")
+    counts = prepared.groupBy("user_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= m)
     rows = (prepared.select("user_id", "movie_id")
-            .withColumn("_n", F.count("*").over(per_user))
-            .where(F.col("_n") >= m)
-            .withColumn("_i", F.row_number().over(order)))
+            .join(counts.select("user_id"), "user_id", "left_semi")
+            .withColumn("_h", hash_order(seed, "user_id", "movie_id")))
+    rows = rank_within(rows, "user_id", [F.col("_h"), F.col("movie_id")], "_i")
     offset = F.pmod(hash_order(seed + 1, "user_id"), F.lit(k))
     return rows.select("user_id", "movie_id",
                        F.pmod(F.col("_i") - 1 + offset, F.lit(k)).cast("int").alias("fold"))
@@ -45,10 +47,10 @@ def stratified_folds(prepared: DataFrame, k: int = 5, seed: int = 54,
 
 def given_k_split(prepared: DataFrame, k: int = 3, seed: int = 62) -> DataFrame:
     """(user_id, movie_id, train): k seeded-random rows per user are training rows."""
-    order = Window.partitionBy("user_id").orderBy(hash_order(seed, "user_id", "movie_id"),
-                                                  "movie_id")
-    return prepared.select("user_id", "movie_id").withColumn(
-        "train", F.row_number().over(order) <= k)
+    rows = prepared.select("user_id", "movie_id").withColumn(
+        "_h", hash_order(seed, "user_id", "movie_id"))
+    ranked = rank_within(rows, "user_id", [F.col("_h"), F.col("movie_id")], "_i")
+    return ranked.select("user_id", "movie_id", (F.col("_i") <= k).alias("train"))
 
 
 def fold_profiles(rated: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -11,21 +11,14 @@ from reelrank.functions.text import strip_space
 from reelrank.operators.scoring import pair_score, sum_vectors, top_n, unit
 
 
-def rated_lists(prepared: DataFrame, key: str = "user_id") -> DataFrame:
-    """(key, exclude): the movies each user (or group) has rated."""
-    return prepared.groupBy(key).agg(F.collect_set("movie_id").alias("exclude"))
-
-
 def recommend_top_n(profiles: DataFrame, vectors: DataFrame, prepared: DataFrame, n: int = 10,
                     similarity: str = "cosine", count: str = "features",
                     remove_rated: bool = True) -> DataFrame:
     """Each user's n best unrated items; exclusion comes before the limit."""
     queries = profiles.select(F.col("user_id").alias("qid"), "vec")
-    if remove_rated:
-        queries = queries.join(rated_lists(prepared).withColumnRenamed("user_id", "qid"),
-                               "qid", "left")
+    rated = prepared.select(F.col("user_id").alias("qid"), "movie_id") if remove_rated else None
     m = vectors.count() if (similarity == "pearson" and count == "items") else None
-    out = top_n(queries, vectors, n, similarity, count, m_items=m)
+    out = top_n(queries, vectors, n, similarity, count, m_items=m, exclude=rated)
     return out.select(F.col("qid").alias("user_id"), "rank", "movie_id", "score")
 
 
@@ -45,18 +38,17 @@ def group_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def group_exclusions(members: DataFrame, prepared: DataFrame) -> DataFrame:
+    """(qid, movie_id): every movie some member of the group has rated."""
     return (members.join(prepared.select("user_id", "movie_id"), "user_id")
-            .groupBy("group_id").agg(F.collect_set("movie_id").alias("exclude")))
+            .select(F.col("group_id").alias("qid"), "movie_id").distinct())
 
 
 def recommend_for_groups(members: DataFrame, profiles: DataFrame, vectors: DataFrame,
                          prepared: DataFrame, n: int = 10, remove_rated: bool = True) -> DataFrame:
     """Best n items per group by cosine to the group profile, nothing any member rated."""
     queries = group_profiles(members, profiles).withColumnRenamed("group_id", "qid")
-    if remove_rated:
-        queries = queries.join(group_exclusions(members, prepared)
-                               .withColumnRenamed("group_id", "qid"), "qid", "left")
-    return top_n(queries, vectors, n, "cosine").select(
+    rated = group_exclusions(members, prepared) if remove_rated else None
+    return top_n(queries, vectors, n, "cosine", exclude=rated).select(
         F.col("qid").alias("group_id"), "rank", "movie_id", "score")
 
 
@@ -70,11 +62,10 @@ def recommend_by_consensus(members: DataFrame, profiles: DataFrame, vectors: Dat
     """
     sizes = members.groupBy("group_id").agg(F.count("*").alias("k"))
     g = group_profiles(members, profiles).join(sizes, "group_id")
-    queries = (g.select(F.col("group_id").alias("qid"),
-                        F.transform("vec", lambda x: x / F.col("k")).alias("vec"))
-               .join(group_exclusions(members, prepared).withColumnRenamed("group_id", "qid"),
-                     "qid", "left"))
-    top = top_n(queries, vectors, n, "item_cosine").select(
+    queries = g.select(F.col("group_id").alias("qid"),
+                       F.transform("vec", lambda x: x / F.col("k")).alias("vec"))
+    top = top_n(queries, vectors, n, "item_cosine",
+                exclude=group_exclusions(members, prepared)).select(
         F.col("qid").alias("group_id"), "rank", "movie_id", F.col("score").alias("mean_score"))
     per_member = (top.join(members, "group_id")
                   .join(profiles.withColumnRenamed("vec", "p"), "user_id", "left")
@@ -172,10 +163,9 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     person_vec = sum_vectors(weighted, ["request_id", "person"], "vec", "w")
     group_vec = sum_vectors(person_vec.select("request_id", unit(F.col("vec")).alias("u")),
                             ["request_id"], "u")
-    seeds = (matches.groupBy("request_id").agg(F.collect_set("movie_id").alias("exclude")))
-    queries = (group_vec.join(seeds, "request_id", "left")
-               .withColumnRenamed("request_id", "qid"))
-    top = top_n(queries, vectors, n, "cosine")
+    seeds = matches.select(F.col("request_id").alias("qid"), "movie_id").distinct()
+    queries = group_vec.withColumnRenamed("request_id", "qid")
+    top = top_n(queries, vectors, n, "cosine", exclude=seeds)
     shown = titles if titles is not None else catalog
     titled = top.join(shown.select("movie_id", "title"), "movie_id", "left").select(
         F.col("qid").alias("request_id"), "rank", "movie_id", "title", "score")

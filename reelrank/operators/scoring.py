@@ -202,6 +202,11 @@ def _tiles(count: int, size: int) -> int:
     return max(1, math.ceil(count / max(1, size)))
 
 
+def _tile_of(col: str, tiles: int) -> Column:
+    """Tile number of a key, as int like the exploded tile numbers it is grouped with."""
+    return F.pmod(F.xxhash64(col), F.lit(tiles)).cast("int")
+
+
 def _tiled(queries: DataFrame, items: DataFrame, tq: int, ti: int):
     """Pair every query tile with every item tile (block matrix layout).
 
@@ -211,57 +216,76 @@ def _tiled(queries: DataFrame, items: DataFrame, tq: int, ti: int):
     """
     q = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     i = items.select(*[F.col(c).alias(c) for c in items.columns])
-    q = (q.withColumn("_qt", F.pmod(F.xxhash64("qid"), F.lit(tq)))
+    q = (q.withColumn("_qt", _tile_of("qid", tq))
          .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
-    i = (i.withColumn("_it", F.pmod(F.xxhash64("movie_id"), F.lit(ti)))
+    i = (i.withColumn("_it", _tile_of("movie_id", ti))
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     return q.groupBy("_qt", "_it").cogroup(i.groupBy("_qt", "_it"))
 
 
 def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosine",
           count: str = "features", m_items: int | None = None, query_tile: int = 2048,
-          item_tile: int = 8192) -> DataFrame:
+          item_tile: int = 8192, exclude: DataFrame | None = None) -> DataFrame:
     """Best ``n`` items per query by (score rounded to 9 places desc, movie_id asc).
 
-    ``queries`` has (qid long, vec array<double>) and optionally
-    ``exclude array<long>``, items to leave out for that query; ``items``
-    has (movie_id long, vec array<double>). Both are counted to size the
-    tiles, so pass persisted frames.
+    ``queries`` has (qid long, vec array<double>); ``items`` has (movie_id
+    long, vec array<double>). ``exclude`` holds (qid, movie_id) pairs to
+    leave out. Each excluded pair is sent to the one tile pairing where
+    that query meets that item, as an extra row on the item side, so no
+    query's excluded list is ever gathered in one place.
     """
     if similarity not in SIMILARITIES:
         raise ValueError(f"similarity must be one of {SIMILARITIES}")
-    has_exclude = "exclude" in queries.columns
-    qcols = ["qid", "vec"] + (["exclude"] if has_exclude else [])
     # both sides are read once per tile pairing: materialise them first
-    queries = materialise(queries.select(*qcols))
+    queries = materialise(queries.select("qid", "vec"))
     items = materialise(items.select("movie_id", "vec"))
     nq, ni = queries.count(), items.count()
     if nq == 0 or ni == 0:
         return queries.sparkSession.createDataFrame([], TOPN_SCHEMA)
     tq, ti = _tiles(nq, query_tile), _tiles(ni, item_tile)
+    q = (queries.select(F.col("qid").alias("qid"), F.col("vec").alias("vec"))
+         .withColumn("_qt", _tile_of("qid", tq))
+         .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
+    i = (items.select(F.col("movie_id").alias("movie_id"), F.col("vec").alias("vec"),
+                      F.lit(None).cast("long").alias("ex_qid"))
+         .withColumn("_it", _tile_of("movie_id", ti))
+         .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
+    if exclude is not None:
+        ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
+                            F.lit(None).cast("array<double>").alias("vec"),
+                            F.col("qid").cast("long").alias("ex_qid"))
+        ex = (ex.withColumn("_it", _tile_of("movie_id", ti))
+              .withColumn("_qt", _tile_of("ex_qid", tq)))
+        i = i.unionByName(ex)
 
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": [], "movie_id": [], "score": [], "rank": []})
         if qpdf.empty or ipdf.empty:
-            return pd.DataFrame({"qid": [], "movie_id": [], "score": [], "rank": []})
-        ipdf = ipdf.sort_values("movie_id")
-        ids = ipdf["movie_id"].to_numpy(np.int64)
-        I = _stack(ipdf["vec"], 0)
+            return empty
+        mask = ipdf["ex_qid"].isna()
+        idf = ipdf[mask].sort_values("movie_id")
+        if idf.empty:
+            return empty
+        ids = idf["movie_id"].to_numpy(np.int64)
+        I = _stack(idf["vec"], 0)
         Q = _stack(qpdf["vec"], I.shape[1])
         S = score_matrix(Q, I, similarity, count, m_items)
-        if has_exclude:
-            for r, ex in enumerate(qpdf["exclude"]):
-                if ex is None or len(ex) == 0:
-                    continue
-                ex = np.asarray(ex, dtype=np.int64)
-                pos = np.searchsorted(ids, ex)
-                pos = pos[pos < len(ids)]
-                hit = pos[np.isin(ids[pos], ex)]
-                S[r, hit] = -np.inf
-        rows, mids, scores, rank = local_top_n(S, ids, n)
-        return pd.DataFrame({"qid": qpdf["qid"].to_numpy(np.int64)[rows], "movie_id": mids,
+        ex = ipdf[~mask]
+        if len(ex):
+            qids = qpdf["qid"].to_numpy(np.int64)
+            qpos = pd.Series(np.arange(len(qids)), index=qids)
+            rows = qpos.reindex(ex["ex_qid"].to_numpy(np.int64)).to_numpy()
+            cols = np.searchsorted(ids, ex["movie_id"].to_numpy(np.int64))
+            ok = ~np.isnan(rows) & (cols < len(ids))
+            rows, cols = rows[ok].astype(np.int64), cols[ok]
+            hit = ids[cols] == ex["movie_id"].to_numpy(np.int64)[ok]
+            S[rows[hit], cols[hit]] = -np.inf
+        r, mids, scores, rank = local_top_n(S, ids, n)
+        return pd.DataFrame({"qid": qpdf["qid"].to_numpy(np.int64)[r], "movie_id": mids,
                              "score": scores, "rank": rank.astype(np.int32)})
 
-    out = _tiled(queries, items, tq, ti).applyInPandas(kernel, TOPN_SCHEMA)
+    out = q.groupBy("_qt", "_it").cogroup(i.groupBy("_qt", "_it")).applyInPandas(
+        kernel, TOPN_SCHEMA)
     if ti > 1:
         w = Window.partitionBy("qid").orderBy(F.round("score", 9).desc(), F.col("movie_id"))
         out = (out.withColumn("rank", F.row_number().over(w).cast("int"))

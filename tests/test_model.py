@@ -239,8 +239,11 @@ def test_tiled_top_n_equals_single_tile(ws):
     from reelrank.operators.scoring import top_n
     space = ws.hybrid
     q = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
-    one = top_n(q, space.vectors, 10).toPandas()
-    many = top_n(q, space.vectors, 10, query_tile=300, item_tile=40).toPandas()
+    rated = ws.prepared.select(F.col("user_id").alias("qid"), "movie_id")
+    one = top_n(q, space.vectors, 10, exclude=rated).toPandas()
+    many = top_n(q, space.vectors, 10, query_tile=300, item_tile=40, exclude=rated).toPandas()
+    merged = many.merge(rated.toPandas(), on=["qid", "movie_id"])
+    assert merged.empty
     key = ["qid", "rank"]
     a, b = one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
     assert list(a["movie_id"]) == list(b["movie_id"])
