@@ -27,7 +27,9 @@ class CatalogRules:
 
 def catalog_steps(rules: CatalogRules) -> list[tuple[str, Column]]:
     """Named row tests in the order they are applied; a null fails every test."""
-    t = lambda c: F.coalesce(c, F.lit(False))
+    def t(c: Column) -> Column:
+        return F.coalesce(c, F.lit(False))
+
     steps = [
         ("title year", t(F.col("year").between(rules.year_lo, rules.year_hi))),
         ("language", t(F.col("original_language") == rules.language)),
