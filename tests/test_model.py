@@ -248,3 +248,43 @@ def test_tiled_top_n_equals_single_tile(ws):
     a, b = one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
     assert list(a["movie_id"]) == list(b["movie_id"])
     assert np.allclose(a["score"], b["score"], atol=1e-12)
+
+
+def test_pair_requests_match_dense_model(ws, spark, small):
+    from reelrank.plans import jobs
+    got = jobs.recommend_from_pair_requests(spark, small).toPandas()
+    space = ws.hybrid
+    ids, F_ = dense(space.vectors)
+    pos = {m: i for i, m in enumerate(ids)}
+    titles = {}
+    for m, t in ws.catalog.select("movie_id", "title").toPandas().itertuples(index=False):
+        titles.setdefault(t.strip(), []).append(m)
+    req = ws.tables.pair_requests.toPandas()
+    req = req.drop_duplicates(subset=["request_id", "person"])
+    want = {}
+    for rid, grp in req.groupby("request_id"):
+        if set(grp["person"]) != {1, 2}:
+            continue
+        units, likes, seeds, ok = [], [], set(), True
+        for _, row in grp.iterrows():
+            prof = np.zeros(F_.shape[1])
+            n_like = 0
+            for lst, sign in ((row["liked"], 1.0), (row["disliked"], -1.0)):
+                for typed in lst:
+                    hits = titles.get(typed.strip(), [])
+                    if hits and sign > 0:
+                        n_like += 1
+                    for m in hits:
+                        seeds.add(m)
+                        if m in pos:
+                            prof += sign * F_[pos[m]]
+            likes.append(n_like)
+            nrm = np.linalg.norm(prof)
+            units.append(prof / nrm if nrm > 1e-12 else prof)
+        if min(likes) < 1 or sum(likes) < 3:
+            continue
+        s = cosine_rows(sum(units)[None, :], F_)[0]
+        cand = sorted((-round(s[i], 9), m) for i, m in enumerate(ids) if m not in seeds)[:5]
+        want[rid] = [m for _, m in cand]
+    mine = got.sort_values(["request_id", "rank"]).groupby("request_id")["movie_id"].apply(list)
+    assert dict(mine) == want
