@@ -293,6 +293,66 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
     return out
 
 
+ABOVE_SCHEMA = "qid long, movie_id long, score double"
+
+
+def above_threshold(queries: DataFrame, items: DataFrame, similarity: str = "cosine",
+                    query_tile: int = 2048, item_tile: int = 8192,
+                    exclude: DataFrame | None = None) -> DataFrame:
+    """Every (query, item) whose score (9 decimals) is at least the query's ``thr``.
+
+    ``queries`` has (qid, vec, thr). Tiled like :func:`top_n`; excluded
+    pairs travel to their tile as extra item-side rows.
+    """
+    queries = materialise(queries.select("qid", "vec", "thr"))
+    items = materialise(items.select("movie_id", "vec"))
+    nq, ni = queries.count(), items.count()
+    if nq == 0 or ni == 0:
+        return queries.sparkSession.createDataFrame([], ABOVE_SCHEMA)
+    tq, ti = _tiles(nq, query_tile), _tiles(ni, item_tile)
+    q = (queries.select(F.col("qid").alias("qid"), F.col("vec").alias("vec"),
+                        F.col("thr").alias("thr"))
+         .withColumn("_qt", _tile_of("qid", tq))
+         .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
+    i = (items.select(F.col("movie_id").alias("movie_id"), F.col("vec").alias("vec"),
+                      F.lit(None).cast("long").alias("ex_qid"))
+         .withColumn("_it", _tile_of("movie_id", ti))
+         .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
+    if exclude is not None:
+        ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
+                            F.lit(None).cast("array<double>").alias("vec"),
+                            F.col("qid").cast("long").alias("ex_qid"))
+        i = i.unionByName(ex.withColumn("_it", _tile_of("movie_id", ti))
+                          .withColumn("_qt", _tile_of("ex_qid", tq)))
+
+    def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": [], "movie_id": [], "score": []})
+        mask = ipdf["ex_qid"].isna() if not ipdf.empty else None
+        if qpdf.empty or ipdf.empty or not mask.any():
+            return empty
+        idf = ipdf[mask].sort_values("movie_id")
+        ids = idf["movie_id"].to_numpy(np.int64)
+        I = _stack(idf["vec"], 0)
+        S = score_matrix(_stack(qpdf["vec"], I.shape[1]), I, similarity)
+        R = np.round(S, 9)
+        ex = ipdf[~mask]
+        if len(ex):
+            qpos = pd.Series(np.arange(len(qpdf)), index=qpdf["qid"].to_numpy(np.int64))
+            rows = qpos.reindex(ex["ex_qid"].to_numpy(np.int64)).to_numpy()
+            cols = np.searchsorted(ids, ex["movie_id"].to_numpy(np.int64))
+            ok = ~np.isnan(rows) & (cols < len(ids))
+            rows, cols = rows[ok].astype(np.int64), cols[ok]
+            hit = ids[cols] == ex["movie_id"].to_numpy(np.int64)[ok]
+            R[rows[hit], cols[hit]] = -np.inf
+        thr = np.round(qpdf["thr"].to_numpy(float), 9)[:, None]
+        r, c = np.nonzero(R >= thr)
+        return pd.DataFrame({"qid": qpdf["qid"].to_numpy(np.int64)[r], "movie_id": ids[c],
+                             "score": S[r, c]})
+
+    return q.groupBy("_qt", "_it").cogroup(i.groupBy("_qt", "_it")).applyInPandas(
+        kernel, ABOVE_SCHEMA)
+
+
 HIST_SCHEMA = "bucket long, c long, mn double, mx double"
 
 

@@ -78,14 +78,49 @@ def precision_at_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return ev.precision_at_n(ws.prepared, ws.split, ws.hybrid.vectors, n)
 
 
-def novelty(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Minus the mean log2 popularity of every user's top-n recommendations."""
+def novelty(spark: SparkSession, tables_dir: str, n: int = 10,
+            selection: str = "top") -> DataFrame:
+    """Minus the mean log2 popularity of every user's recommended movies.
+
+    ``selection`` 'top' takes each user's top-n unrated movies; 'quantile'
+    takes every unrated movie scoring at least the user's 1 - n/m quantile
+    of the scores of all m items, ties included.
+    """
     ws = Workspace(spark, tables_dir)
     space = ws.hybrid
-    recs = recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n)
+    if selection == "top":
+        recs = recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n)
+    elif selection == "quantile":
+        recs = quantile_selection(ws, space, n)
+    else:
+        raise ValueError("selection must be 'top' or 'quantile'")
     return ev.novelty(recs, ws.popularity)
 
 
+def quantile_selection(ws: Workspace, space: feat.FeatureSpace, n: int) -> DataFrame:
+    """(user_id, movie_id): unrated movies scoring at least the user's 1 - n/m score quantile.
+
+    With m items the interpolated 1 - n/m quantile lies between the user's
+    (n+1)-th and n-th best scores over all items (weight n/m on the n-th),
+    so one top-(n+1) pass gives every threshold.
+    """
+    from reelrank.operators.scoring import above_threshold, top_n
+    profiles = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
+    m = space.vectors.count()
+    if m <= n:
+        thr = profiles.select("qid", F.lit(float("-inf")).alias("thr"))
+    else:
+        best = top_n(profiles, space.vectors, n + 1)
+        thr = best.groupBy("qid").agg(
+            F.max(F.when(F.col("rank") == n, F.col("score"))).alias("x_hi"),
+            F.max(F.when(F.col("rank") == n + 1, F.col("score"))).alias("x_lo")).select(
+            "qid", (F.col("x_lo") + F.lit(n / m) * (F.col("x_hi") - F.col("x_lo"))).alias("thr"))
+    queries = profiles.join(thr, "qid")
+    rated = ws.prepared.select(F.col("user_id").alias("qid"), "movie_id")
+    return above_threshold(queries, space.vectors, exclude=rated).select(
+        F.col("qid").alias("user_id"), "movie_id", "score")
+
+
 def configurations() -> list[tuple[str, str, str]]:
     """(similarity, scale, scaling): similarity x scale with z-scores, then the scalings."""
     out = [(sim, scale, "zscore") for sim in ("cosine", "pearson")

@@ -288,3 +288,22 @@ def test_pair_requests_match_dense_model(ws, spark, small):
         want[rid] = [m for _, m in cand]
     mine = got.sort_values(["request_id", "rank"]).groupby("request_id")["movie_id"].apply(list)
     assert dict(mine) == want
+
+
+def test_quantile_selection_matches_dense_model(ws):
+    from reelrank.plans.evaluate import quantile_selection
+    space = ws.hybrid
+    ids, F_ = dense(space.vectors)
+    users, P = _profiles_dense(ws, space, ids, F_)
+    S = cosine_rows(P, F_)
+    got = quantile_selection(ws, space, 10).toPandas()
+    rated = ws.prepared.select("user_id", "movie_id").toPandas()
+    rated = set(zip(rated["user_id"], rated["movie_id"]))
+    m = len(ids)
+    want = set()
+    for r, u in enumerate(users):
+        thr = round(np.quantile(S[r], 1 - 10 / m), 9)
+        for c, mid in enumerate(ids):
+            if round(S[r, c], 9) >= thr and (u, mid) not in rated:
+                want.add((u, mid))
+    assert set(zip(got["user_id"], got["movie_id"])) == want
