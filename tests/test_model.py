@@ -307,3 +307,33 @@ def test_quantile_selection_matches_dense_model(ws):
             if round(S[r, c], 9) >= thr and (u, mid) not in rated:
                 want.add((u, mid))
     assert set(zip(got["user_id"], got["movie_id"])) == want
+
+
+def test_density_clusters_match_union_find(ws):
+    vectors = ws.item_vectors.select("movie_id", F.col("vector").alias("vec"))
+    graph = dg.neighbour_graph(vectors, 10).toPandas()
+    got = dg.density_clusters(dg.neighbour_graph(vectors, 10)).toPandas()
+    core = graph.groupby("movie_id")["core"].first()
+    radius = float(np.quantile(core.to_numpy(), 0.5))
+    parent = {m: m for m in core.index if core[m] <= radius}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b, d in zip(graph["movie_id"], graph["neighbour_id"], graph["distance"]):
+        if a in parent and b in parent and max(core[a], core[b], d) <= radius:
+            parent[find(a)] = find(b)
+    comps = {}
+    for m in parent:
+        comps.setdefault(find(m), []).append(m)
+    want = {}
+    for members in comps.values():
+        for m in members:
+            want[m] = min(members) if len(members) >= 5 else -1
+    labels = dict(zip(got["movie_id"], got["label"]))
+    assert set(labels) == set(core.index)
+    for m in core.index:
+        assert labels[m] == want.get(m, -1)
