@@ -337,3 +337,28 @@ def test_density_clusters_match_union_find(ws):
     assert set(labels) == set(core.index)
     for m in core.index:
         assert labels[m] == want.get(m, -1)
+
+
+@pytest.mark.parametrize("count", ["features", "items"])
+def test_pearson_top_n_matches_dense_scores(ws, count):
+    space = ws.hybrid
+    ids, F_ = dense(space.vectors)
+    users, P = _profiles_dense(ws, space, ids, F_)
+    m, d = len(ids), F_.shape[1]
+    if count == "features":
+        Pc, Fc = P - P.mean(1, keepdims=True), F_ - F_.mean(1, keepdims=True)
+        S = cosine_rows(Pc, Fc)
+    else:
+        sp, sf = P.sum(1), F_.sum(1)
+        sdp = np.sqrt(np.maximum((P * P).sum(1) / d - (sp / d) ** 2, 0))
+        sdf = np.sqrt(np.maximum((F_ * F_).sum(1) / d - (sf / d) ** 2, 0))
+        S = (P @ F_.T - np.outer(sp, sf) / m) / (m * np.outer(sdp + 1e-7, sdf + 1e-7))
+    got = rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, 10, "pearson",
+                              count).toPandas()
+    rated = ws.prepared.select("user_id", "movie_id").toPandas()
+    rated = rated.groupby("user_id")["movie_id"].apply(set)
+    for r, u in list(enumerate(users))[:80]:
+        cand = sorted((-round(S[r, i], 9), mid) for i, mid in enumerate(ids)
+                      if mid not in rated[u])[:10]
+        mine = got[got["user_id"] == u].sort_values("rank")
+        assert list(mine["movie_id"]) == [mid for _, mid in cand]
