@@ -105,7 +105,7 @@ def _shrunk(level: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (),
-               worst_share: float = 0.5, sure: float = 1.64) -> DataFrame:
+               worst_share: float = 0.5, sure: float = 2.0) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, bad_share and at_least.
 
     ``outcomes`` says of some pages whether they were bad (page_id, bad 0 or

@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-6
 MAX_STEPS = 200
 SHARE_ROWS = 10_000
-ROUNDING_TRIALS = 32
+ROUNDING_TRIALS = 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
@@ -46,11 +46,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
     left = F.lit(share) * F.sum("source_size").over(every) - F.coalesce(F.sum("most").over(before), F.lit(0.0))
     open_weight = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levelled = weighed.withColumn("level", left / open_weight)
-    lowest = F.min(F.when(F.col("ratio") > F.col("level"), F.col("level"))).over(every)
-    return (levelled.withColumn("lowest", lowest)
+    first_open = F.min(F.when(F.col("ratio") > F.col("level"), F.struct("ratio", "source_no", "level"))).over(every)
+    return (levelled.withColumn("final", first_open["level"])
             .select("source", "source_no", "source_size",
                     F.when(F.col("ratio") <= F.col("level"), F.col("most"))
-                    .otherwise(F.col("weight") * F.col("lowest")).alias("target")))
+                    .otherwise(F.col("weight") * F.col("final")).alias("target")))
 
 
 def _rate(tilt: Column, cap: float) -> Column:
@@ -66,7 +66,7 @@ def balance(counts: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     the bracket when Newton would leave it.
     """
     scale = counts.groupBy("source_no").agg(
-        (F.sum(F.col("size") * F.col("size") * F.col("n")) / F.sum(F.col("size") * F.col("n")))
+        F.try_divide(F.sum(F.col("size") * F.col("size") * F.col("n")), F.sum(F.col("size") * F.col("n")))
         .alias("scale"))
     state = cut_lineage(
         targets.where((F.col("source_size") > 0) & (F.col("target") < F.lit(cap) * F.col("source_size")))
@@ -97,6 +97,21 @@ def balance(counts: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     return state.select("source_no", "dual", "scale")
 
 
+def _nudged(groups: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Give one document of each source a copy more or less where that brings its target closer."""
+    gaps = (groups.groupBy("source_no").agg(F.sum(F.col("given") * F.col("size")).alias("words"))
+            .join(targets, "source_no").select("source_no", (F.col("words") - F.col("target")).alias("gap")))
+    change = F.explode(F.array(F.lit(0), F.lit(1), F.lit(-1)))
+    moves = (groups.select("*", change.alias("change"))
+             .where((F.col("given") + F.col("change")).between(0, most * F.col("members")))
+             .join(gaps, "source_no").groupBy("source_no")
+             .agg(F.min(F.struct(F.abs(F.col("gap") + F.col("change") * F.col("size")), F.abs("change"),
+                                 "size", "part", "change")).alias("move")))
+    here = (F.col("move.size") == F.col("size")) & (F.col("move.part") == F.col("part"))
+    return groups.join(moves, "source_no").withColumn(
+        "given", F.col("given") + F.when(here, F.col("move.change")).otherwise(0)).drop("move")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 cap: float = 2.0, seed: int = 11) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken and copies.
@@ -109,8 +124,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     are ignored.
 
     Rates are rounded along the documents' sizes, so what one rounding adds
-    the next of about the same size takes back, and a source misses its
-    target by less than one long document.
+    the next of about the same size takes back; one more copy is then added
+    or taken away where that helps. A source misses its target by less than
+    one document.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
@@ -143,6 +159,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                   F.abs(F.col("words") - F.col("target")), "trial")).alias("trial")))
     chosen = (tried.join(misses, "source_no")
               .select("source_no", "size", "part", "members", F.get("tries", "trial").alias("given")))
+    chosen = cut_lineage(_nudged(chosen, targets, math.ceil(cap)))
     turn = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy(spread, "doc_id"))
     each = F.floor(F.col("given") / F.col("members"))
     copies = each + (F.col("turn") <= F.col("given") - each * F.col("members")).cast("long")
