@@ -20,7 +20,7 @@ from reelrank.session import cut_lineage
 
 GOOD, BAD, SILENT = "+", "-", "0"
 SCORE_STEPS = 200
-_SYMBOLS = regex.compile(r"[^\p{L}\p{M}\p{N}\s.,;:'\"()?!-]")
+_SYMBOLS = regex.compile(r"[^\p{L}\p{M}\p{N}\s.,;:'\"()?!+=@_/-]")
 _LETTERS = regex.compile(r"\p{L}")
 _CAPITALS = regex.compile(r"\p{Lu}")
 _MARKS = regex.compile(r"[!?]")
@@ -32,7 +32,8 @@ RULES = {
     "capitals_per_letter": (0.2, 0.6),
     "loud_marks_per_word": (0.1, 0.4),
     "repeated_lines": (0.2, 0.5),
-    "words_without_letters": (0.1, 0.3),
+    "repeated_words": (0.05, 0.2),
+    "words_without_letters": (0.25, 0.5),
     "words_per_sentence": (60.0, 200.0),
 }
 
@@ -46,6 +47,7 @@ def measures(text: str) -> list[float]:
             len(_CAPITALS.findall(text)) / max(1, letters),
             len(_MARKS.findall(text)) / n,
             1 - len(set(lines)) / max(1, len(lines)),
+            sum(a == b for a, b in zip(words, words[1:])) / n,
             sum(not _LETTERS.search(w) for w in words) / n,
             len(words) / max(1, len(_SENTENCE_ENDS.findall(text)))]
 

@@ -55,7 +55,7 @@ def test_quality_agrees_with_labels(spark, small):
 def test_rule_accuracies_are_recovered():
     """Votes drawn from known accuracies; no label is given."""
     rng = random.Random(3)
-    right = [0.95, 0.9, 0.8, 0.75, 0.7, 0.97]
+    right = [0.95, 0.9, 0.8, 0.75, 0.7, 0.97, 0.85]
     patterns, truth = collections.Counter(), collections.defaultdict(list)
     for _ in range(20_000):
         good = rng.random() < 0.8
