@@ -93,13 +93,14 @@ def _raw(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, doubt: float = 0.05) -> DataFrame:
     """One row per document: doc_id, votes, posterior, score and kept.
 
     ``votes`` has one sign per rule (+ good, - bad, 0 silent), ``posterior``
     is the probability of a good text given the votes, ``score`` the linear
-    scorer's mean log odds. A text is kept when its score reaches the cut at
-    which the scorer agrees best with the posteriors over the whole corpus.
+    scorer's mean log odds. Where the votes leave more than ``doubt`` either
+    way, the scorer decides: a text is kept when its score reaches the cut at
+    which scorer and posteriors agree best over the whole corpus.
     Null and empty texts have score 0 and are not kept. Repeated rows each
     get a row; other columns are ignored.
     """
@@ -124,8 +125,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     scored = cut_lineage(labelled.select("doc_id", "votes", "posterior", score("text").alias("score"),
                                          (F.length(F.trim("text")) > 0).alias("filled")))
     cut = best_cut(scored.where("filled"))
+    good_enough = (F.when(F.col("posterior") > 1 - doubt, True).when(F.col("posterior") < doubt, False)
+                   .otherwise(F.col("score") >= cut))
     return scored.select("doc_id", "votes", "posterior", "score",
-                         (F.coalesce("filled", F.lit(False)) & (F.col("score") >= cut)).alias("kept"))
+                         (F.coalesce("filled", F.lit(False)) & good_enough).alias("kept"))
 
 
 def best_cut(scored: DataFrame) -> float:
