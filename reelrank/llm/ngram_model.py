@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from reelrank.session import checkpoint_dir
 
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-PAIRS_PER_RANGE = 1 << 21
-BYTES_AT_ONCE = 1 << 22
+PAIRS_PER_RANGE = 1 << 20
+COUNTED_AT_ONCE = 1 << 20
+SCORED_AT_ONCE = 1 << 19
 
-#: What is kept of a word: its tokens, the distinct words before it, its tokens as a context,
-#: and how many distinct words followed it once, twice and more often.
-WORD_FIELDS = ("tokens", "before", "followed", "once", "twice", "often")
+#: What is kept of a word: its tokens and the distinct words before it; then its tokens as a
+#: context, and how many distinct words followed it once, twice and more often.
+AS_WORD, AS_CONTEXT = ("tokens", "before"), ("followed", "once", "twice", "often")
 
 
 @dataclass(frozen=True)
@@ -75,11 +76,34 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.append(hashes.astype(np.uint64), END)
 
 
-def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+def pair_keys(before: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of each pair whose leading ``bits`` come from both words.
+
+    The ranges so form a grid: a word is met in one row of it as a context
+    and in one column as a successor, which keeps what a range must say about
+    its words short, while a frequent word still spreads over many ranges.
+    """
     h = (before ^ (after * np.uint64(0x9FB21C651E98DF25))) * np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h ^= h >> np.uint64(32)
+    row = bits // 2
+    for lead, word, own in ((0, before, row), (row, after, bits - row)):
+        if own:
+            top = word >> np.uint64(64 - own) << np.uint64(64 - lead - own)
+            room = np.uint64(((1 << own) - 1) << (64 - lead - own))
+            h = (h & ~room) | top
+    return h
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers byte plane by byte plane, so that the zeros of small numbers compress away."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: pd.Series) -> np.ndarray:
+    planes = [np.frombuffer(p, dtype=np.uint8).reshape(8, -1).T for p in parts]
+    return np.ascontiguousarray(np.concatenate(planes)).view("<i8").ravel()
 
 
 def _ranges(sorted_hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -125,61 +149,69 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tokens in _token_groups(batch["text"]):
+            for tokens in _token_groups(batch["text"], COUNTED_AT_ONCE):
                 after = np.concatenate(tokens)
                 before = np.concatenate([np.append(START, t[:-1]) for t in tokens])
-                keys, n, at = _sum_by(pair_hashes(before, after), np.ones(len(after), dtype=np.int64))
-                cuts = _ranges(keys, bits)
-                rows = [(r, *[x[a:b].tobytes() for x in (keys, before[at], after[at], n)])
-                        for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                yield pd.DataFrame(rows, columns=["part", "pair", "before", "after", "n"])
+                keys, n, at = _sum_by(pair_keys(before, after, bits), np.ones(len(after), dtype=np.int64))
+                cuts, rows = _ranges(keys, bits), []
+                for part in np.flatnonzero(np.diff(cuts)):
+                    own = slice(cuts[part], cuts[part + 1])
+                    order = np.argsort(before[at[own]], kind="stable")
+                    contexts, runs = np.unique(before[at[own]], return_counts=True)
+                    rows.append((part, contexts.tobytes(), _packed(runs), after[at[own]][order].tobytes(),
+                                 _packed(n[own][order])))
+                yield pd.DataFrame(rows, columns=["part", "contexts", "runs", "after", "n"])
 
     def write_pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         os.makedirs(folder, exist_ok=True)
-        pair, before, after = [np.frombuffer(b"".join(group[c]), dtype=np.uint64)
-                               for c in ("pair", "before", "after")]
-        pair, n, at = _sum_by(pair, np.frombuffer(b"".join(group["n"]), dtype=np.int64))
-        _save(folder, f"pairs-{key[0]}", pair)
+        before = np.repeat(np.frombuffer(b"".join(group["contexts"]), dtype=np.uint64), _unpacked(group["runs"]))
+        after = np.frombuffer(b"".join(group["after"]), dtype=np.uint64)
+        pairs, n, at = _sum_by(pair_keys(before, after, bits), _unpacked(group["n"]))
+        _save(folder, f"pairs-{key[0]}", pairs)
         _save(folder, f"counts-{key[0]}", n)
-        none, one = np.zeros_like(n), np.ones_like(n)
-        as_word = np.stack([n, one, none, none, none, none], axis=1)
-        as_context = np.stack([none, none, n, n == 1, n == 2, n > 2], axis=1)
-        words, sums, _ = _sum_by(np.concatenate((after[at], before[at])),
-                                 np.concatenate((as_word, as_context)))
-        cuts = _ranges(words, bits)
-        rows = [(r, words[a:b].tobytes(), sums[a:b].astype(np.int64).tobytes(), None)
-                for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        rows = []
+        for role, words, sums in (
+                (0, after[at], np.stack([n, np.ones_like(n)], axis=1)),
+                (1, before[at], np.stack([n, n == 1, n == 2, n > 2], axis=1))):
+            words, sums, _ = _sum_by(words, sums)
+            cuts = _ranges(words, bits)
+            rows += [(r, role, words[a:b].tobytes(), _packed(sums[a:b].T.ravel()), None)
+                     for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         kinds = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        return pd.DataFrame([*rows, (-1, None, None, [0, 0, len(n), *kinds, 0, 0, 0, 0, 0, 0, 0])],
-                            columns=["part", "word", "sums", "totals"])
+        return pd.DataFrame([*rows, (-1, 0, None, None, [0, 0, len(n), *kinds, 0, 0, 0, 0, 0])],
+                            columns=["part", "role", "words", "sums", "totals"])
 
     def write_words(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:
             return pd.DataFrame({"totals": [np.sum(np.stack(group["totals"].to_list()), axis=0)]})
-        sums = np.frombuffer(b"".join(group["sums"]), dtype=np.int64).reshape(-1, len(WORD_FIELDS))
-        words, sums, _ = _sum_by(np.frombuffer(b"".join(group["word"]), dtype=np.uint64), sums)
-        _save(folder, f"words-{key[0]}", words)
-        _save(folder, f"sums-{key[0]}", sums)
-        before = sums[:, 1]
-        kinds = [int((before == k).sum()) for k in (1, 2, 3, 4)]
-        return pd.DataFrame({"totals": [[int(sums[:, 0].sum()), int((sums[:, 0] > 0).sum()), 0, 0, 0, 0, 0,
-                                         *kinds, int((before > 2).sum()), 0, 0]]})
-
-    totals = (docs.select("text").mapInPandas(count, "part int, pair binary, before binary, after binary, n binary")
-              .groupBy("part").applyInPandas(write_pairs, "part int, word binary, sums binary, totals array<long>")
+        for role, name, fields in ((0, "word", AS_WORD), (1, "context", AS_CONTEXT)):
+            own = group[group["role"] == role]
+            words = np.frombuffer(b"".join(own["words"]), dtype=np.uint64)
+            sums = [_unpacked([part]).reshape(len(fields), -1).T for part in own["sums"]]
+            words, sums, _ = _sum_by(words, np.concatenate([*sums, np.zeros((0, len(fields)), dtype=np.int64)]))
+            _save(folder, f"{name}s-{key[0]}", words)
+            _save(folder, f"{name}-sums-{key[0]}", sums)
+            if role == 0:
+                before = sums[:, 1]
+                kinds = [int((before == k).sum()) for k in (1, 2, 3, 4)]
+                totals = [int(sums[:, 0].sum()), len(words), 0, 0, 0, 0, 0, *kinds, int((before > 2).sum())]
+        return pd.DataFrame({"totals": [totals]})
+
+    totals = (docs.select("text").mapInPandas(count, "part int, contexts binary, runs binary, after binary, n binary")
+              .groupBy("part").applyInPandas(write_pairs, "part int, role int, words binary, sums binary, totals array<long>")
               .groupBy("part").applyInPandas(write_words, "totals array<long>").toPandas())
-    t = [int(x) for x in np.sum(np.stack(totals["totals"].to_list()), axis=0)] if len(totals) else [0] * 14
+    t = [int(x) for x in np.sum(np.stack(totals["totals"].to_list()), axis=0)] if len(totals) else [0] * 12
     return NgramModel(folder, bits, t[0], t[1], t[2], Discounts.of(*t[3:7]), Discounts.of(*t[7:11]),
                       (t[7], t[8], t[11]))
 
 
-def _token_groups(texts: pd.Series) -> Iterator[list[np.ndarray]]:
-    """Token hashes of texts in order, in lists of bounded total length."""
+def _token_groups(texts: pd.Series, limit: int) -> Iterator[list[np.ndarray]]:
+    """Token hashes of texts in order, in lists of about ``limit`` tokens."""
     held, size = [], 0
     for text in texts:
         held.append(token_hashes(text))
-        size += 8 * len(held[-1])
-        if size > BYTES_AT_ONCE:
+        size += len(held[-1])
+        if size > limit:
             yield held
             held, size = [], 0
     if held:
@@ -214,16 +246,16 @@ def log_probabilities(model: NgramModel, before: np.ndarray, after: np.ndarray
     distinct contexts that a word follows; that in turn gives to an even
     share for each word of the vocabulary and one for all unknown words.
     """
-    nothing = np.zeros(len(WORD_FIELDS), dtype=np.int64)
-    word = _look_up(model, "words", "sums", after, nothing)
-    context = _look_up(model, "words", "sums", before, nothing)
-    pair = _look_up(model, "pairs", "counts", pair_hashes(before, after), np.zeros((), dtype=np.int64))
+    word = _look_up(model, "words", "word-sums", after, np.zeros(len(AS_WORD), dtype=np.int64))
+    context = _look_up(model, "contexts", "context-sums", before, np.zeros(len(AS_CONTEXT), dtype=np.int64))
+    pair = _look_up(model, "pairs", "counts", pair_keys(before, after, model.range_bits),
+                    np.zeros((), dtype=np.int64))
     even, d = 1 / (model.vocabulary + 1), model.word_discounts
     free = np.dot(model.word_kinds, (d.one, d.two, d.more)) / max(1, model.pair_kinds)
     single = ((word[:, 1] - d.per_count(word[:, 1])) / max(1, model.pair_kinds)
               + (free if model.pair_kinds else 1.0) * even)
-    d, seen = model.pair_discounts, np.maximum(context[:, 2], 1)
-    left = np.where(context[:, 2] > 0, context[:, 3:] @ np.array([d.one, d.two, d.more]) / seen, 1.0)
+    d, seen = model.pair_discounts, np.maximum(context[:, 0], 1)
+    left = np.where(context[:, 0] > 0, context[:, 1:] @ np.array([d.one, d.two, d.more]) / seen, 1.0)
     return np.log10((pair - d.per_count(pair)) / seen + left * single), word[:, 0]
 
 
@@ -244,7 +276,7 @@ def score_texts(docs: DataFrame, learn_from: Column, folder: str | None = None)
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for tokens in _token_groups(texts):
+        for tokens in _token_groups(texts, SCORED_AT_ONCE):
             before = np.concatenate([np.append(START, t[:-1]) for t in tokens])
             logs, counts = log_probabilities(model, before, np.concatenate(tokens))
             starts = np.concatenate(([0], np.cumsum([len(t) for t in tokens])[:-1]))
