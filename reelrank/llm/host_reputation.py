@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import attach_scalars
+from reelrank.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
@@ -117,8 +118,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = ()
     """
     seen = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     labelled = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad")).where("bad is not null")
-    counts = (seen.select("page_id", "host").join(labelled, "page_id", "left").groupBy("host")
-              .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
+    # several levels read the counts: keep them instead of scanning the pages for each
+    counts = cut_lineage(seen.select("page_id", "host").join(labelled, "page_id", "left").groupBy("host")
+                         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     rule = longest_rule(rules, F.col("host"), F.col("path"))
     earned = F.when(F.col("at_least") > worst_share, BLOCK).otherwise(ALLOW)
     return (seen.join(reputations(counts, sure), "host").withColumn("fit", rule)

@@ -84,18 +84,20 @@ def roots(replies: DataFrame) -> DataFrame:
     """(message_id, conversation_id, depth) from (message_id, reply_to).
 
     Every round doubles how far each message sees up its chain of replies,
-    so a chain of n takes about log n rounds. Replies point to earlier
-    messages only, so there are no circles.
+    so a chain of n takes about log n rounds, and messages that see the top
+    take no part in further ones. Replies point to earlier messages only, so
+    there are no circles.
     """
-    reach = cut_lineage(replies.select(
-        "message_id", F.coalesce("reply_to", "message_id").alias("up"),
-        F.col("reply_to").isNotNull().cast("long").alias("depth")))
-    while True:
-        above = reach.select(F.col("message_id").alias("up"), F.col("up").alias("further"),
-                             F.col("depth").alias("more")).where("more > 0")
-        reach = cut_lineage(reach.join(above, "up", "left").select(
-            "message_id", F.coalesce("further", "up").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("more").isNotNull().alias("moved")))
-        if not reach.where("moved").limit(1).count():
-            return reach.select("message_id", F.col("up").alias("conversation_id"), "depth")
+    tops = cut_lineage(replies.where("reply_to is null").select(
+        "message_id", F.col("message_id").alias("up"), F.lit(0).cast("long").alias("depth")))
+    done = tops.limit(0)
+    climbing = cut_lineage(replies.where("reply_to is not null").select(
+        "message_id", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth")))
+    while climbing.limit(1).count():
+        above = done.unionByName(climbing).select(
+            F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
+        seen = cut_lineage(climbing.join(above, "up", "left"))
+        done = done.unionByName(seen.where("further is null").select("message_id", "up", "depth"))
+        climbing = seen.where("further is not null").select(
+            "message_id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+    return tops.unionByName(done).select("message_id", F.col("up").alias("conversation_id"), "depth")
