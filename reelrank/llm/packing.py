@@ -24,8 +24,8 @@ END_ID = 1
 DIMENSIONS = 4
 LEVELS = 12
 TOKENS_PER_TASK = 1 << 22
-CACHED_WORDS = 600_000
-CHARS_AT_ONCE = 1 << 22
+CACHED_WORDS = 400_000
+CHARS_AT_ONCE = 1 << 20
 _MARK = "\x01"
 
 
