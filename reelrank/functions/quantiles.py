@@ -122,8 +122,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         "_offset",
         F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)))
     return (local.join(F.broadcast(offsets.select("_slice", "_offset")), "_slice")
-            .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-                        .cast("int"))
+            .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
             .drop("_slice", "_local", "_offset"))
 
 

@@ -90,7 +90,8 @@ def genre_value_counts(catalog: DataFrame) -> DataFrame:
     from reelrank.functions.quantiles import global_rank
     counts = (catalog.select("movie_id", F.explode("genres").alias("genre"))
               .groupBy("genre").agg(F.countDistinct("movie_id").alias("movies")))
-    return global_rank(counts, [F.col("movies").desc(), F.col("genre")], "rank")
+    return (global_rank(counts, [F.col("movies").desc(), F.col("genre")], "rank")
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def catalog_genre_names(catalog: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def taste_spread(prepared: DataFrame, items: DataFrame, heavy: DataFrame) -> Dat
         "user_id", F.sqrt(F.greatest(var, F.lit(0.0))).alias("spread"))
     # rank on the spread rounded to 9 decimals, so equal spreads tie exactly
     return global_rank(spread.withColumn("_r", F.round("spread", 9)),
-                       [F.col("_r").asc(), F.col("user_id").asc()], "rank_low").drop("_r")
+                       [F.col("_r").asc(), F.col("user_id").asc()], "rank_low").drop("_r").withColumn(
+        "rank_low", F.col("rank_low").cast("int"))
 
 
 def activity_extremes(prepared: DataFrame, k_least: int = 3, k_most: int = 1) -> DataFrame:

@@ -50,8 +50,8 @@ def describe_measures(details: DataFrame,
                       zero_cols: Sequence[str] = ("budget", "revenue", "runtime")) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per measure.
 
-    Quartiles are exact and linearly interpolated; they run on the
-    (measure, value, frequency) table.
+    A measure without values has n = 0 and nulls. Quartiles are exact and
+    linearly interpolated; they run on the (measure, value, frequency) table.
     """
     cols = []
     for m in measures:
@@ -67,8 +67,9 @@ def describe_measures(details: DataFrame,
     freq = long.groupBy("measure", "x").agg(F.count("*").alias("f"))
     quart = freq.groupBy("measure").agg(
         F.expr("percentile(x, array(0.25, 0.5, 0.75), f)").alias("q"))
-    return moments.join(quart, "measure").select(
-        "measure", F.col("n").cast("long"), "mean", "sd", "min",
+    named = details.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return named.join(moments.join(quart, "measure"), "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
         "max")
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
+from reelrank.functions.quantiles import global_rank
 from reelrank.functions.scalars import attach_scalars
+from reelrank.session import materialise
 
 
 @dataclass
@@ -142,13 +144,22 @@ def item_log_popularity(clean: DataFrame) -> DataFrame:
 
 
 def export_rating_matrix(prepared: DataFrame, scale: str, path: str | None = None,
-                         users: list | None = None) -> DataFrame:
-    """Wide movie-by-user table of one scale, blanks for unrated cells.
+                         width: int = 1000) -> DataFrame:
+    """Wide movie-by-user table of one scale, blanks for unrated cells, for any number of users.
 
-    The columns are users, so this is an export for a bounded user list;
-    pass ``users`` to fix the columns (otherwise they are discovered).
+    Users are numbered by id and laid out in blocks of ``width`` columns: a
+    row holds a movie's ratings by one block of users. With ``path`` the
+    table is written as CSV, and beside it (``path`` + ``_users``) the user
+    that each block and column stands for.
     """
-    pivoted = prepared.groupBy("movie_id").pivot("user_id", users).agg(F.first(scale))
+    users = global_rank(prepared.select("user_id").distinct(), [F.col("user_id")], "number").select(
+        "user_id", F.floor((F.col("number") - 1) / width).alias("user_block"),
+        ((F.col("number") - 1) % width).cast("int").alias("place"))
+    users = materialise(users)
+    wide = (prepared.select("user_id", "movie_id", scale).join(users, "user_id")
+            .groupBy("movie_id", "user_block").pivot("place", list(range(width))).agg(F.first(scale)))
+    wide = wide.select("movie_id", "user_block", *[F.col(str(k)).alias(f"c{k}") for k in range(width)])
     if path:
-        pivoted.write.mode("overwrite").option("header", True).csv(path)
-    return pivoted
+        wide.write.mode("overwrite").option("header", True).csv(path)
+        users.write.mode("overwrite").option("header", True).csv(f"{path}_users")
+    return wide

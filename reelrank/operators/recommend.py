@@ -25,7 +25,7 @@ def recommend_top_n(profiles: DataFrame, vectors: DataFrame, prepared: DataFrame
 def pair_groups(prepared: DataFrame) -> DataFrame:
     """Default groups: every user with group_id = user_id div 2."""
     return prepared.select("user_id").distinct().select(
-        (F.col("user_id") / 2).cast("long").alias("group_id"), "user_id")
+        F.expr("user_id div 2").alias("group_id"), "user_id")
 
 
 def group_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -164,7 +164,11 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     group_vec = sum_vectors(person_vec.select("request_id", unit(F.col("vec")).alias("u")),
                             ["request_id"], "u")
     seeds = matches.select(F.col("request_id").alias("qid"), "movie_id").distinct()
-    queries = group_vec.withColumnRenamed("request_id", "qid")
+    # seeds without features leave a zero profile, which scores every item 0
+    width = vectors.select(F.size("vec")).first()
+    zero = F.array_repeat(F.lit(0.0), width[0] if width else 0)
+    queries = (answered.join(group_vec, "request_id", "left")
+               .select(F.col("request_id").alias("qid"), F.coalesce("vec", zero).alias("vec")))
     top = top_n(queries, vectors, n, "cosine", exclude=seeds)
     shown = titles if titles is not None else catalog
     titled = top.join(shown.select("movie_id", "title"), "movie_id", "left").select(

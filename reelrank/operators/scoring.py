@@ -247,13 +247,13 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
          .withColumn("_qt", _tile_of("qid", tq))
          .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
     i = (items.select(F.col("movie_id").alias("movie_id"), F.col("vec").alias("vec"),
-                      F.lit(None).cast("long").alias("ex_qid"))
+                      F.lit(0).cast("long").alias("ex_qid"), F.lit(False).alias("excluded"))
          .withColumn("_it", _tile_of("movie_id", ti))
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     if exclude is not None:
         ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
                             F.lit(None).cast("array<double>").alias("vec"),
-                            F.col("qid").cast("long").alias("ex_qid"))
+                            F.col("qid").cast("long").alias("ex_qid"), F.lit(True).alias("excluded"))
         ex = (ex.withColumn("_it", _tile_of("movie_id", ti))
               .withColumn("_qt", _tile_of("ex_qid", tq)))
         i = i.unionByName(ex)
@@ -262,7 +262,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
         empty = pd.DataFrame({"qid": [], "movie_id": [], "score": [], "rank": []})
         if qpdf.empty or ipdf.empty:
             return empty
-        mask = ipdf["ex_qid"].isna()
+        mask = ~ipdf["excluded"].astype(bool)
         idf = ipdf[mask].sort_values("movie_id")
         if idf.empty:
             return empty
@@ -315,19 +315,19 @@ def above_threshold(queries: DataFrame, items: DataFrame, similarity: str = "cos
          .withColumn("_qt", _tile_of("qid", tq))
          .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
     i = (items.select(F.col("movie_id").alias("movie_id"), F.col("vec").alias("vec"),
-                      F.lit(None).cast("long").alias("ex_qid"))
+                      F.lit(0).cast("long").alias("ex_qid"), F.lit(False).alias("excluded"))
          .withColumn("_it", _tile_of("movie_id", ti))
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     if exclude is not None:
         ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
                             F.lit(None).cast("array<double>").alias("vec"),
-                            F.col("qid").cast("long").alias("ex_qid"))
+                            F.col("qid").cast("long").alias("ex_qid"), F.lit(True).alias("excluded"))
         i = i.unionByName(ex.withColumn("_it", _tile_of("movie_id", ti))
                           .withColumn("_qt", _tile_of("ex_qid", tq)))
 
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": [], "movie_id": [], "score": []})
-        mask = ipdf["ex_qid"].isna() if not ipdf.empty else None
+        mask = ~ipdf["excluded"].astype(bool)
         if qpdf.empty or ipdf.empty or not mask.any():
             return empty
         idf = ipdf[mask].sort_values("movie_id")

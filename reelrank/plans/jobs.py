@@ -134,13 +134,10 @@ def item_log_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rating_matrix(spark: SparkSession, tables_dir: str, scale: str = "ternary",
-                         out_dir: str | None = None, n_users: int = 200) -> DataFrame:
-    """Wide movie-by-user export of one scale for a seeded sample of ``n_users`` users."""
-    ws = Workspace(spark, tables_dir)
-    users = [r["user_id"] for r in rat.sample_users(ws.prepared, n_users, 20).collect()]
-    chosen = ws.prepared.where(F.col("user_id").isin(users))
+                         out_dir: str | None = None) -> DataFrame:
+    """Wide movie-by-user export of one scale for all prepared users, in blocks of columns."""
     path = f"{out_dir.rstrip('/')}/rating_matrix_{scale}" if out_dir else None
-    return rat.export_rating_matrix(chosen, scale, path, sorted(users))
+    return rat.export_rating_matrix(Workspace(spark, tables_dir).prepared, scale, path)
 
 
 # ---- people, vectors and features -------------------------------------------------

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from reelrank.operators.people import catalog_credits, top_quantile_people
 from reelrank.operators.ratings import prepare_ratings
 from reelrank.operators.scoring import user_profiles
 from reelrank.operators.vectors import PCAModel, fit_pca, latest_sentence_vectors
-from reelrank.session import cut_lineage, has_checkpoint_dir
+from reelrank.session import cut_lineage
 from reelrank.sources.catalog import ingest_catalog
 from reelrank.sources.payloads import extract_credits, parse_detail_payloads
 from reelrank.sources.ratings import ingest_ratings
@@ -30,14 +29,10 @@ from reelrank.sources.tables import Tables
 def persist(df: DataFrame) -> DataFrame:
     """Materialise a shared stage once and give later steps a short plan to build on.
 
-    With a checkpoint folder (``spark.checkpoint.dir``) the stage is
-    checkpointed: its lineage is cut, so a lost executor re-reads it instead
-    of recomputing the pipeline and every later plan stays small. Without
-    one it is persisted in memory and on local disk.
+    The stage is checkpointed: a lost executor re-reads it instead of
+    recomputing the pipeline, and every later plan stays small.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return cut_lineage(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(df)
 
 
 class Workspace:
@@ -55,6 +50,7 @@ class Workspace:
         self._stats: dict = {}
         self._spaces: dict = {}
         self._profiles: dict = {}
+        self._extra_blocks: list = []
 
     # ---- catalog side -------------------------------------------------
     @cached_property
@@ -166,7 +162,8 @@ class Workspace:
         names = blocks or [b for b in feat.BLOCK_ORDER if b in weights]
         k = embedding_k or self.embedding_k
         key = (tuple(sorted(weights.items())), scaling, tuple(names), k,
-               tuple(b.name for b in extra_blocks))
+               tuple(id(b) for b in extra_blocks))
+        self._extra_blocks.extend(extra_blocks)  # kept, so that their ids stay theirs
         if key not in self._spaces:
             stats = self._stats.setdefault(k, {})
             space = feat.build_feature_space(self.items,
@@ -186,8 +183,9 @@ class Workspace:
         key = (id(space), scale)
         if key not in self._profiles:
             r = self.prepared.select("user_id", "movie_id", F.col(scale).alias("r"))
-            self._profiles[key] = persist(user_profiles(r, space.vectors))
-        return self._profiles[key]
+            # holding the space keeps its id from being given to another one
+            self._profiles[key] = space, persist(user_profiles(r, space.vectors))
+        return self._profiles[key][1]
 
     # ---- text ---------------------------------------------------------
     @cached_property

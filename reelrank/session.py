@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -30,24 +33,21 @@ def build_session(app_name: str = "reelrank", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The checkpoint folder of this session, shared by all its machines.
 
-    Uses the directory already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting. The library never invents a
-    machine-local folder: without either, reliable checkpoints are
-    impossible and an error is raised.
+    Uses the folder already set on the SparkContext, else the
+    ``spark.checkpoint.dir`` setting. Only a session that runs in one process
+    (``local[...]``) may do without: it gets a temporary folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and re.fullmatch(r"local(\[.*\])?", sc.master):
+            folder = tempfile.mkdtemp(prefix="reelrank-")
+        if not folder:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -60,18 +60,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    sc = spark.sparkContext
-    return bool(sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-                or sc.getConf().get("spark.checkpoint.dir", None))
-
-
 def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` when the session names a checkpoint folder, else persist it.
-
-    Used where two branches of a plan must see the very same rows.
-    """
-    if has_checkpoint_dir(df.sparkSession):
-        return cut_lineage(df)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute ``df`` once, for plans in which two branches must see the very same rows."""
+    return cut_lineage(df)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import strip_space
+from reelrank.session import cut_lineage
 
 DETAIL_STRINGS = ("title", "original_title", "original_language", "overview", "tagline",
                   "status")
@@ -128,18 +129,16 @@ def extract_credits(movie_credits: DataFrame, job: str = "Director", max_cast: i
     return Credits(rows, quarantine(classified))
 
 
-def flatten_payload_paths(movie_details: DataFrame, exclude: Sequence[str] = (),
-                          max_depth: int = 6) -> DataFrame:
+def flatten_payload_paths(movie_details: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """One row per JSON leaf of each latest good detail payload.
 
     ``path`` joins object keys with ``_`` and appends list positions
     directly (``genres0_name``). Keys in ``exclude`` are skipped with their
     subtrees at any depth; empty lists and objects give no row. Each level
-    of nesting is one ``variant_explode``; the loop is lazy (no actions)
-    and stops at ``max_depth``, deeper containers being kept as JSON text.
+    of nesting is one ``variant_explode``, until no container is left.
     """
-    best = latest_good(classify_payloads(movie_details)).select(
-        "tmdb_id", F.lit("").alias("path"), "v")
+    frontier = cut_lineage(latest_good(classify_payloads(movie_details)).select(
+        "tmdb_id", F.lit("").alias("path"), "v"))
     spark = movie_details.sparkSession
     kind = F.expr("schema_of_variant(v)")
     container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
@@ -148,11 +147,9 @@ def flatten_payload_paths(movie_details: DataFrame, exclude: Sequence[str] = (),
                   .otherwise(F.to_json("v")))
     excluded = list(exclude)
     leaves = []
-    frontier = best
-    for depth in range(max_depth):
-        leaves.append(frontier.where(~container | F.lit(depth == max_depth - 1))
-                      .select("tmdb_id", "path", leaf_value.alias("value")))
-        if depth == max_depth - 1:
+    while True:
+        leaves.append(frontier.where(~container).select("tmdb_id", "path", leaf_value.alias("value")))
+        if not frontier.where(container).limit(1).count():
             break
         nested = frontier.where(container)
         exploded = nested.lateralJoin(
@@ -164,7 +161,8 @@ def flatten_payload_paths(movie_details: DataFrame, exclude: Sequence[str] = (),
         child_path = (F.when(F.col("key").isNull(), F.concat("path", F.col("pos").cast("string")))
                       .when(F.col("path") == "", F.col("key"))
                       .otherwise(F.concat_ws("_", "path", "key")))
-        frontier = exploded.select("tmdb_id", child_path.alias("path"), F.col("child").alias("v"))
+        frontier = cut_lineage(exploded.where("child is not null").select(
+            "tmdb_id", child_path.alias("path"), F.col("child").alias("v")))
     out = leaves[0]
     for part in leaves[1:]:
         out = out.unionByName(part)
