@@ -9,9 +9,11 @@ are silent.
 
 from __future__ import annotations
 
+import operator
+import re
+
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,10 @@ from reelrank.session import cut_lineage
 
 GOOD, BAD, SILENT = "+", "-", "0"
 SCORE_STEPS = 200
-_SYMBOLS = regex.compile(r"[^\p{L}\p{M}\p{N}\s.,;:'\"()?!+=@_/-]")
-_LETTERS = regex.compile(r"\p{L}")
-_CAPITALS = regex.compile(r"\p{Lu}")
-_MARKS = regex.compile(r"[!?]")
-_SENTENCE_ENDS = regex.compile(r"[.?!](?=\s|$)")
+_WITHOUT_LETTERS = re.compile(rb"(?<!\S)[^A-Za-z\x80-\xff\s]+(?!\S)")
+_PLAIN_MARKS = b" \t\n\r\x0b\x0c.,;:'\"()?!+=@_/-"
+_IS_SYMBOL = np.array([c < 128 and not chr(c).isalnum() and c not in _PLAIN_MARKS for c in range(256)])
+_CAPITALS, _SMALL, _LEADING = slice(65, 91), slice(97, 123), slice(192, 256)
 
 #: Each rule: the share it looks at, then good up to the first bound and bad from the second.
 RULES = {
@@ -39,17 +40,24 @@ RULES = {
 
 
 def measures(text: str) -> list[float]:
-    """The figures that ``RULES`` judge, in their order."""
-    words = text.split()
-    lines = [line for line in text.split("\n") if line.strip()]
-    n, letters = max(1, len(words)), len(_LETTERS.findall(text))
-    return [len(_SYMBOLS.findall(text)) / n,
-            len(_CAPITALS.findall(text)) / max(1, letters),
-            len(_MARKS.findall(text)) / n,
+    """The figures that ``RULES`` judge, in their order.
+
+    Characters are counted as UTF-8 bytes, which is many times faster than
+    by character class; all characters beyond ASCII count as small letters.
+    """
+    data = _raw(text)
+    words = data.split()
+    lines = [line for line in data.split(b"\n") if line.strip()]
+    counts, n = np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256), max(1, len(words))
+    capitals = counts[_CAPITALS].sum()
+    loud = counts[ord("!")] + counts[ord("?")]
+    return [counts[_IS_SYMBOL].sum() / n,
+            capitals / max(1, capitals + counts[_SMALL].sum() + counts[_LEADING].sum()),
+            loud / n,
             1 - len(set(lines)) / max(1, len(lines)),
-            sum(a == b for a, b in zip(words, words[1:])) / n,
-            sum(not _LETTERS.search(w) for w in words) / n,
-            len(words) / max(1, len(_SENTENCE_ENDS.findall(text)))]
+            sum(map(operator.eq, words, words[1:])) / n,
+            len(_WITHOUT_LETTERS.findall(data)) / n,
+            len(words) / max(1, loud + counts[ord(".")])]
 
 
 def votes(text: str | None) -> str:
