@@ -68,12 +68,14 @@ def votes(text: str | None) -> str:
                    for m, (good, bad) in zip(measures(text), RULES.values()))
 
 
-def posteriors(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
+def posteriors(patterns: dict[str, int], slips: float = 0.005, rounds: int = 200) -> dict[str, float]:
     """Probability that a text with each vote pattern is good.
 
     Expectation maximisation with a rate of good, bad and silent votes per
     rule and class. It starts from texts with a bad vote being bad, which
-    also settles which class is which. The number of patterns depends only on
+    also settles which class is which. A rule may call at most ``slips`` of
+    the good texts bad, or one kind of bad text could pass for the whole
+    class and the other kinds for good. The number of patterns depends only on
     the number of rules.
     """
     if not patterns:
@@ -84,10 +86,11 @@ def posteriors(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
     good = np.array([0.1 if BAD in k else 0.9 for k in keys])
     for _ in range(rounds):
         logs = []
-        for share in (good, 1 - good):
+        for share, most in ((good, slips), (1 - good, 1.0)):
             mass = share * n
             rates = np.einsum("p,prs->rs", mass, cast) + 0.5
             rates /= rates.sum(axis=1, keepdims=True)
+            rates[:, 1] = np.minimum(rates[:, 1], most)
             logs.append(np.log(mass.sum() + 0.5) + np.einsum("prs,rs->p", cast, np.log(rates)))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
         settled = np.abs(new - good).max() < 1e-9

@@ -62,7 +62,7 @@ def test_rule_accuracies_are_recovered():
         votes = "".join("0" if rng.random() < 0.2 else "+" if good == (rng.random() < p) else "-" for p in right)
         patterns[votes] += 1
         truth[votes].append(good)
-    post = quality.posteriors(patterns)
+    post = quality.posteriors(patterns, slips=1.0)
     hits = sum(sum(t == (post[v] > 0.5) for t in truth[v]) for v in truth)
     assert hits / 20_000 > 0.95
 
