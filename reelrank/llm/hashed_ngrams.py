@@ -33,7 +33,7 @@ def mean_weight(data: bytes, weights: np.ndarray) -> np.ndarray:
     """Mean over the n-grams of ``data`` of the rows of ``weights`` (buckets x outputs)."""
     total, n = np.zeros(weights.shape[1]), 0
     for found in buckets(data):
-        total += weights[found].sum(axis=0, dtype=np.float64)
+        total += np.ones(len(found), dtype=weights.dtype) @ weights.take(found, axis=0)
         n += len(found)
     return total / max(1, n)
 

@@ -61,7 +61,7 @@ class LanguageModel:
         self.code = codewords(len(languages))
         plus = np.maximum(self.code, 0).T
         minus = np.maximum(-self.code, 0).T
-        self.weights = np.log(_mix(plus, frequencies) / _mix(minus, frequencies)).T.astype(np.float32)
+        self.weights = np.log(_mix(plus, frequencies) / _mix(minus, frequencies)).T.astype(np.float32, order="C")
         self.trust = np.full(self.code.shape, 1.0 / self.code.shape[1])
 
     def trust_by(self, right: np.ndarray) -> None:
