@@ -69,8 +69,8 @@ def movie_genres(items: DataFrame) -> DataFrame:
     return items.select("movie_id", F.posexplode("genres").alias("position", "genre"))
 
 
-def recode_genres(details: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Payload genre names mapped to the catalog vocabulary, one row per (film, genre).
+def mapped_genres(details: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """(tmdb_id, position, genre): each payload genre name mapped to the catalog vocabulary.
 
     The synonym list is a fixed lookup that does not grow with the data, so
     it is broadcast.
@@ -80,9 +80,22 @@ def recode_genres(details: DataFrame, synonyms: DataFrame) -> DataFrame:
         .where(F.col("raw").isNotNull() & (F.col("raw") != ""))
     lookup = (synonyms.select(strip_space("raw_name").alias("raw"), "genre")
               .groupBy("raw").agg(F.min("genre").alias("mapped")))
-    mapped = names.join(F.broadcast(lookup), "raw", "left").select(
+    return names.join(F.broadcast(lookup), "raw", "left").select(
         "tmdb_id", "position", F.coalesce("mapped", "raw").alias("genre"))
-    return (mapped.groupBy("tmdb_id", "genre").agg(F.min("position").cast("int").alias("position")))
+
+
+def recode_genres(details: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """The mapped genres of each film, one row per (film, genre)."""
+    return (mapped_genres(details, synonyms).groupBy("tmdb_id", "genre")
+            .agg(F.min("position").cast("int").alias("position")))
+
+
+def genre_domain_check(details: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Per genre: is it a clean 0/1 indicator, or do payload names count it twice in a film?"""
+    values = mapped_genres(details, synonyms).groupBy("tmdb_id", "genre").agg(F.count("*").alias("x"))
+    return values.groupBy("genre").agg(
+        F.count("*").alias("films"), F.max("x").alias("highest"), F.count_if(F.col("x") > 1).alias("outside"),
+        (F.max("x") == 1).alias("ok"))
 
 
 def genre_value_counts(catalog: DataFrame) -> DataFrame:

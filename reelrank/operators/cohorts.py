@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
-from reelrank.functions.quantiles import global_rank, grouped_quantile
+from reelrank.functions.quantiles import exact_quantile, global_rank, grouped_quantile
 from reelrank.functions.scalars import attach_scalars
 
 
@@ -134,17 +134,19 @@ def activity_extremes(prepared: DataFrame, k_least: int = 3, k_most: int = 1) ->
     return out
 
 
-def typical_users(heavy: DataFrame, spread: DataFrame, lo: float = 0.47, hi: float = 0.53,
+def typical_users(users: DataFrame, lo: float = 0.47, hi: float = 0.53,
                   n: int = 2, seed: int = 53) -> DataFrame:
-    """A seeded sample of heavy raters strictly inside both middle quantile bands."""
-    both = heavy.select("user_id", "ratings").join(spread.select("user_id", "spread"), "user_id")
-    bands = both.agg(
-        F.expr(f"percentile(ratings, array({lo}, {hi}))").alias("cb"),
-        F.expr(f"percentile(spread, array({lo}, {hi}))").alias("sb"))
-    inside = attach_scalars(both, bands).where(
-        (F.col("ratings") > F.col("cb")[0]) & (F.col("ratings") < F.col("cb")[1])
-        & (F.col("spread") > F.col("sb")[0]) & (F.col("spread") < F.col("sb")[1]))
-    return (inside.withColumn("_h", hash_order(seed, "user_id"))
+    """A seeded sample of the users inside the middle quantile bands of ``ratings`` and ``spread``.
+
+    The bands include both ends, as many users share the middle count.
+    Spreads are compared at 9 decimals.
+    """
+    users = users.select("user_id", "ratings", F.round("spread", 9).alias("spread"))
+    inside = F.lit(True)
+    for measure in ("ratings", "spread"):
+        ends = [exact_quantile(users, measure, q) for q in (lo, hi)]
+        inside = inside & F.round(measure, 9).between(*[F.round(F.lit(e), 9) for e in ends])
+    return (users.where(inside).withColumn("_h", hash_order(seed, "user_id"))
             .orderBy("_h", "user_id").limit(n).select("user_id"))
 
 

@@ -22,6 +22,35 @@ def recommend_top_n(profiles: DataFrame, vectors: DataFrame, prepared: DataFrame
     return out.select(F.col("qid").alias("user_id"), "rank", "movie_id", "score")
 
 
+def block_contributions(top: DataFrame, profiles: DataFrame, vectors: DataFrame, dictionary: list[dict],
+                        blocks: list[str]) -> DataFrame:
+    """What each of ``blocks`` adds to the cosine of every row of ``top``; a block without features adds 0.
+
+    A block's features lie side by side in the vectors, in the order of
+    ``dictionary``.
+    """
+    names = [f["block"] for f in dictionary]
+    products = F.zip_with(unit(F.col("p")), unit(F.col("f")), lambda a, b: a * b)
+
+    def part(block: str):
+        own = F.slice("products", names.index(block) + 1, names.count(block)) if block in names else F.array()
+        total = F.aggregate(own.cast("array<double>"), F.lit(0.0), lambda s, x: s + x)
+        return F.struct(F.lit(block).alias("block"), total.alias("contribution"))
+
+    return (top.join(profiles.select("user_id", F.col("vec").alias("p")), "user_id")
+            .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id")
+            .select("user_id", "rank", "movie_id", products.alias("products"))
+            .select("user_id", "rank", "movie_id", F.inline(F.array(*[part(b) for b in blocks]))))
+
+
+def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Movies in exactly one of a user's two lists, with rank and score from that list."""
+    key = ["user_id", "movie_id"]
+    entered = after.join(before, key, "left_anti").withColumn("change", F.lit("entered"))
+    left = before.join(after, key, "left_anti").withColumn("change", F.lit("left"))
+    return entered.unionByName(left).select(*key, "change", "rank", "score")
+
+
 def pair_groups(prepared: DataFrame) -> DataFrame:
     """Default groups: every user with group_id = user_id div 2."""
     return prepared.select("user_id").distinct().select(

@@ -95,8 +95,18 @@ def tfidf_block(doc_terms: DataFrame, min_df: int | float = 3,
     norm is taken over vocabulary terms only; documents without one have no
     row.
     """
-    tf = term_counts(doc_terms)
-    n_docs = doc_terms.agg(F.count("*").alias("n"))
+    return weigh_terms(term_counts(doc_terms), doc_terms.agg(F.count("*").alias("n")), min_df, max_df)
+
+
+def ngram_tfidf_block(doc_terms: DataFrame, lo: int = 1, hi: int = 4, min_df: int | float = 3) -> DataFrame:
+    """(movie_id, ngram, value): the weights of :func:`tfidf_block` for runs of ``lo`` to ``hi`` words."""
+    tf = (corpus_ngrams(doc_terms, lo, hi).groupBy("movie_id", F.col("ngram").alias("term"))
+          .agg(F.count("*").alias("tf")))
+    return weigh_terms(tf, doc_terms.agg(F.count("*").alias("n")), min_df).withColumnRenamed("term", "ngram")
+
+
+def weigh_terms(tf: DataFrame, n_docs: DataFrame, min_df: int | float, max_df: int | float = 1.0) -> DataFrame:
+    """TF-IDF values from the counts (movie_id, term, tf) and the one-row number of documents ``n``."""
     vocab = vocabulary(document_frequencies(tf), n_docs, min_df, max_df)
     idf = attach_scalars(vocab, n_docs).select(
         "term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf"))

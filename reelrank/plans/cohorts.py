@@ -25,6 +25,12 @@ class Cohorts:
             self._spread = persist(co.taste_spread(self.ws.prepared, self.ws.items, self.heavy))
         return self._spread
 
+    def typical(self, n: int = 2, seed: int = 53) -> DataFrame:
+        """Users of middling activity and taste spread, among all prepared users."""
+        counts = persist(co.user_counts(self.ws.prepared))
+        spread = co.taste_spread(self.ws.prepared, self.ws.items, counts)
+        return co.typical_users(persist(counts.join(spread, "user_id")), n=n, seed=seed)
+
 
 def heavy_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users above the median rating count taken over rating rows."""
@@ -60,9 +66,8 @@ def activity_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typical_users(spark: SparkSession, tables_dir: str, n: int = 2, seed: int = 53) -> DataFrame:
-    """Seeded sample of heavy raters in the middle band of activity and spread."""
-    c = Cohorts(Workspace(spark, tables_dir))
-    return co.typical_users(c.heavy, c.spread, n=n, seed=seed)
+    """Seeded sample of users in the middle band of activity and spread."""
+    return Cohorts(Workspace(spark, tables_dir)).typical(n, seed)
 
 
 def panel(ws: Workspace) -> DataFrame:
@@ -72,7 +77,7 @@ def panel(ws: Workspace) -> DataFrame:
         co.genre_affinity(ws.prepared, ws.items, c.heavy, 3),
         co.runtime_band_affinity(ws.prepared, ws.items, c.heavy),
         co.popularity_affinity(ws.prepared),
-        c.spread, co.activity_extremes(ws.prepared), co.typical_users(c.heavy, c.spread),
+        c.spread, co.activity_extremes(ws.prepared), c.typical(),
         genre_value_counts(ws.items))
 
 

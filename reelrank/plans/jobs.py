@@ -6,6 +6,8 @@ as Parquet under that folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import people
 from reelrank.operators import ratings as rat
 from reelrank.operators import recommend as rec
-from reelrank.operators.features import write_feature_space
+from reelrank.operators.features import TUNED_WEIGHTS, write_feature_space
+from reelrank.operators.scoring import user_profiles
 from reelrank.operators.vectors import explained_variance as _explained
 from reelrank.operators.vectors import pool_token_vectors as _pool
 from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, CREDITS, DETAILS, ITEMS,
                                        PREPARED, with_stages)
-from reelrank.plans.workspace import Workspace
+from reelrank.plans.workspace import Workspace, persist
+from reelrank.session import checkpoint_dir
 from reelrank.sources import payloads as pay
 from reelrank.sources.tables import Tables
 
@@ -49,6 +53,20 @@ def ingest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return result.ratings
 
 
+def streaming_ingest_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the rating log as a stream and report the rows read, quarantined and merged.
+
+    The tables and the stream's progress go to ``out_dir``; a call with the
+    same folder goes on where the last one stopped. By default a new folder
+    beside the checkpoints is used.
+    """
+    from reelrank.streaming.ratings_ingest import ingest_status, start_rating_ingest
+    folder = (out_dir or f"{checkpoint_dir(spark)}/ingest-{uuid.uuid4().hex}").rstrip("/")
+    start_rating_ingest(spark, f"{tables_dir.rstrip('/')}/ratings[.]parquet", f"{folder}/ratings",
+                        f"{folder}/progress").awaitTermination()
+    return ingest_status(spark, f"{folder}/ratings")
+
+
 def parse_detail_payloads(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Typed details from the latest good detail payload per tmdb_id."""
@@ -86,6 +104,12 @@ def recode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.recode_genres(ws.details, ws.tables.genre_synonyms)
 
 
+def genre_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each payload genre is a clean 0/1 indicator, and how many films break it."""
+    ws = Workspace(spark, tables_dir)
+    return cat.genre_domain_check(ws.details, ws.tables.genre_synonyms)
+
+
 def genre_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.genre_value_counts(Workspace(spark, tables_dir).catalog)
 
@@ -196,6 +220,34 @@ def fit_and_recommend(spark: SparkSession, tables_dir: str, n: int = 10,
     return out
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """What each weighted feature block adds to the score of every recommended movie."""
+    ws = Workspace(spark, tables_dir)
+    space = ws.hybrid
+    profiles = ws.profiles(space)
+    top = rec.recommend_top_n(profiles, space.vectors, ws.prepared, n)
+    blocks = [name for name, weight in TUNED_WEIGHTS.items() if weight > 0]
+    return rec.block_contributions(top, profiles, space.vectors, space.dictionary, blocks)
+
+
+def recommendation_changes(spark: SparkSession, tables_dir: str, since: int = 1672531200, n: int = 10,
+                           out_dir: str | None = None) -> DataFrame:
+    """Movies that entered or left each user's list through the ratings made from ``since`` on.
+
+    ``since`` is in epoch seconds, by default the start of 2023 (UTC).
+    """
+    from reelrank.sources.ratings import ingest_ratings as _ingest
+    ws = Workspace(spark, tables_dir)
+    space = ws.hybrid
+    after = persist(rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n))
+    earlier = _ingest(ws.tables.ratings.where(F.col("rated_at") < since)).ratings
+    prepared = persist(rat.prepare_ratings(earlier, ws.items).ratings)
+    profiles = user_profiles(prepared.withColumn("r", F.col("ternary")), space.vectors)
+    before = persist(rec.recommend_top_n(profiles, space.vectors, prepared, n))
+    _write(after, out_dir, "recommendations")
+    return rec.list_changes(before, after)
+
+
 def pearson_recommend(spark: SparkSession, tables_dir: str, n: int = 10,
                       count: str = "features") -> DataFrame:
     ws = Workspace(spark, tables_dir)
@@ -361,3 +413,11 @@ cells AS (SELECT movie_id, u.j, avg(v[u.j]) AS x FROM t,
           WHERE position >= 1 AND movie_id IN (SELECT movie_id FROM valid) GROUP BY movie_id, u.j),
 av AS (SELECT movie_id, 'avg' AS mode, list(x ORDER BY j) AS vector FROM cells GROUP BY movie_id)
 SELECT * FROM cls UNION ALL SELECT * FROM av"""
+
+GENRE_DOMAIN_CHECK_SQL = """
+WITH films AS (SELECT tmdb_id, unnest(genre_names) AS name FROM ({details})),
+lookup AS (SELECT trim(raw_name) AS name, min(genre) AS genre FROM genre_synonyms GROUP BY 1),
+counts AS (SELECT tmdb_id, coalesce(l.genre, trim(f.name)) AS genre, count(*) AS x
+           FROM films f LEFT JOIN lookup l ON trim(f.name) = l.name WHERE trim(f.name) <> '' GROUP BY ALL)
+SELECT genre, count(*) AS films, max(x) AS highest, count(*) FILTER (WHERE x > 1) AS outside, max(x) = 1 AS ok
+FROM counts GROUP BY genre""".format(details=PARSE_DETAIL_PAYLOADS_SQL)

@@ -30,12 +30,13 @@ catalog AS (
 CLEAN_RATINGS = """
 clean_ratings AS (
   SELECT user_id, movie_id,
-         max_by(rating, rated_at * 16 + CAST(rating * 2 AS BIGINT)) AS rating,
-         max(rated_at) AS rated_at, count(*) AS n_rows,
-         CAST(make_timestamp(max(rated_at) * 1000000) AS DATE) AS rated_day
-  FROM ratings
-  WHERE rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)
-  GROUP BY user_id, movie_id)"""
+         max_by(rating, rated_at * 16 + CAST(rating * 2 AS BIGINT)) FILTER (WHERE valid) AS rating,
+         max(rated_at) FILTER (WHERE valid) AS rated_at, count(*) AS n_rows,
+         CAST(make_timestamp(max(rated_at) FILTER (WHERE valid) * 1000000) AS DATE) AS rated_day
+  FROM (SELECT *, rated_at IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+                  AND rating * 2 = floor(rating * 2) AS valid FROM ratings)
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+  GROUP BY user_id, movie_id HAVING bool_or(valid))"""
 
 DETAILS = """
 good_details AS (

@@ -24,6 +24,11 @@ def tfidf_block(spark: SparkSession, tables_dir: str, min_df: int = 3) -> DataFr
     return Workspace(spark, tables_dir).tfidf(min_df)
 
 
+def ngram_tfidf_block(spark: SparkSession, tables_dir: str, min_df: int = 3) -> DataFrame:
+    """The same weights for word sequences of one to four words."""
+    return tx.ngram_tfidf_block(Workspace(spark, tables_dir).doc_terms, min_df=min_df)
+
+
 def vocabulary_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary size for each minimum document frequency 1 to 19."""
     return tx.vocabulary_sweep(Workspace(spark, tables_dir).doc_terms)
@@ -66,6 +71,14 @@ TFIDF_BLOCK_SQL = _TERM_STAGES + """
 w AS (SELECT tf.movie_id, tf.term, tf.tf * v.idf AS w FROM tf JOIN vocab v USING (term))
 SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS value FROM w"""
 
+NGRAM_TFIDF_BLOCK_SQL = f"""
+WITH grams AS ({CORPUS_NGRAMS_SQL}),
+counts AS (SELECT movie_id, ngram, count(*) AS tf FROM grams GROUP BY ALL),
+kept AS (SELECT ngram, count(*) AS df FROM counts GROUP BY ngram HAVING count(*) >= 3),
+docs AS ({_TERM_STAGES} SELECT n FROM n_docs),
+w AS (SELECT movie_id, ngram, tf * (ln((1 + n) / (1 + df)) + 1) AS w FROM counts JOIN kept USING (ngram), docs)
+SELECT movie_id, ngram, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS value FROM w"""
+
 VOCABULARY_SWEEP_SQL = _TERM_STAGES + """
 SELECT CAST(m AS INTEGER) AS min_df, count(d.term) AS terms
 FROM range(1, 20) t(m) LEFT JOIN dfreq d ON d.df >= t.m GROUP BY m"""

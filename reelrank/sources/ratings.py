@@ -25,21 +25,28 @@ class IngestedRatings:
     quarantined: DataFrame
 
 
-def resolve_ratings(valid: DataFrame) -> DataFrame:
-    """Collapse repeats and re-ratings: the latest ``rated_at`` wins, then the higher rating.
+def is_clean() -> Column:
+    """Whether a raw row has all its keys and a valid rating; never null."""
+    return F.coalesce(valid_rating(F.col("rating")) & F.col("user_id").isNotNull()
+                      & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull(), F.lit(False))
 
-    A single aggregation keyed by (user, movie): partial aggregation runs
-    map-side, so a hot movie or user never lands whole in one task.
+
+def best_per_pair(raw: DataFrame) -> DataFrame:
+    """Per (user, movie): ``_best``, its latest then highest valid rating, and ``n_rows``, all its raw rows.
+
+    ``_best`` is null if no row is valid. A single aggregation: partial
+    results combine map-side, so a hot movie or user never lands whole in
+    one task.
     """
-    best = (valid.groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_at", "rating")).alias("_best"),
+    return (raw.where("user_id is not null and movie_id is not null")
+            .groupBy("user_id", "movie_id")
+            .agg(F.max(F.when(is_clean(), F.struct("rated_at", "rating"))).alias("_best"),
                  F.count("*").alias("n_rows")))
-    return finish_ratings(best)
 
 
 def finish_ratings(best: DataFrame) -> DataFrame:
     """Final columns from the per-pair winner struct ``_best`` and ``n_rows``."""
-    return best.select(
+    return best.where("_best is not null").select(
         "user_id", "movie_id",
         F.col("_best.rating").alias("rating"),
         F.timestamp_seconds(F.col("_best.rated_at")).alias("rated_ts"),
@@ -49,9 +56,4 @@ def finish_ratings(best: DataFrame) -> DataFrame:
 
 def ingest_ratings(raw: DataFrame) -> IngestedRatings:
     """Quarantine out-of-range ratings and resolve the rest to one row per pair."""
-    ok = valid_rating(F.col("rating")) & F.col("user_id").isNotNull() & \
-        F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull()
-    flagged = raw.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    clean = resolve_ratings(flagged.where("_ok").drop("_ok"))
-    quarantined = flagged.where(~F.col("_ok")).drop("_ok")
-    return IngestedRatings(clean, quarantined)
+    return IngestedRatings(finish_ratings(best_per_pair(raw)), raw.where(~is_clean()))

@@ -17,33 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.sources.ratings import finish_ratings, valid_rating
+from reelrank.functions.scalars import attach_scalars
+from reelrank.sources.ratings import best_per_pair, finish_ratings, is_clean
 from reelrank.sources.tables import RAW_SCHEMAS
 
 PARTIALS = "partials"
 QUARANTINE = "quarantine"
-
-
-def partial_ratings(raw: DataFrame) -> DataFrame:
-    """One row per (user, movie) of ``raw``: the latest (rated_at, rating) and the row count."""
-    return (raw.groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_at", "rating")).alias("_best"),
-                 F.count("*").alias("n_rows")))
-
-
-def _split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ok = F.coalesce(valid_rating(F.col("rating")) & F.col("user_id").isNotNull()
-                    & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull(), F.lit(False))
-    flagged = raw.withColumn("_ok", ok)
-    return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
+STATUS = "status"
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write one micro-batch's partials and quarantined rows under its batch id."""
-    good, bad = _split(batch)
+    """Write one micro-batch's partials, quarantined rows and row counts under its batch id."""
     base = table_dir.rstrip("/")
-    partial_ratings(good).write.mode("overwrite").parquet(f"{base}/{PARTIALS}/batch={batch_id}")
-    bad.write.mode("overwrite").parquet(f"{base}/{QUARANTINE}/batch={batch_id}")
+    best_per_pair(batch).write.mode("overwrite").parquet(f"{base}/{PARTIALS}/batch={batch_id}")
+    batch.where(~is_clean()).write.mode("overwrite").parquet(f"{base}/{QUARANTINE}/batch={batch_id}")
+    counts = batch.agg(F.count("*").alias("rows_read"), F.count_if(~is_clean()).alias("quarantined"),
+                       F.count_if(is_clean()).alias("merged"))
+    counts.write.mode("overwrite").parquet(f"{base}/{STATUS}/batch={batch_id}")
 
 
 def start_rating_ingest(spark: SparkSession, source_dir: str, table_dir: str,
@@ -74,6 +64,13 @@ def read_clean_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return finish_ratings(merged)
 
 
+def ingest_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row: rows read, quarantined and merged over all micro-batches, and the clean table's size."""
+    batches = spark.read.parquet(f"{table_dir.rstrip('/')}/{STATUS}")
+    totals = batches.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_read", "quarantined", "merged")])
+    return attach_scalars(totals, read_clean_ratings(spark, table_dir).agg(F.count("*").alias("clean_rows")))
+
+
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
     """Write the merged clean table to ``out_dir`` (one row per pair) and return it."""
     merged = read_clean_ratings(spark, table_dir)
