@@ -77,6 +77,12 @@ def parse_detail_payloads(spark: SparkSession, tables_dir: str,
     return result.details
 
 
+def fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Details and credits of catalog movies that have to be fetched, or fetched again."""
+    ws = Workspace(spark, tables_dir)
+    return pay.fetch_backlog(ws.catalog, ws.tables.movie_details, ws.tables.movie_credits)
+
+
 def flatten_payload_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per JSON leaf of each latest good detail payload."""
     return pay.flatten_payload_paths(Tables(spark, tables_dir).movie_details)

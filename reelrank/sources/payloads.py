@@ -70,6 +70,28 @@ def error_counts(classified: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("payloads")))
 
 
+def fetch_backlog(catalog: DataFrame, details: DataFrame, credits: DataFrame, year_lo: int = 2010,
+                  year_hi: int = 2029) -> DataFrame:
+    """External records of catalog movies that still lack a good payload, per kind, and why.
+
+    A good payload counts even if a later fetch failed. ``movies`` is the
+    number of catalog movies that wait for the record.
+    """
+    needed = (catalog.where(F.col("tmdb_id").isNotNull() & F.col("year").between(year_lo, year_hi))
+              .groupBy("tmdb_id").agg(F.count("*").alias("movies"))
+              .withColumn("kind", F.explode(F.array(F.lit("details"), F.lit("credits")))))
+    fetched = [classify_payloads(raw).select("tmdb_id", F.lit(kind).alias("kind"), "fetched_at",
+                                             F.col("kind").alias("state"))
+               for kind, raw in (("details", details), ("credits", credits))]
+    history = fetched[0].unionByName(fetched[1]).groupBy("tmdb_id", "kind").agg(
+        F.count("*").alias("fetches"), F.max(F.struct("fetched_at", "state")).alias("last"),
+        F.count_if(F.col("state") == "good").alias("good"))
+    return (needed.join(history, ["tmdb_id", "kind"], "left").where("coalesce(good, 0) = 0")
+            .select("tmdb_id", "kind", F.coalesce("last.state", F.lit("missing")).alias("reason"),
+                    F.coalesce("fetches", F.lit(0)).alias("fetches"),
+                    F.col("last.fetched_at").alias("last_fetched_at"), "movies"))
+
+
 @dataclass
 class ParsedDetails:
     details: DataFrame

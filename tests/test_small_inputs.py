@@ -15,6 +15,7 @@ from reelrank.operators.language import identify_language
 from reelrank.operators.profiling import histogram
 from reelrank.operators.vectors import explained_variance, fit_pca
 from reelrank.plans import cohorts, jobs
+from reelrank.sources.payloads import fetch_backlog
 from reelrank.sources.ratings import ingest_ratings
 from reelrank.sources.wide_matrix import read_wide_matrix, write_wide_matrix
 
@@ -41,6 +42,18 @@ def test_a_pair_counts_its_invalid_rows(log):
     assert found.quarantined.count() == 2
 
 
+def test_backlog_lists_records_without_a_good_payload(spark):
+    """Made-up payloads: good then failed, failed, broken text, and none at all."""
+    catalog = spark.createDataFrame([(1, 10, 2015), (2, 11, 2015), (3, 11, 2016), (4, 12, 2015), (5, 13, 1999), (6, None, 2015)],
+                                    "movie_id long, tmdb_id long, year int")
+    schema, failed = "tmdb_id long, at long, payload string", '{"success": false}'
+    details = [(10, 1, '{"id": 10}'), (10, 2, failed), (11, 1, "{"), (11, 2, failed), (12, 3, "[1]"), (13, 1, "{")]
+    credits = [(10, 1, "{}"), (11, 1, "{}")]
+    raw = [spark.createDataFrame(rows, schema).withColumn("fetched_at", F.timestamp_seconds("at")) for rows in (details, credits)]
+    got = {(r.tmdb_id, r.kind): (r.reason, r.fetches, r.movies) for r in fetch_backlog(catalog, *raw).collect()}
+    assert got == {(11, "details"): ("error", 2, 2), (12, "details"): ("malformed", 1, 1), (12, "credits"): ("missing", 0, 1)}
+
+
 def test_ingest_status_is_the_same_after_a_restart(spark, log, tmp_path):
     log.repartition(3).write.parquet(str(tmp_path / "ratings.parquet"))
     for _ in range(2):
