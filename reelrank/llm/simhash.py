@@ -10,6 +10,7 @@ with that block as the leading bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -39,15 +40,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    n = max(1, len(words) - shingle_words + 1)
-    spans = list(zip(starts[:n].tolist(), ends[len(words) - n:].tolist()))
+    width = min(shingle_words, len(words))
+    n = len(words) - width + 1
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
     ones = np.zeros(BITS, dtype=np.int64)
-    for at in range(0, n, SHINGLES_AT_ONCE):
-        digests = b"".join([xxhash.xxh64_digest(joined[s:e], HASH_SEED)
-                            for s, e in spans[at:at + SHINGLES_AT_ONCE]])
+    while digests := b"".join(map(xxhash.xxh64_digest, islice(shingles, SHINGLES_AT_ONCE), repeat(HASH_SEED))):
         bits = np.unpackbits(np.frombuffer(digests, dtype=np.uint8)).reshape(-1, BITS)
         ones += bits.sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
