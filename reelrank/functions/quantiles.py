@@ -46,6 +46,40 @@ def grouped_quantile(df: DataFrame, group_cols: Sequence[str], value: str, q: fl
             .agg(F.expr(f"percentile(`{value}`, {float(q)}, _freq)").alias(name)))
 
 
+def sorted_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
+    """(group, q0, q1, ...): interpolated quantiles of few groups with any number of distinct values.
+
+    Values with their frequencies are range-sorted, so a group spreads over
+    many tasks; running totals then tell which values hold the wanted ranks.
+    Null values are left out. The groups must be few: a row for each group and
+    partition is broadcast.
+    """
+    freq = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_f"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = materialise(freq.repartitionByRange(parts, group, value)
+                         .withColumn("_slice", F.spark_partition_id()))
+    sizes = sliced.groupBy(group, "_slice").agg(F.sum("_f").alias("_size"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+                           (F.sum("_size").over(whole) - 1).alias("_last"))
+    running = F.sum("_f").over(Window.partitionBy(group, "_slice").orderBy(value))
+    placed = (sliced.withColumn("_upto", running).join(F.broadcast(offsets), [group, "_slice"])
+              .withColumn("_upto", F.col("_upto") + F.col("_before")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_f")), F.col(value)))
+
+    found = []
+    for i, q in enumerate(qs):
+        h = F.lit(float(q)) * F.col("_last")
+        found += [at(F.floor(h)).alias(f"_low{i}"), at(F.ceil(h)).alias(f"_high{i}"),
+                  F.max(h - F.floor(h)).alias(f"_share{i}")]
+    return placed.groupBy(group).agg(*found).select(group, *[
+        (F.col(f"_low{i}") + F.col(f"_share{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i in range(len(qs))])
+
+
 def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 4096,
                    max_collect: int = 200_000) -> float | None:
     """The interpolated ``q`` quantile of a (possibly huge) numeric column.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.functions.quantiles import sorted_quantiles
 from reelrank.functions.scalars import attach_scalars
 from reelrank.functions.text import is_blank
 
@@ -51,7 +52,7 @@ def describe_measures(details: DataFrame,
     """Count, mean, sample deviation, min, quartiles and max per measure.
 
     A measure without values has n = 0 and nulls. Quartiles are exact and
-    linearly interpolated; they run on the (measure, value, frequency) table.
+    linearly interpolated; a measure's values are sorted over many tasks.
     """
     cols = []
     for m in measures:
@@ -64,13 +65,11 @@ def describe_measures(details: DataFrame,
     moments = long.groupBy("measure").agg(
         F.count("*").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
         F.min("x").alias("min"), F.max("x").alias("max"))
-    freq = long.groupBy("measure", "x").agg(F.count("*").alias("f"))
-    quart = freq.groupBy("measure").agg(
-        F.expr("percentile(x, array(0.25, 0.5, 0.75), f)").alias("q"))
+    quart = sorted_quantiles(long, "measure", "x", (0.25, 0.5, 0.75))
     named = details.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     return named.join(moments.join(quart, "measure"), "measure", "left").select(
         "measure", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"),
         "max")
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions.quantiles import sorted_quantiles
 from reelrank.operators import cohorts as co
 from reelrank.operators import diagnostics as dg
 from reelrank.operators import evaluation as ev
@@ -207,3 +208,28 @@ def test_typical_users_share_the_middle_values(spark):
 def test_panel_has_ten_groups(spark, small):
     sizes = {r.group_id: r["count"] for r in cohorts.evaluation_panel(spark, small).groupBy("group_id").count().collect()}
     assert set(sizes) == set(range(10)), sizes
+
+
+def test_layout_goes_on_until_it_settles(spark):
+    """A ladder of 12 places: its slowest wave is far from settled after a few rounds."""
+    steps = [(k, k + d, 1.0 + 0.1 * (k % 3)) for d in (1, 2) for k in range(12 - d)]
+    layout = dg.graph_layout(spark.createDataFrame(steps, "movie_id long, neighbour_id long, distance double"), tolerance=1e-4)
+    w = np.zeros((12, 12))
+    scale = np.mean([d * d for _, _, d in steps])
+    for a, b, d in steps:
+        w[a, b] = w[b, a] = np.exp(-d * d / scale)
+    degree = w.sum(axis=0)
+    waves = np.linalg.eigh(w / np.sqrt(np.outer(degree, degree)))[1][:, -3:-1]
+    got = np.array([[r.x, r.y] for r in layout.orderBy("movie_id").collect()]) * np.sqrt(degree)[:, None]
+    assert np.linalg.svd(waves.T @ got)[1] == pytest.approx([1, 1], abs=1e-3)
+    assert dg.graph_layout(spark.createDataFrame([], "movie_id long, neighbour_id long, distance double")).count() == 0
+
+
+def test_quantiles_of_sorted_groups_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    values = {"many": rng.random(500), "ties": rng.integers(0, 4, 301).astype(float), "one": np.array([7.0])}
+    rows = [(g, float(x)) for g, xs in values.items() for x in xs] + [("ties", None), ("none", None)]
+    got = sorted_quantiles(spark.createDataFrame(rows, "g string, x double"), "g", "x", (0.0, 0.25, 0.9, 1.0)).collect()
+    assert {r.g for r in got} == set(values)
+    for r in got:
+        assert list(r)[1:] == pytest.approx(list(np.quantile(values[r.g], (0.0, 0.25, 0.9, 1.0))))
