@@ -1,9 +1,11 @@
 """Rebuild conversations from messages that quote each other.
 
 A quoted passage is a run of lines with the same number of leading ``>``.
-The message that first wrote a passage itself is its original; a message
-replies to the latest original among its outermost quotes. Everything is
-DataFrame expressions, so no text leaves the JVM.
+People trim what they quote and answer in between, so a passage is looked for
+as a whole, by paragraph and by line. The message that first wrote such a
+piece itself is its original; a message replies to the original of most of the
+text in its outermost quotes. Everything is DataFrame expressions, so no text
+leaves the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from reelrank.session import cut_lineage
 
 QUOTE_MARKS = r"^(?:[ ]?>)+[ ]?"
+#: An original that wrote less of a passage than this shares a greeting with it, not a conversation.
+LEAST_SHARE = 0.25
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
@@ -34,10 +38,27 @@ def with_passages(messages: DataFrame) -> DataFrame:
             .withColumn("runs", runs).drop("lines", "starts"))
 
 
-def fingerprint(body: Column) -> Column:
-    """A hash of a passage that ignores case and how its white space was broken up."""
-    plain = F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+def plain(body: Column) -> Column:
+    """A text without its case and how its white space was broken up."""
+    return F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
+
+
+def pieces(parsed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The distinct pieces of each run: the run itself, its paragraphs and its lines.
+
+    Result: the other columns of ``parsed``, run (its number), level, whole
+    and size (characters of the run and of the piece) and print, a hash of
+    the piece and the scope.
+    """
+    others = [c for c in parsed.columns if c not in ("runs", *scope)]
+    body = F.col("r.body")
+    parts = F.concat(F.array(body), F.split(body, r"\n\s*\n"), F.split(body, "\n"))
+    return (parsed.select(*others, *scope, F.posexplode("runs").alias("run", "r"))
+            .select(*others, *scope, "run", "r.level", F.length(plain(body)).alias("whole"),
+                    F.explode(F.array_distinct(F.transform(parts, plain))).alias("piece"))
+            .where("piece != ''")
+            .select(*others, "run", "level", "whole", F.length("piece").alias("size"), F.substring(F.unhex(
+                F.sha2(F.to_json(F.struct("piece", *scope)), 256)), 1, 16).alias("print")))
 
 
 def link_quotes(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +69,8 @@ def link_quotes(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     looked for. Result: message_id, reply_to (null if it quotes nothing that
     an earlier message wrote), conversation_id (the message that the chain
     of replies leads to), depth (replies between the two), n_quotes, n_linked
-    (quoted passages, and those with an original) and text. Ordered by
+    (quoted passages, and those of which an original wrote at least a
+    quarter) and text. Ordered by
     (conversation_id, depth, sent_at) each message follows what it answers.
 
     Messages are ordered by sent_at, null first, then message_id. Rows
@@ -59,20 +81,22 @@ def link_quotes(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     one = (messages.where("message_id is not null").groupBy("message_id")
            .agg(F.min(F.struct("sent_at", "text", *scope)).alias("m")).select("message_id", "m.*"))
     parsed = cut_lineage(with_passages(one).drop("text"))
-    when = F.struct("sent_at", "message_id")
-    parts = (parsed.select(*scope, when.alias("at"), F.inline("runs"))
-             .withColumn("print", fingerprint(F.col("body"))).where("print is not null")
-             .select("at", "level", F.sha2(F.to_json(F.struct("print", *scope)), 256).alias("print")))
-    # a grouped min leaves one original per passage, however many messages repeat it
-    originals = parts.where("level = 0").groupBy("print").agg(F.min("at").alias("original"))
-    quotes = parts.where("level > 0").join(originals, "print", "left")
-    earlier = F.col("original") < F.col("at")
-    linked = (quotes.groupBy(F.col("at.message_id").alias("message_id"))
-              .agg(F.count("*").alias("n_quotes"), F.count(F.when(earlier, 1)).alias("n_linked"),
-                   F.max(F.when(earlier, F.struct((-F.col("level")).alias("near"), "original"))).alias("best")))
-    replies = cut_lineage(parsed.select("message_id").join(linked, "message_id", "left").select(
-        "message_id", F.col("best.original.message_id").alias("reply_to"),
-        F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"), F.coalesce("n_linked", F.lit(0)).alias("n_linked")))
+    found = pieces(parsed.select(F.struct("sent_at", "message_id").alias("at"), *scope, "runs"), scope)
+    # a grouped min leaves one original per piece, however many messages repeat it
+    originals = found.where("level = 0").groupBy("print").agg(F.min("at").alias("original"))
+    quotes = found.where("level > 0").join(originals, "print").where("original < at")
+    linked = (quotes.withColumn("message_id", F.col("at.message_id"))
+              .groupBy("message_id", "level", "run", "whole", "original").agg(F.sum("size").alias("size"))
+              .where(F.col("size") >= LEAST_SHARE * F.col("whole"))
+              .groupBy("message_id", "level", "original")
+              .agg(F.sum("size").alias("size"), F.collect_set("run").alias("of"))
+              .groupBy("message_id").agg(
+                  F.size(F.array_distinct(F.flatten(F.collect_list("of")))).alias("n_linked"),
+                  F.max(F.struct((-F.col("level")).alias("near"), "size", "original")).alias("best")))
+    n_quotes = F.size(F.filter("runs", lambda r: (r["level"] > 0) & (plain(r["body"]) != "")))
+    replies = cut_lineage(parsed.select("message_id", n_quotes.alias("n_quotes")).join(linked, "message_id", "left")
+                          .select("message_id", F.col("best.original.message_id").alias("reply_to"),
+                                  "n_quotes", F.coalesce("n_linked", F.lit(0)).alias("n_linked")))
     own = F.array_join(F.transform(F.filter("runs", lambda r: (r["level"] == 0) & (F.trim(r["body"]) != "")),
                                    lambda r: F.trim(r["body"])), "\n")
     return (replies.join(roots(replies), "message_id").join(

@@ -134,6 +134,24 @@ def test_quotes_link_replies(spark):
     assert quotes.link_quotes(frame.limit(0)).count() == 0 if "box" in frame.columns else True
 
 
+def test_partial_quotes_link_replies(spark):
+    """Made-up mail that quotes a line, a rewrapped paragraph, and parts with answers in between."""
+    first = "Hi all,\nthe meeting is on Monday at nine.\nBring the figures.\n\nLunch is at the harbour,\nas it was last year."
+    mails = [
+        (1, first), (2, "Hi all,\nwho has the key of the archive?"),
+        (3, "> Bring the figures.\nWhich ones?"),
+        (4, "> Lunch is at the\n> harbour, as it was last year.\nGood."),
+        (5, "> the meeting is on Monday at nine.\nToo early.\n> Lunch is at the harbour,\nToo far."),
+        (6, "> Hi all,\n> who has the key of the archive?\nI have."),
+        (7, "> Hi all,\n> a long message that nobody can find in this archive any more.\nIndeed."),
+        (8, "> > Bring the figures.\n> Which ones?\nThose of May."),
+    ]
+    frame = spark.createDataFrame([(i, i, text) for i, text in mails], "message_id long, sent_at long, text string")
+    got = {r.message_id: r for r in quotes.link_quotes(frame).collect()}
+    assert {i: r.reply_to for i, r in got.items()} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 2, 7: None, 8: 3}
+    assert [(got[i].n_quotes, got[i].n_linked) for i in (5, 7, 8)] == [(2, 2), (1, 0), (2, 2)]
+
+
 def test_long_reply_chain(spark):
     chain = spark.range(1, 301).select(F.col("id").alias("message_id"), F.nullif(
         F.col("id") - 1, F.lit(0)).alias("reply_to"))
