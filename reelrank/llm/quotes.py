@@ -2,17 +2,17 @@
 
 A quoted passage is a run of lines with the same number of leading ``>``.
 People trim what they quote and answer in between, so a passage is looked for
-as a whole, by paragraph and by line. The message that first wrote such a
-piece itself is its original; a message replies to the original of most of the
-text in its outermost quotes. Everything is DataFrame expressions, so no text
-leaves the JVM.
+as a whole, by paragraph and by line. The last message before the quote that
+wrote such a piece itself is its original; a message replies to the original
+of most of the text in its outermost quotes. Everything is DataFrame
+expressions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.session import cut_lineage
@@ -61,6 +61,27 @@ def pieces(parsed: DataFrame, scope: Sequence[str]) -> DataFrame:
                 F.sha2(F.to_json(F.struct("piece", *scope)), 256)), 1, 16).alias("print")))
 
 
+def with_originals(found: DataFrame) -> DataFrame:
+    """The quoted pieces that an earlier message wrote, with the latest such message as ``original``.
+
+    Each time slice looks through its own messages and takes over, for each
+    piece, the latest message of all slices before. So a piece that a large
+    part of the messages repeat is spread over as many tasks as there are
+    slices.
+    """
+    wrote = F.when(F.col("level") == 0, F.col("at"))
+    # a message's quotes come before its own text, so it is no original of itself
+    so_far = Window.partitionBy("print", "slice").orderBy("at", F.col("level") == 0).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("print").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (found.groupBy("print", "slice").agg(F.max(wrote).alias("last"))
+                 .select("print", "slice", F.max("last").over(before).alias("handed_on")).where("handed_on is not null"))
+    return (found.withColumn("near", F.max(wrote).over(so_far)).where("level > 0")
+            .join(handed_on, ["print", "slice"], "left")
+            .withColumn("original", F.coalesce("near", "handed_on")).drop("near", "handed_on")
+            .where("original is not null"))
+
+
 def link_quotes(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per message: where it stands in its conversation, and its text without quotes.
 
@@ -80,12 +101,11 @@ def link_quotes(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     one = (messages.where("message_id is not null").groupBy("message_id")
            .agg(F.min(F.struct("sent_at", "text", *scope)).alias("m")).select("message_id", "m.*"))
-    parsed = cut_lineage(with_passages(one).drop("text"))
-    found = pieces(parsed.select(F.struct("sent_at", "message_id").alias("at"), *scope, "runs"), scope)
-    # a grouped min leaves one original per piece, however many messages repeat it
-    originals = found.where("level = 0").groupBy("print").agg(F.min("at").alias("original"))
-    quotes = found.where("level > 0").join(originals, "print").where("original < at")
-    linked = (quotes.withColumn("message_id", F.col("at.message_id"))
+    # each partition is a slice of time; the checkpoint keeps the slices as they are
+    slices = one.repartitionByRange("sent_at", "message_id").withColumn("slice", F.spark_partition_id())
+    parsed = cut_lineage(with_passages(slices).drop("text"))
+    found = pieces(parsed.select("slice", F.struct("sent_at", "message_id").alias("at"), *scope, "runs"), scope)
+    linked = (with_originals(found).withColumn("message_id", F.col("at.message_id"))
               .groupBy("message_id", "level", "run", "whole", "original").agg(F.sum("size").alias("size"))
               .where(F.col("size") >= LEAST_SHARE * F.col("whole"))
               .groupBy("message_id", "level", "original")

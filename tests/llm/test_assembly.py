@@ -152,6 +152,14 @@ def test_partial_quotes_link_replies(spark):
     assert [(got[i].n_quotes, got[i].n_linked) for i in (5, 7, 8)] == [(2, 2), (1, 0), (2, 2)]
 
 
+def test_common_passages_link_to_the_latest(spark):
+    """Made-up mail: everybody writes the same thanks, and every third message quotes only that."""
+    mails = [(i, i // 2, "> Thanks!\nWelcome." if i % 3 == 2 else "Thanks!") for i in range(400)]
+    frame = spark.createDataFrame(mails, "message_id long, sent_at long, text string")
+    got = {r.message_id: r.reply_to for r in quotes.link_quotes(frame).collect()}
+    assert got == {i: i - 1 if i % 3 == 2 else None for i in range(400)}
+
+
 def test_long_reply_chain(spark):
     chain = spark.range(1, 301).select(F.col("id").alias("message_id"), F.nullif(
         F.col("id") - 1, F.lit(0)).alias("reply_to"))
