@@ -1,10 +1,10 @@
-"""An interpolated modified Kneser-Ney bigram model for scoring texts.
+"""An interpolated modified Kneser-Ney n-gram model for scoring texts.
 
-Spark deals word pairs out by hash and merges their counts. The model is a
-folder of sorted hash arrays, cut into ranges: pairs with their counts, and
-words with what they add up to as contexts and as successors. Workers map
-the files into memory and read only the pages they need, so a model larger
-than a machine's memory still works.
+Spark deals n-grams out by hash and merges their counts, then does the same
+for ever shorter ones. The model is a folder of sorted hash arrays, cut into
+ranges: for each length the n-grams with their counts, and what they add up to
+as contexts. Workers map the files into memory and read only the pages they
+need, so a model larger than a machine's memory still works.
 """
 
 from __future__ import annotations
@@ -25,13 +25,17 @@ from pyspark.sql import functions as F
 from reelrank.session import checkpoint_dir
 
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-PAIRS_PER_RANGE = 1 << 20
+GRAMS_PER_RANGE = 1 << 20
 COUNTED_AT_ONCE = 1 << 20
 SCORED_AT_ONCE = 1 << 19
 
-#: What is kept of a word: its tokens and the distinct words before it; then its tokens as a
-#: context, and how many distinct words followed it once, twice and more often.
-AS_WORD, AS_CONTEXT = ("tokens", "before"), ("followed", "once", "twice", "often")
+#: What is kept of an n-gram: its tokens, and its count, which for all but the longest is the number of
+#: distinct words before it; and of a context: the counts that follow it, and how many are one, two and more.
+GRAM, CONTEXT = 0, 1
+FIELDS = {GRAM: ("tokens", "count"), CONTEXT: ("followed", "once", "twice", "often")}
+#: Summed over the n-grams of one length: tokens, n-grams, counts, and how many counts are 1, 2, 3, 4 and above 2.
+TOTALS = 8
+PARTS = "part int, role int, words binary, places binary, sums binary, totals array<long>"
 
 
 @dataclass(frozen=True)
@@ -63,10 +67,12 @@ class NgramModel:
     range_bits: int
     train_tokens: int
     vocabulary: int
-    pair_kinds: int
-    pair_discounts: Discounts
-    word_discounts: Discounts
-    word_kinds: tuple[int, int, int]
+    discounts: tuple[Discounts, ...]
+    word_kinds: tuple[int, int, int, int]
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -96,6 +102,26 @@ def pair_keys(before: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
     return h
 
 
+def gram_keys(grams: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of each column of words; above pairs, the two n-grams one word shorter stand for its words."""
+    if len(grams) == 1:
+        return grams[0]
+    if len(grams) == 2:
+        return pair_keys(grams[0], grams[1], bits)
+    # mixed, so that the ranges depend on all words and not on the first of each part
+    return pair_keys(*[pair_keys(k, k >> np.uint64(32), 0) for k in (
+        gram_keys(grams[:-1], bits), gram_keys(grams[1:], bits))], bits)
+
+
+def grams_of(tokens: list[np.ndarray], order: int) -> np.ndarray:
+    """Each token of the texts as a column, below the ``order - 1`` tokens before it."""
+    pad = np.full(order - 1, START)
+    flat = np.concatenate([part for text in tokens for part in (pad, text)])
+    lengths = [len(text) for text in tokens]
+    at = np.arange(sum(lengths)) + np.repeat(np.arange(1, len(tokens) + 1) * (order - 1), lengths)
+    return np.stack([flat[at - back] for back in range(order - 1, -1, -1)])
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Integers byte plane by byte plane, so that the zeros of small numbers compress away."""
     return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -120,6 +146,17 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values, order[first]
 
 
+def _dealt(role: int, grams: np.ndarray, sums: np.ndarray, bits: int) -> list[tuple]:
+    """Rows of ``PARTS``, one for each range: its distinct words, the n-grams as places among them, and their sums."""
+    keys, sums, at = _sum_by(gram_keys(grams, bits), sums)
+    cuts, rows = _ranges(keys, bits), []
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = slice(cuts[part], cuts[part + 1])
+        words, places = np.unique(grams[:, at[own]], return_inverse=True)
+        rows.append((part, role, words.tobytes(), _packed(places.ravel()), _packed(sums[own].T.ravel()), None))
+    return rows
+
+
 def _save(folder: str, name: str, array: np.ndarray) -> None:
     """Write counts as narrow as they allow; whole or not at all, so a task may run again."""
     array = array.astype(np.min_scalar_type(int(array.max(initial=0))) if array.dtype != np.uint64 else np.uint64)
@@ -137,72 +174,55 @@ def model_folder(spark: SparkSession) -> str:
     return os.path.join(place.path, f"ngrams-{uuid.uuid4().hex}")
 
 
-def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
-    """Count the pairs of successive tokens in ``text`` and write the model's arrays.
+def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramModel:
+    """Count the runs of up to ``order`` successive tokens in ``text`` and write the model's arrays.
 
-    Tasks add up equal pairs before the shuffle. Ranges of pair hashes are of
+    Tasks add up equal n-grams before the shuffle. Ranges of hashes are of
     like size however frequent a word is.
     """
     folder = folder or model_folder(docs.sparkSession)
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(0, int(letters / 8 / PAIRS_PER_RANGE).bit_length())
+    bits = max(0, int(letters / 8 / GRAMS_PER_RANGE).bit_length())
+    columns = ["part", "role", "words", "places", "sums", "totals"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for tokens in _token_groups(batch["text"], COUNTED_AT_ONCE):
-                after = np.concatenate(tokens)
-                before = np.concatenate([np.append(START, t[:-1]) for t in tokens])
-                keys, n, at = _sum_by(pair_keys(before, after, bits), np.ones(len(after), dtype=np.int64))
-                cuts, rows = _ranges(keys, bits), []
-                for part in np.flatnonzero(np.diff(cuts)):
-                    own = slice(cuts[part], cuts[part + 1])
-                    order = np.argsort(before[at[own]], kind="stable")
-                    contexts, runs = np.unique(before[at[own]], return_counts=True)
-                    rows.append((part, contexts.tobytes(), _packed(runs), after[at[own]][order].tobytes(),
-                                 _packed(n[own][order])))
-                yield pd.DataFrame(rows, columns=["part", "contexts", "runs", "after", "n"])
-
-    def write_pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        os.makedirs(folder, exist_ok=True)
-        before = np.repeat(np.frombuffer(b"".join(group["contexts"]), dtype=np.uint64), _unpacked(group["runs"]))
-        after = np.frombuffer(b"".join(group["after"]), dtype=np.uint64)
-        pairs, n, at = _sum_by(pair_keys(before, after, bits), _unpacked(group["n"]))
-        _save(folder, f"pairs-{key[0]}", pairs)
-        _save(folder, f"counts-{key[0]}", n)
-        rows = []
-        for role, words, sums in (
-                (0, after[at], np.stack([n, np.ones_like(n)], axis=1)),
-                (1, before[at], np.stack([n, n == 1, n == 2, n > 2], axis=1))):
-            words, sums, _ = _sum_by(words, sums)
-            cuts = _ranges(words, bits)
-            rows += [(r, role, words[a:b].tobytes(), _packed(sums[a:b].T.ravel()), None)
-                     for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        kinds = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        return pd.DataFrame([*rows, (-1, 0, None, None, [0, 0, len(n), *kinds, 0, 0, 0, 0, 0])],
-                            columns=["part", "role", "words", "sums", "totals"])
-
-    def write_words(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        if key[0] < 0:
-            return pd.DataFrame({"totals": [np.sum(np.stack(group["totals"].to_list()), axis=0)]})
-        for role, name, fields in ((0, "word", AS_WORD), (1, "context", AS_CONTEXT)):
-            own = group[group["role"] == role]
-            words = np.frombuffer(b"".join(own["words"]), dtype=np.uint64)
-            sums = [_unpacked([part]).reshape(len(fields), -1).T for part in own["sums"]]
-            words, sums, _ = _sum_by(words, np.concatenate([*sums, np.zeros((0, len(fields)), dtype=np.int64)]))
-            _save(folder, f"{name}s-{key[0]}", words)
-            _save(folder, f"{name}-sums-{key[0]}", sums)
-            if role == 0:
-                before = sums[:, 1]
-                kinds = [int((before == k).sum()) for k in (1, 2, 3, 4)]
-                totals = [int(sums[:, 0].sum()), len(words), 0, 0, 0, 0, 0, *kinds, int((before > 2).sum())]
-        return pd.DataFrame({"totals": [totals]})
-
-    totals = (docs.select("text").mapInPandas(count, "part int, contexts binary, runs binary, after binary, n binary")
-              .groupBy("part").applyInPandas(write_pairs, "part int, role int, words binary, sums binary, totals array<long>")
-              .groupBy("part").applyInPandas(write_words, "totals array<long>").toPandas())
-    t = [int(x) for x in np.sum(np.stack(totals["totals"].to_list()), axis=0)] if len(totals) else [0] * 12
-    return NgramModel(folder, bits, t[0], t[1], t[2], Discounts.of(*t[3:7]), Discounts.of(*t[7:11]),
-                      (t[7], t[8], t[11]))
+                grams = grams_of(tokens, order)
+                yield pd.DataFrame(_dealt(GRAM, grams, np.ones((grams.shape[1], 2), dtype=np.int64), bits),
+                                   columns=columns)
+
+    def write(length: int):
+        def write_range(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+            if key[0] < 0:
+                return pd.DataFrame([(-1, GRAM, None, None, None, np.sum(np.stack(group["totals"].to_list()), axis=0))],
+                                    columns=columns)
+            os.makedirs(folder, exist_ok=True)
+            rows, totals = [], np.zeros((order, TOTALS), dtype=np.int64)
+            for role, own in group.groupby("role"):
+                grams = np.concatenate([np.frombuffer(w, dtype=np.uint64)[_unpacked([p])].reshape(length, -1)
+                                        for w, p in zip(own["words"], own["places"])], axis=1)
+                sums = np.concatenate([_unpacked([x]).reshape(len(FIELDS[role]), -1).T for x in own["sums"]])
+                keys, sums, at = _sum_by(gram_keys(grams, bits), sums)
+                _save(folder, f"keys-{role}-{length}-{key[0]}", keys)
+                _save(folder, f"sums-{role}-{length}-{key[0]}", sums if role == CONTEXT or length == 1 else sums[:, 1:])
+                if role == GRAM:
+                    n, grams = sums[:, 1], grams[:, at]
+                    totals[length - 1] = [sums[:, 0].sum(), len(n), n.sum(), *[(n == k).sum() for k in (1, 2, 3, 4)],
+                                          (n > 2).sum()]
+                    if length > 1:
+                        rows += _dealt(GRAM, grams[1:], np.stack([sums[:, 0], np.ones_like(n)], axis=1), bits)
+                        rows += _dealt(CONTEXT, grams[:-1], np.stack([n, n == 1, n == 2, n > 2], axis=1), bits)
+            return pd.DataFrame([*rows, (-1, GRAM, None, None, None, totals.ravel())], columns=columns)
+        return write_range
+
+    parts = docs.select("text").mapInPandas(count, PARTS)
+    for length in range(order, 0, -1):
+        parts = parts.groupBy("part").applyInPandas(write(length), PARTS)
+    found = [row.totals for row in parts.select("totals").collect()]
+    t = np.sum(found, axis=0).reshape(order, TOTALS).tolist() if found else [[0] * TOTALS] * order
+    return NgramModel(folder, bits, t[0][0], t[0][1], tuple(Discounts.of(*x[3:7]) for x in t),
+                      (t[0][2], t[0][3], t[0][4], t[0][7]))
 
 
 def _token_groups(texts: pd.Series, limit: int) -> Iterator[list[np.ndarray]]:
@@ -224,61 +244,61 @@ def _mapped(folder: str, name: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
-def _look_up(model: NgramModel, keys: str, values: str, wanted: np.ndarray, empty: np.ndarray) -> np.ndarray:
-    """Values of the wanted hashes, ``empty`` for those the model lacks."""
-    asked, back = np.unique(wanted, return_inverse=True)
-    found = np.repeat(empty[None], len(asked), axis=0)
+def _look_up(model: NgramModel, role: int, grams: np.ndarray) -> np.ndarray:
+    """The sums kept of each column of words, zeros for those the model lacks."""
+    asked, back = np.unique(gram_keys(grams, model.range_bits), return_inverse=True)
+    found = np.zeros((len(asked), len(FIELDS[role])), dtype=np.int64)
     cuts = _ranges(asked, model.range_bits)
     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        known = _mapped(model.folder, f"{keys}-{part}") if b > a else None
+        known = _mapped(model.folder, f"keys-{role}-{len(grams)}-{part}") if b > a else None
         if known is not None and len(known):
             at = np.minimum(np.searchsorted(known, asked[a:b]), len(known) - 1)
             hit = np.flatnonzero(known[at] == asked[a:b])
-            found[a + hit] = _mapped(model.folder, f"{values}-{part}")[at[hit]]
+            sums = _mapped(model.folder, f"sums-{role}-{len(grams)}-{part}")[at[hit]]
+            found[a + hit, -sums.shape[1]:] = sums
     return found[back]
 
 
-def log_probabilities(model: NgramModel, before: np.ndarray, after: np.ndarray
-                      ) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 probability of each token after its context, the token's training count).
+def log_probabilities(model: NgramModel, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 probability of each column's last token after the others, the token's training count).
 
-    The bigram estimate gives what its discounts free to the share of
-    distinct contexts that a word follows; that in turn gives to an even
-    share for each word of the vocabulary and one for all unknown words.
+    Each estimate gives what its discounts free to the one with a word less of
+    context, which goes by the distinct words before an n-gram. The last gives
+    to an even share for each word of the vocabulary and one for all unknown
+    words.
     """
-    word = _look_up(model, "words", "word-sums", after, np.zeros(len(AS_WORD), dtype=np.int64))
-    context = _look_up(model, "contexts", "context-sums", before, np.zeros(len(AS_CONTEXT), dtype=np.int64))
-    pair = _look_up(model, "pairs", "counts", pair_keys(before, after, model.range_bits),
-                    np.zeros((), dtype=np.int64))
-    even, d = 1 / (model.vocabulary + 1), model.word_discounts
-    free = np.dot(model.word_kinds, (d.one, d.two, d.more)) / max(1, model.pair_kinds)
-    single = ((word[:, 1] - d.per_count(word[:, 1])) / max(1, model.pair_kinds)
-              + (free if model.pair_kinds else 1.0) * even)
-    d, seen = model.pair_discounts, np.maximum(context[:, 0], 1)
-    left = np.where(context[:, 0] > 0, context[:, 1:] @ np.array([d.one, d.two, d.more]) / seen, 1.0)
-    return np.log10((pair - d.per_count(pair)) / seen + left * single), word[:, 0]
-
-
-def score_texts(docs: DataFrame, learn_from: Column, folder: str | None = None) -> DataFrame:
+    word = _look_up(model, GRAM, grams[-1:])
+    chance = np.full(grams.shape[1], 1 / (model.vocabulary + 1))
+    for length, d in enumerate(model.discounts, start=1):
+        own = grams[-length:]
+        count = word[:, 1] if length == 1 else _look_up(model, GRAM, own)[:, 1]
+        context = np.array([model.word_kinds]) if length == 1 else _look_up(model, CONTEXT, own[:-1])
+        seen = np.maximum(context[:, 0], 1)
+        left = np.where(context[:, 0] > 0, context[:, 1:] @ np.array([d.one, d.two, d.more]) / seen, 1.0)
+        chance = (count - d.per_count(count)) / seen + left * chance
+    return np.log10(chance), word[:, 0]
+
+
+def score_texts(docs: DataFrame, learn_from: Column, folder: str | None = None, order: int = 3) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity.
 
     The model learns from the texts of the rows where ``learn_from`` holds
-    and scores all. Tokens are the words, with A-Z lower-cased, and one end
+    and scores all; a token's probability depends on the ``order - 1`` tokens
+    before it. Tokens are the words, with A-Z lower-cased, and one end
     token, so a null or empty text has one token. ``score`` is the log10
     probability of the text, ``base_score`` that of a model of single words
     with one added to each count. Without training rows every token has
     probability one. Repeated rows each get a row and count each time in
     training; other columns are ignored.
     """
-    model = train(docs.where(learn_from), folder)
+    model = train(docs.where(learn_from), folder, order)
     scale = np.log10(model.train_tokens + model.vocabulary + 1)
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for tokens in _token_groups(texts, SCORED_AT_ONCE):
-            before = np.concatenate([np.append(START, t[:-1]) for t in tokens])
-            logs, counts = log_probabilities(model, before, np.concatenate(tokens))
+            logs, counts = log_probabilities(model, grams_of(tokens, model.order))
             starts = np.concatenate(([0], np.cumsum([len(t) for t in tokens])[:-1]))
             rows.append(np.stack([[len(t) for t in tokens], np.add.reduceat((counts > 0).astype(float), starts),
                                   np.add.reduceat(np.log10(counts + 1.0) - scale, starts),

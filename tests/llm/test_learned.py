@@ -74,54 +74,60 @@ def test_quality_of_odd_texts(make_docs):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
-def plain_bigram_model(texts):
+def plain_ngram_model(texts, order):
     """Interpolated modified Kneser-Ney probabilities from dictionaries."""
-    split = [["<s>", *"".join(c.lower() if c.isascii() else c for c in t or "").split(), "</s>"] for t in texts]
-    pairs = collections.Counter(p for t in split for p in zip(t, t[1:]))
-    tokens = collections.Counter(w for t in split for w in t[1:])
-    before = collections.Counter(w for _, w in pairs)
+    split = [[*["<s>"] * (order - 1), *"".join(c.lower() if c.isascii() else c for c in t or "").split(), "</s>"]
+             for t in texts]
+    tokens = collections.Counter(w for t in split for w in t[order - 1:])
+    counts = {order: collections.Counter(g for t in split for g in zip(*[t[i:] for i in range(order)]))}
+    for length in range(order - 1, 0, -1):
+        counts[length] = collections.Counter(g[1:] for g in counts[length + 1])
 
     def discount(counts):
         n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
         d = ngram_model.Discounts.of(*n)
         return lambda c: (0, d.one, d.two, d.more)[min(c, 3)]
 
-    d2, d1 = discount(pairs.values()), discount(before.values())
-    kinds, vocabulary = len(pairs), len(tokens)
-    free = sum(d1(c) for c in before.values()) / kinds
+    discounts = {length: discount(c.values()) for length, c in counts.items()}
+    after = {length: collections.defaultdict(dict) for length in counts}
+    for length, grams in counts.items():
+        for g, c in grams.items():
+            after[length][g[:-1]][g[-1]] = c
 
-    def p(a, b):
-        single = (before[b] - d1(before[b])) / kinds + free / (vocabulary + 1)
-        after = {w: c for (v, w), c in pairs.items() if v == a}
-        total = sum(after.values())
-        if not total:
-            return single
-        return (after.get(b, 0) - d2(after.get(b, 0)) + sum(map(d2, after.values())) * single) / total
+    def p(*gram):
+        if not gram:
+            return 1 / (len(tokens) + 1)
+        d, follow = discounts[len(gram)], after[len(gram)].get(gram[:-1], {})
+        total, c = sum(follow.values()), follow.get(gram[-1], 0)
+        return (c - d(c) + sum(map(d, follow.values())) * p(*gram[1:])) / total if total else p(*gram[1:])
 
     return p, tokens
 
 
-def test_ngram_scores_match_dictionaries(make_docs, words, monkeypatch):
-    monkeypatch.setattr(ngram_model, "PAIRS_PER_RANGE", 200)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_scores_match_dictionaries(make_docs, words, monkeypatch, order):
+    monkeypatch.setattr(ngram_model, "GRAMS_PER_RANGE", 200)
     rng = random.Random(6)
     texts = [" ".join(rng.choices(words[:60], k=rng.randint(0, 40), weights=range(60, 0, -1))) for _ in range(150)]
     texts += [None, "", "Never  Seen\nbefore", words[0].upper(), "É é"]
     docs = make_docs(texts)
     learn = F.col("doc_id") % 3 != 0
-    got = {r.doc_id: r for r in ngram_model.score_texts(docs.withColumn("score", F.lit(1)), learn).collect()}
-    p, tokens = plain_bigram_model([t for i, t in enumerate(texts) if i % 3])
+    scores = ngram_model.score_texts(docs.withColumn("score", F.lit(1)), learn, order=order)
+    got = {r.doc_id: r for r in scores.collect()}
+    p, tokens = plain_ngram_model([t for i, t in enumerate(texts) if i % 3], order)
     n, v = sum(tokens.values()), len(tokens)
     for i, text in enumerate(texts):
-        own = ["<s>", *"".join(c.lower() if c.isascii() else c for c in text or "").split(), "</s>"]
+        own = [*["<s>"] * (order - 1), *"".join(c.lower() if c.isascii() else c for c in text or "").split(), "</s>"]
         row = got[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (
-            len(own) - 1, sum(tokens[w] > 0 for w in own[1:]), n)
-        assert row.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(own, own[1:])), abs=1e-9)
+            len(own) - order + 1, sum(tokens[w] > 0 for w in own[order - 1:]), n)
+        grams = zip(*[own[i:] for i in range(order)])
+        assert row.score == pytest.approx(sum(math.log10(p(*g)) for g in grams), abs=1e-9)
         assert row.base_score == pytest.approx(
-            sum(math.log10((tokens[w] + 1) / (n + v + 1)) for w in own[1:]), abs=1e-9)
+            sum(math.log10((tokens[w] + 1) / (n + v + 1)) for w in own[order - 1:]), abs=1e-9)
     known = [*tokens, "unknown"]
     for context in ("<s>", words[0], "unknown"):
-        assert sum(p(context, w) for w in known) == pytest.approx(1)
+        assert sum(p(*[context] * (order - 1), w) for w in known) == pytest.approx(1)
 
 
 def test_ngram_model_without_training_text(make_docs):
