@@ -20,6 +20,18 @@ from reelrank.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
+#: Suffixes of several labels under which owners register their domains; pass a fuller list where it matters.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "uk": "co org me ltd plc net sch ac gov nhs police", "au": "com net org edu gov asn id",
+    "nz": "co net org ac govt geek school", "za": "co net org ac gov web", "jp": "co ne or ac go ad ed gr lg",
+    "kr": "co ne or ac go re pe", "in": "co net org ac gov edu firm gen ind res", "il": "co org net ac gov muni",
+    "id": "co or ac go web sch my", "th": "co or ac go in net", "br": "com net org gov edu blog art",
+    "ar": "com net org gob edu", "mx": "com net org gob edu", "co": "com net org gov edu", "pe": "com net org gob edu",
+    "tr": "com net org gov edu gen web", "cn": "com net org gov edu ac", "tw": "com net org gov edu idv",
+    "hk": "com net org gov edu idv", "sg": "com net org gov edu per", "my": "com net org gov edu name",
+    "ph": "com net org gov edu", "vn": "com net org gov edu", "ua": "com net org gov edu in",
+    "pl": "com net org gov edu", "eg": "com net org gov edu", "sa": "com net org gov edu",
+    "pk": "com net org gov edu", "ng": "com net org gov edu", "ke": "co or ac go ne"}.items() for kind in kinds.split())
 
 
 class Rule(NamedTuple):
@@ -76,15 +88,23 @@ def _pull(level: DataFrame) -> DataFrame:
     return level.where("n > 0").agg(((1 - alike) / alike).alias("pull"))
 
 
-def reputations(hosts: DataFrame, sure: float) -> DataFrame:
+def last_labels(host: Column, suffixes: Sequence[str], more: int = 0) -> Column:
+    """The longest of ``suffixes`` that a host ends in, else its last label, with ``more`` labels before it."""
+    by_length: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_length.setdefault(suffix.count(".") + 1, []).append(suffix)
+    fitting = [F.when(F.substring_index(host, ".", -n).isin(by_length[n]), F.substring_index(host, ".", -n - more))
+               for n in sorted(by_length, reverse=True)]
+    return F.coalesce(*fitting, F.substring_index(host, ".", -1 - more))
+
+
+def reputations(hosts: DataFrame, sure: float, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """(host, bad_share, at_least) from hosts with counts ``n`` and ``bad`` of labelled pages.
 
     ``at_least`` lies ``sure`` posterior standard deviations below the share.
     """
-    labels = F.split("host", r"\.")
-    placed = hosts.select(
-        "host", "n", "bad", F.element_at(labels, -1).alias("suffix"),
-        F.array_join(F.slice(F.reverse(labels), 1, 2), ".").alias("domain"))
+    placed = hosts.select("host", "n", "bad", last_labels(F.col("host"), suffixes).alias("suffix"),
+                          last_labels(F.col("host"), suffixes, 1).alias("domain"))
     overall = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))
     suffixes = placed.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = _shrunk(attach_scalars(suffixes, overall), ["suffix"])
@@ -106,13 +126,15 @@ def _shrunk(level: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (),
-               worst_share: float = 0.5, sure: float = 2.0) -> DataFrame:
+               worst_share: float = 0.5, sure: float = 2.0, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, bad_share and at_least.
 
     ``outcomes`` says of some pages whether they were bad (page_id, bad 0 or
     1); unlabelled pages and null outcomes do not count. The longest fitting
     rule decides; where none fits, a page is blocked if the lower bound of
-    its host's bad share exceeds ``worst_share``. Urls that are null or lack
+    its host's bad share exceeds ``worst_share``. Hosts share evidence within
+    their registered domain, one label before the longest of ``suffixes`` (in
+    lower case) that fits, or before the last label. Urls that are null or lack
     ``://`` share the empty host and path. Repeated pages each get a row, and
     repeated outcomes count as one, bad if any is. Other columns are ignored.
     """
@@ -123,6 +145,6 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = ()
                          .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     rule = longest_rule(rules, F.col("host"), F.col("path"))
     earned = F.when(F.col("at_least") > worst_share, BLOCK).otherwise(ALLOW)
-    return (seen.join(reputations(counts, sure), "host").withColumn("fit", rule)
+    return (seen.join(reputations(counts, sure, suffixes), "host").withColumn("fit", rule)
             .select("page_id", "host", "path", F.col("fit.name").alias("rule"),
                     F.coalesce("fit.verdict", earned).alias("verdict"), "bad_share", "at_least"))

@@ -201,6 +201,18 @@ def test_bad_hosts_are_blocked_once_there_is_evidence(spark):
     assert abs(share["bad.one.org"] - 0.95) < 0.05 and 0.1 < share["new.one.org"] < 0.95
 
 
+def test_subdomains_share_evidence_under_long_suffixes(spark):
+    """Made-up hosts: one owner's many small bad ones among those of good owners."""
+    hosts = [(f"h{i}.bad.co.uk", 1) for i in range(60)] + [(f"www.good{i}.co.uk", 0) for i in range(200)]
+    pages = [(i, f"http://{host}/{i}", bad) for i, (host, bad) in enumerate(h for h in hosts for _ in range(2))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, bad int")
+    got = hr.judge_urls(frame, frame).where("verdict = 'block'").select("host").distinct().collect()
+    assert {r.host for r in got} == {host for host, bad in hosts if bad}
+    cut = spark.createDataFrame([("a.b.co.uk",), ("a.b.com",), ("co.uk",), ("x.y.city.co.uk",), ("",)], "host string")
+    named = cut.select(hr.last_labels(F.col("host"), ["co.uk", "city.co.uk"], 1).alias("domain")).collect()
+    assert [r.domain for r in named] == ["b.co.uk", "b.com", "co.uk", "y.city.co.uk", ""]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tiny):
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
     steps = [docs]
