@@ -223,3 +223,24 @@ def test_pipeline_keeps_clean_documents_once(spark, tiny):
     assert left["text"].str.lower().is_unique and len(left) > 0
     pieces = corpus_pipeline.run(spark, tiny).toPandas()
     assert set(pieces["doc_id"]) <= set(left["doc_id"])
+
+
+def test_stages_judge_rows_that_share_an_id(spark, make_docs, words):
+    """Made-up documents: repeated rows, and several without an id."""
+    rng = random.Random(3)
+    one, two, three = (" ".join(rng.choices(words, k=60)) for _ in range(3))
+    docs = make_docs([(1, one, "en", "web"), (1, one, "en", "web"), (None, two, "en", "web"), (None, two, "en", "web"),
+                      (None, three, "en", "web"), (None, "123 ...", "en", "web"), (1, "456 ...", "en", "web")])
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.text for r in known.collect()) == sorted([one, one, two, two, three])
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_prints):
+        left = stage(spark, known, "").collect()
+        assert len(left) == 3 and {r.text: r.doc_id for r in left} == {one: 1, two: None, three: None}
+
+
+def test_mixture_of_rows_that_share_an_id_meets_its_target(spark, make_docs):
+    rows = [(i, f"text {i}", "en", "web" if i % 4 else "books") for i in range(400)]
+    size = corpus_pipeline.mixed_sources(spark, make_docs(rows), "").count()
+    for shared in (None, 7):
+        docs = make_docs([(shared if i % 2 else i, *rest) for i, *rest in rows])
+        assert abs(corpus_pipeline.mixed_sources(spark, docs, "").count() - size) <= 0.02 * size
