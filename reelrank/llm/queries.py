@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.alignment import align_tokenizers
 from reelrank.llm.language_id import identify_languages
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.near_vectors import near_vectors
@@ -14,9 +15,12 @@ from reelrank.llm.ngram_model import score_texts
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import judge_quality
 from reelrank.llm.recipes import exact_duplicates
+from reelrank.llm.secrets import PLAIN_RULES, find_secrets
 from reelrank.llm.simhash import near_duplicates
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -28,8 +32,8 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +77,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts, A-Z lower-cased, and the one that stays."""
     return exact_duplicates(read(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return align_tokenizers(read(spark, tables_dir, "documents"), tokenizer_path(BYTE_LEVEL_TOKENIZER),
+                            tokenizer_path(PIECE_TOKENIZER))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each plain kind, a digest of those, and where all of them are."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = [rule.kind for rule in PLAIN_RULES]
+    return find_secrets(read(spark, tables_dir, "documents")).select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+                    for kind in plain],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
