@@ -31,9 +31,9 @@ from tokenizers import Tokenizer
 
 from reelrank.session import cut_lineage
 
-CACHED_CHARS = 1 << 25
+CACHED_CHARS = 1 << 22
 CHARS_AT_ONCE = 1 << 20
-RECORDS_PER_BLOCK = 1 << 21
+RECORDS_PER_BLOCK = 1 << 20
 CHARS_PER_RANGE = 1 << 30
 DOC_BITS = 20
 NO_DIGEST = ""

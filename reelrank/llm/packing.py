@@ -24,7 +24,7 @@ END_ID = 1
 DIMENSIONS = 4
 LEVELS = 12
 TOKENS_PER_TASK = 1 << 22
-CACHED_WORDS = 400_000
+CACHED_CHARS = 1 << 22
 CHARS_AT_ONCE = 1 << 20
 _MARK = "\x01"
 
@@ -34,21 +34,35 @@ class WordTokenizer:
 
     Word tokenizers spend nearly all their time on words they have met
     before. This one keeps the ids of the words it has seen, up to a fixed
-    number, and sends only new words to the tokenizer, many in one call.
+    length, and sends only new words to the tokenizer, many in one call. When
+    it has too many, the less used half goes.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._ids(_MARK)
-        self._forget()
+        self.places: dict[str, int] = {}
+        self.ids = np.zeros(1 << 16, dtype=np.uint32)
+        self.ends = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
+        self.chars = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at these places, one after another, and where each word starts and the last ends."""
+        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+        upto = np.concatenate(([0], np.cumsum(lengths)))
+        return self.ids[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], lengths)], upto
+
+    def _keep_frequent(self) -> None:
+        often = np.median(self.uses)
+        kept = [(word, at) for word, at in self.places.items() if self.uses[at] > often]
+        self.ids, self.ends = self._gather(np.array([at for _, at in kept], dtype=np.int64))
+        self.places = {word: at for at, (word, _) in enumerate(kept)}
+        self.uses = np.zeros(len(kept), dtype=np.int64)
+        self.chars = sum(map(len, self.places))
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if _MARK not in w]
@@ -73,6 +87,8 @@ class WordTokenizer:
         self.ids[used:used + len(new)] = new
         self.places.update(zip([*plain, *odd], range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate((self.ends, used + np.cumsum(lengths)))
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), dtype=np.int64)))
+        self.chars += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -82,15 +98,14 @@ class WordTokenizer:
             own = text.replace("\n", " ").split(" ")
             words += own
             counts.append(len(own))
-        if len(self.places) > CACHED_WORDS:
-            self._forget()
+        if self.chars > CACHED_CHARS:
+            self._keep_frequent()
         new = [w for w in dict.fromkeys(words) if w not in self.places]
         if new:
             self._learn(new)
         at = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
-        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
-        upto = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], lengths)]
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        ids, upto = self._gather(at)
         return np.split(ids, upto[np.cumsum(counts)[:-1]])
 
 

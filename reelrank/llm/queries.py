@@ -27,9 +27,10 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
-def held_out(folds: int) -> Column:
+def held_out(folds: int, doc_id: Column | None = None) -> Column:
     """A fixed share of the documents, by a checksum of the id, kept from training."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
+    key = F.col("doc_id") if doc_id is None else doc_id
+    return F.coalesce(F.crc32(key.cast("string")) % folds == 2, F.lit(False))
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -90,9 +91,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     plain = [rule.kind for rule in PLAIN_RULES]
     return find_secrets(read(spark, tables_dir, "documents")).select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in plain],
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in plain],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))

@@ -73,7 +73,7 @@ def test_hilbert_curve_visits_each_cell_next_to_the_last(dims, levels):
 
 
 def test_cached_tokenizer_equals_the_plain_one(words, monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    monkeypatch.setattr(packing, "CACHED_CHARS", 50)
     path = queries.tokenizer_path()
     plain, cached = Tokenizer.from_file(path), packing.WordTokenizer(path)
     texts = ["", " ", "\n\n", "It's 3rd-rate, isn't it?!  ", "tab\tand\x0bfeed\x0c", "é e\u0301 É", "a\u00a0b\u2003c",
