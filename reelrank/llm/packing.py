@@ -26,6 +26,7 @@ LEVELS = 12
 TOKENS_PER_TASK = 1 << 22
 CACHED_CHARS = 1 << 22
 CHARS_AT_ONCE = 1 << 20
+WORD_END = "</w>"
 _MARK = "\x01"
 
 
@@ -41,6 +42,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._ids(_MARK)
+        size = self.tokenizer.get_vocab_size()
+        self.closing = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
         self.places: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
@@ -64,28 +67,45 @@ class WordTokenizer:
         self.uses = np.zeros(len(kept), dtype=np.int64)
         self.chars = sum(map(len, self.places))
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        odd = [w for w in words if _MARK in w]
-        found = np.array(self.tokenizer.encode_batch_fast(
-            [f" {_MARK} ".join([*plain, ""])], add_special_tokens=False)[0].ids, dtype=np.uint32)
-        width = len(self.mark)
-        marks = np.flatnonzero(found == self.mark[-1])
-        if len(marks) != len(plain):  # the mark's id also stands in a word
-            odd, plain, found, marks = words, [], found[:0], marks[:0]
-        keep = np.ones(len(found), dtype=bool)
-        for back in range(width):
+    def _encode_lettered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids and lengths of words of letters alone: each is over at its first id that closes a word."""
+        if not self.closing.any():
+            return None
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids,
+                       dtype=np.uint32)
+        last = np.flatnonzero(self.closing[ids])
+        return (ids, np.diff(last, prepend=-1)) if len(last) == len(words) else None
+
+    def _encode_marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids and lengths of any words, told apart by a mark after each."""
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [f" {_MARK} ".join([*words, ""])], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        marks = np.flatnonzero(ids == self.mark[-1])
+        if len(marks) != len(words):  # the mark's id also stands in a word
+            return None
+        keep = np.ones(len(ids), dtype=bool)
+        for back in range(len(self.mark)):
             keep[marks - back] = False
-        lengths = np.diff(np.concatenate(([-1], marks))) - width
-        parts = [found[keep]]
-        for word in odd:
-            parts.append(np.array(self._ids(word), dtype=np.uint32))
-        lengths = np.concatenate((lengths, [len(p) for p in parts[1:]])).astype(np.int64)
-        used, new = self.ends[-1], np.concatenate(parts)
+        return ids[keep], np.diff(marks, prepend=-1) - len(self.mark)
+
+    def _learn(self, words: list[str]) -> None:
+        lettered, other = [], []
+        for word in words:
+            (lettered if word.lower().isalpha() else other).append(word)
+        parts = []
+        for some, encode in ((lettered, self._encode_lettered), (other, self._encode_marked)):
+            found = encode(some) if some else None
+            if found is None:
+                each = [np.array(self._ids(word), dtype=np.uint32) for word in some]
+                found = np.concatenate([*each, np.zeros(0, np.uint32)]), np.array([len(i) for i in each], dtype=np.int64)
+            parts.append(found)
+        words = lettered + other
+        lengths = np.concatenate([lengths for _, lengths in parts]).astype(np.int64)
+        used, new = self.ends[-1], np.concatenate([ids for ids, _ in parts])
         if used + len(new) > len(self.ids):
             self.ids = np.concatenate((self.ids[:used], np.zeros(used + 2 * len(new), dtype=np.uint32)))
         self.ids[used:used + len(new)] = new
-        self.places.update(zip([*plain, *odd], range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate((self.ends, used + np.cumsum(lengths)))
         self.uses = np.concatenate((self.uses, np.zeros(len(words), dtype=np.int64)))
         self.chars += sum(map(len, words))
