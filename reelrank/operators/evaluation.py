@@ -84,6 +84,11 @@ def cv_precision(prepared: DataFrame, folds: DataFrame, vectors: DataFrame, cuto
               .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
     scored = with_pair_score(joined, "p", "f", "_s", similarity, count, m_items).select(
         "fold", "good", F.round("_s", 9).alias("score"))
+    return fold_precision(scored, cutoff)
+
+
+def fold_precision(scored: DataFrame, cutoff: float) -> DataFrame:
+    """The rows of :func:`cv_precision` from test rows (fold, good, score)."""
     hit = F.col("score") >= F.lit(round(float(cutoff), 9))
     per_fold = scored.groupBy("fold").agg(
         F.count_if(hit).alias("hits"), F.count_if(hit & (F.col("good") == 1)).alias("good"))
@@ -126,6 +131,11 @@ def precision_at_n(prepared: DataFrame, split: DataFrame, vectors: DataFrame, n:
             .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
     scored = with_pair_score(test, "p", "f", "_s", similarity, count, m_items).select(
         "user_id", "movie_id", "binary", F.round("_s", 9).alias("score"))
+    return precision_of_ranked(scored, n)
+
+
+def precision_of_ranked(scored: DataFrame, n: int) -> DataFrame:
+    """The row of :func:`precision_at_n` from the eligible users' test rows (user_id, movie_id, binary, score)."""
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
     return top.agg(F.countDistinct("user_id").cast("long").alias("users"),

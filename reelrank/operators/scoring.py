@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from reelrank.operators.sparse import sparse_cosines
 from reelrank.session import materialise
 
 SIMILARITIES = ("cosine", "pearson", "item_cosine", "neg_euclidean")
@@ -170,6 +171,17 @@ def _stack(series: pd.Series, width: int) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in series])
 
 
+def tile_scores(queries: pd.Series, items: pd.Series, similarity: str, count: str = "features",
+                m_items: int | None = None) -> np.ndarray:
+    """Scores of a tile's queries with its items, whose vectors are both dense arrays or both sparse rows."""
+    if isinstance(items.iloc[0], dict):
+        if similarity != "cosine":
+            raise ValueError("sparse features are compared by cosine only")
+        return sparse_cosines(queries, items)
+    dense = _stack(items, 0)
+    return score_matrix(_stack(queries, dense.shape[1]), dense, similarity, count, m_items)
+
+
 def local_top_n(S: np.ndarray, item_ids: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     """Per row, the n best columns by (score rounded to 9 places desc, id asc).
 
@@ -228,8 +240,8 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
           item_tile: int = 8192, exclude: DataFrame | None = None) -> DataFrame:
     """Best ``n`` items per query by (score rounded to 9 places desc, movie_id asc).
 
-    ``queries`` has (qid long, vec array<double>); ``items`` has (movie_id
-    long, vec array<double>). ``exclude`` holds (qid, movie_id) pairs to
+    ``queries`` has (qid long, vec); ``items`` has (movie_id long, vec); both
+    vectors are dense arrays or sparse rows. ``exclude`` holds (qid, movie_id) pairs to
     leave out. Each excluded pair is sent to the one tile pairing where
     that query meets that item, as an extra row on the item side, so no
     query's excluded list is ever gathered in one place.
@@ -252,7 +264,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     if exclude is not None:
         ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
-                            F.lit(None).cast("array<double>").alias("vec"),
+                            F.lit(None).cast(items.schema["vec"].dataType).alias("vec"),
                             F.col("qid").cast("long").alias("ex_qid"), F.lit(True).alias("excluded"))
         ex = (ex.withColumn("_it", _tile_of("movie_id", ti))
               .withColumn("_qt", _tile_of("ex_qid", tq)))
@@ -267,9 +279,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
         if idf.empty:
             return empty
         ids = idf["movie_id"].to_numpy(np.int64)
-        I = _stack(idf["vec"], 0)
-        Q = _stack(qpdf["vec"], I.shape[1])
-        S = score_matrix(Q, I, similarity, count, m_items)
+        S = tile_scores(qpdf["vec"], idf["vec"], similarity, count, m_items)
         ex = ipdf[~mask]
         if len(ex):
             qids = qpdf["qid"].to_numpy(np.int64)
@@ -374,8 +384,7 @@ def score_histogram(queries: DataFrame, items: DataFrame, lo: float, hi: float,
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or ipdf.empty:
             return pd.DataFrame({"bucket": [], "c": [], "mn": [], "mx": []})
-        I = _stack(ipdf["vec"], 0)
-        S = score_matrix(_stack(qpdf["vec"], I.shape[1]), I, similarity).ravel()
+        S = tile_scores(qpdf["vec"], ipdf["vec"], similarity).ravel()
         if collect_values:
             v = S[(S >= lo) & (S <= hi)]
             return pd.DataFrame({"bucket": np.zeros(len(v), np.int64), "c": np.ones(len(v), np.int64),

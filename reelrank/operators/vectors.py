@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def of_common_length(vectors: DataFrame) -> DataFrame:
+    """The rows whose ``vector`` has the most common length, the longer one if two are as common."""
+    lengths = vectors.groupBy(F.size("vector").alias("len")).agg(F.count("*").alias("c"))
+    common = lengths.orderBy(F.col("c").desc(), F.col("len").desc()).limit(1)
+    return vectors.join(F.broadcast(common.select("len")), F.size(vectors["vector"]) == F.col("len"), "left_semi")
+
+
 def latest_sentence_vectors(vectors: DataFrame) -> DataFrame:
     """The latest encoding per movie, as doubles, dropping vectors of an odd length.
 
     The common length is found with a small (length, count) aggregate.
     """
-    lengths = vectors.groupBy(F.size("vector").alias("len")).agg(F.count("*").alias("c"))
-    common = lengths.orderBy(F.col("c").desc(), F.col("len").desc()).limit(1)
-    kept = vectors.join(F.broadcast(common.select("len")),
-                        F.size(vectors["vector"]) == F.col("len"), "left_semi")
-    return (kept.groupBy("movie_id")
+    return (of_common_length(vectors).groupBy("movie_id")
             .agg(F.max_by(F.struct("encoded_at", "vector"), "encoded_at").alias("_b"))
             .select("movie_id", F.col("_b.encoded_at").alias("encoded_at"),
                     F.col("_b.vector").cast(T.ArrayType(T.DoubleType())).alias("vector")))

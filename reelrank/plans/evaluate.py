@@ -14,7 +14,10 @@ from reelrank.operators import evaluation as ev
 from reelrank.operators import features as feat
 from reelrank.operators.recommend import recommend_top_n
 from reelrank.operators.scoring import all_pairs_quantile
-from reelrank.plans.workspace import Workspace
+from reelrank.operators.sparse import as_vectors, score_rated, sparse_features, sparse_profiles
+from reelrank.operators.text import ngram_tfidf_block
+from reelrank.operators.vectors import of_common_length, pool_token_vectors
+from reelrank.plans.workspace import Workspace, persist
 
 SCALE_COLUMNS = {"binary": "binary", "ternary": "ternary", "standardised": "z"}
 BLOCKS = ("metadata", "genres", "cast", "directors", "embedding")
@@ -200,3 +203,82 @@ def dimension_sweep(spark: SparkSession, tables_dir: str,
     return spark.createDataFrame(rows, "method string, k int, cv_precision double, "
                                        "precision_at_10 double, novelty double")
 
+
+def text_block(ws: Workspace, name: str) -> feat.Block:
+    """A block of what movies' descriptions say.
+
+    'words' and 'ngrams' are TF-IDF weights, where a term that a described
+    movie lacks is 0; 'token_start' and 'token_mean' are pooled token vectors.
+    """
+    if name in ("words", "ngrams"):
+        cells = (ws.tfidf() if name == "words" else
+                 ngram_tfidf_block(ws.doc_terms).withColumnRenamed("ngram", "term")).select(
+            "movie_id", F.col("term").alias("feature"), F.col("value").alias("x"))
+        cells = persist(cells)
+        return feat.Block(name, feat.INDICATOR, cells, cells.select("movie_id").distinct())
+    mode = {"token_start": "cls", "token_mean": "avg"}[name]
+    pooled = (pool_token_vectors(ws.tables.token_vectors).where(F.col("mode") == mode)
+              .join(ws.items.select("movie_id"), "movie_id", "left_semi"))
+    values = of_common_length(pooled).select("movie_id", F.posexplode("vector").alias("component", "value"))
+    block = feat.long_vector_block(name, persist(values))
+    return feat.Block(name, block.kind, block.cells, block.members)
+
+
+def sparse_metrics(ws: Workspace, features: DataFrame, n: int = 10, scale: str = "ternary"
+                   ) -> tuple[ev.Metrics, DataFrame]:
+    """The metrics of a model on sparse features, and its lists (user_id, rank, movie_id, score)."""
+    features = persist(features)
+    prepared = ws.prepared.select("user_id", "movie_id", F.col(scale).cast("double").alias("r"), "binary")
+    profiles = persist(as_vectors(prepared, sparse_profiles(prepared, features), "user_id"))
+    vectors = persist(as_vectors(ws.items, features, "movie_id"))
+    _, cut = all_pairs_quantile(profiles.select(F.col("user_id").alias("qid"), "vec"), vectors, 0.6)
+    lists = persist(recommend_top_n(profiles, vectors, ws.prepared, n))
+    rated = prepared.join(ws.folds, ["user_id", "movie_id"], "left").join(ws.split, ["user_id", "movie_id"])
+    scored = persist(score_rated(rated, features, 5))
+    cv = ev.fold_precision(scored.where("fold is not null").select(
+        "fold", F.col("binary").alias("good"), F.round("cv_score", 9).alias("score")), cut or 0.0)
+    users = ev.eligible_users(ws.prepared, ws.split, n).select("user_id")
+    test = (scored.where(~F.col("train")).join(users, "user_id", "left_semi")
+            .select("user_id", "movie_id", "binary", F.round("split_score", 9).alias("score")))
+    overall = cv.where(F.col("fold") == -1).first()
+    return ev.Metrics(overall["precision"], overall["sd"], ev.precision_of_ranked(test, n).first()["precision"],
+                      ev.novelty(lists, ws.popularity).first()["novelty"]), lists
+
+
+TEXT_BLOCKS = ("words", "ngrams", "token_start", "token_mean")
+
+
+def evaluate_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well movies are recommended by their descriptions alone, for four ways to read these.
+
+    Each model has one block of features. All share the folds and the split.
+    """
+    ws = Workspace(spark, tables_dir)
+    rows = []
+    for name in TEXT_BLOCKS:
+        m, _ = sparse_metrics(ws, sparse_features([text_block(ws, name)], {name: 1.0}))
+        rows.append((name, m.cv_precision, m.cv_sd, m.precision_at_10, m.novelty))
+    return spark.createDataFrame(rows, "model string, cv_precision double, cv_sd double, "
+                                       "precision_at_10 double, novelty double")
+
+
+def hybrid_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the tuned model gains from each kind of text feature in place of its sentence vectors.
+
+    ``shared`` is the share of a model's recommendations that the model
+    without any text feature gives as well.
+    """
+    ws = Workspace(spark, tables_dir)
+    others = {name: w for name, w in feat.TUNED_WEIGHTS.items() if name != "embedding" and w}
+    rows, without = [], None
+    for name in ("none", "embedding", *TEXT_BLOCKS):
+        text = {"none": [], "embedding": ws.blocks(["embedding"])}[name] if name in ("none", "embedding") else [
+            text_block(ws, name)]
+        weights = others | {block.name: feat.TUNED_WEIGHTS["embedding"] for block in text}
+        m, lists = sparse_metrics(ws, sparse_features([*ws.blocks(list(others)), *text], weights))
+        without = lists if without is None else without
+        both = lists.join(without.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi").count()
+        total = lists.count()
+        rows.append((name, m.cv_precision, m.precision_at_10, m.novelty, both / total if total else None))
+    return spark.createDataFrame(rows, "model string, cv_precision double, precision_at_10 double, "
+                                       "novelty double, shared double")
