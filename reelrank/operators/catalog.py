@@ -141,3 +141,29 @@ def title_mismatches(details: DataFrame) -> DataFrame:
     same = F.coalesce(F.col("title") == F.col("original_title"), F.lit(False))
     return details.where(~same).select("tmdb_id", "title", "original_title",
                                        "original_language")
+
+
+def link_audit(catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per catalog movie with an external record: do ids, titles and years agree?
+
+    ``records`` has tmdb_id, imdb_id ('tt' and digits), title, original_title
+    and release_date. Titles are compared without the parenthesised groups at
+    the end, trimmed and in lower case. A movie is suspect if the ids differ,
+    or if the titles do and the years are more than one apart; what is unknown
+    never makes it suspect. ``sharing`` counts the movies linked to the record.
+    """
+    def plain(title: Column) -> Column:
+        return F.lower(strip_space(title))
+
+    records = records.select("tmdb_id", F.regexp_extract("imdb_id", r"^tt(\d+)$", 1).alias("number"),
+                             F.array_compact(F.array(plain(F.col("title")), plain(F.col("original_title"))))
+                             .alias("names"), F.year("release_date").alias("released"))
+    sharing = catalog.groupBy("tmdb_id").agg(F.count("*").alias("sharing"))
+    named = plain(F.regexp_replace("title", r"(?U)(\s*\([^()]*\))+\s*$", ""))
+    both = (catalog.join(records, "tmdb_id").join(sharing, "tmdb_id")
+            .withColumns({"imdb_agrees": F.expr("try_cast(number AS bigint)") == F.col("imdb_id"),
+                          "title_agrees": F.when(F.size("names") > 0, F.array_contains("names", named)),
+                          "year_gap": F.col("released") - F.col("year")}))
+    suspect = ~F.col("imdb_agrees") | (~F.col("title_agrees") & (F.abs("year_gap") > 1))
+    return both.select("movie_id", "tmdb_id", "imdb_agrees", "title_agrees", "year_gap", "sharing",
+                       F.coalesce(suspect, F.lit(False)).alias("suspect"))

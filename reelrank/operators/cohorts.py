@@ -92,14 +92,33 @@ def popularity_affinity(prepared: DataFrame, low: int = 500, high: int = 1000,
     return best_per_group(stats, "class")
 
 
-def taste_spread(prepared: DataFrame, items: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Sample deviation of each heavy rater's per-genre counts, unrated genres as 0.
+def popularity_fans(prepared: DataFrame, low: int = 500, high: int = 1000, fewest: int = 20) -> DataFrame:
+    """One user per class as :func:`popularity_affinity` finds them, even where a class has no movies.
 
-    Only rated genres are aggregated; the zeros enter through G, the
-    vocabulary size: var = (sum c^2 - (sum c)^2 / G) / (G - 1).
+    A bound that hardly any movie passes moves until ``fewest`` movies lie
+    beyond it. Where one user would stand for both classes, the next best
+    stands for the second.
+    """
+    pop = prepared.groupBy("movie_id").agg(F.count("*").alias("pop"))
+    # the bounds of the rarest and the most rated movies: at most ``fewest`` rows each
+    rare = pop.orderBy("pop", "movie_id").limit(fewest).agg(F.max("pop")).first()[0] or 0
+    common = pop.orderBy(F.desc("pop"), "movie_id").limit(fewest).agg(F.min("pop")).first()[0] or 0
+    niche = popularity_affinity(prepared, max(low, rare + 1), 1 << 62)
+    others = prepared.join(niche.select("user_id"), "user_id", "left_anti")
+    stats = (others.join(pop.where(F.col("pop") > min(high, common - 1)), "movie_id", "left_semi")
+             .groupBy("user_id").agg(F.count("*").alias("n"), F.avg("z").alias("mean_z"))
+             .where("n >= 5").withColumn("class", F.lit("mainstream")))
+    return niche.unionByName(best_per_group(stats, "class"))
+
+
+def taste_spread(prepared: DataFrame, items: DataFrame, heavy: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sample deviation of each heavy rater's counts per catalog genre, unrated genres as 0.
+
+    Only rated genres are aggregated; the zeros enter through G, the number
+    of genres in ``catalog``: var = (sum c^2 - (sum c)^2 / G) / (G - 1).
     """
     genres = item_genres(items)
-    g = genres.agg(F.countDistinct("genre").alias("G"))
+    g = item_genres(catalog).agg(F.countDistinct("genre").alias("G"))
     counts = (prepared.join(heavy.select("user_id"), "user_id", "left_semi")
               .join(genres, "movie_id")
               .groupBy("user_id", "genre").agg(F.count("*").alias("c")))

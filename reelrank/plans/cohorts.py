@@ -22,13 +22,14 @@ class Cohorts:
     @property
     def spread(self) -> DataFrame:
         if self._spread is None:
-            self._spread = persist(co.taste_spread(self.ws.prepared, self.ws.items, self.heavy))
+            self._spread = persist(co.taste_spread(self.ws.prepared, self.ws.items, self.heavy,
+                                                   self.ws.catalog))
         return self._spread
 
     def typical(self, n: int = 2, seed: int = 53) -> DataFrame:
         """Users of middling activity and taste spread, among all prepared users."""
         counts = persist(co.user_counts(self.ws.prepared))
-        spread = co.taste_spread(self.ws.prepared, self.ws.items, counts)
+        spread = co.taste_spread(self.ws.prepared, self.ws.items, counts, self.ws.catalog)
         return co.typical_users(persist(counts.join(spread, "user_id")), n=n, seed=seed)
 
 
@@ -76,7 +77,7 @@ def panel(ws: Workspace) -> DataFrame:
     return co.evaluation_panel(
         co.genre_affinity(ws.prepared, ws.items, c.heavy, 3),
         co.runtime_band_affinity(ws.prepared, ws.items, c.heavy),
-        co.popularity_affinity(ws.prepared),
+        co.popularity_fans(ws.prepared),
         c.spread, co.activity_extremes(ws.prepared), c.typical(),
         genre_value_counts(ws.items))
 
@@ -142,7 +143,7 @@ SELECT class, user_id, n, mean_z FROM stats
 QUALIFY row_number() OVER (PARTITION BY class ORDER BY mean_z DESC, user_id) = 1"""
 
 TASTE_SPREAD_SQL = _PREPARED_STAGES + _HEAVY + """
-, vocab AS (SELECT DISTINCT genre FROM item_genres),
+, vocab AS (SELECT DISTINCT unnest(genres) AS genre FROM catalog),
 grid AS (SELECT h.user_id, v.genre FROM heavy h, vocab v),
 cnt AS (SELECT p.user_id, g.genre, count(*) AS c FROM prepared p JOIN item_genres g
         USING (movie_id) GROUP BY 1, 2),

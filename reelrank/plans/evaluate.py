@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.quantiles import exact_quantile
 from reelrank.operators import evaluation as ev
 from reelrank.operators import features as feat
 from reelrank.operators.recommend import recommend_top_n
-from reelrank.operators.scoring import all_pairs_quantile
+from reelrank.operators.scoring import all_pairs_quantile, user_profiles
 from reelrank.operators.sparse import as_vectors, score_rated, sparse_features, sparse_profiles
 from reelrank.operators.text import ngram_tfidf_block
 from reelrank.operators.vectors import of_common_length, pool_token_vectors
@@ -282,3 +283,34 @@ def hybrid_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((name, m.cv_precision, m.precision_at_10, m.novelty, both / total if total else None))
     return spark.createDataFrame(rows, "model string, cv_precision double, precision_at_10 double, "
                                        "novelty double, shared double")
+
+
+def compare_good_rules(spark: SparkSession, tables_dir: str, q: float = 0.6, middle: float = 2.75) -> DataFrame:
+    """What changes if a rating counts as good by another rule than the user's own threshold.
+
+    'user' is that threshold, 'global' the q-quantile of all standardised
+    ratings, 'scale' a rating above the middle of the scale. Each rule's
+    profiles add good movies and subtract the others.
+    """
+    ws = Workspace(spark, tables_dir)
+    vectors = ws.hybrid.vectors
+    z = F.round("z", 9)
+    cut = exact_quantile(ws.prepared.select(z.alias("z")), "z", q)
+    rules = {"user": F.col("binary") == 1, "global": z >= F.lit(cut), "scale": F.col("rating") > middle}
+    rows = []
+    for name, good in rules.items():
+        judged = persist(ws.prepared.select("user_id", "movie_id", F.col("binary").alias("usual"),
+                                            good.cast("int").alias("binary"))
+                         .withColumn("r", 2 * F.col("binary") - 1))
+        users = judged.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("binary").alias("good"),
+                                              F.count_if(F.col("binary") != F.col("usual")).alias("changed"))
+        often = F.when(F.col("n") >= 5, F.col("good")), F.when(F.col("n") >= 5, F.col("n"))
+        t = users.agg(F.sum("good").alias("good"), F.sum("changed").alias("changed"),
+                      F.count_if(F.col("good").isin(0) | (F.col("good") == F.col("n"))).alias("one_sided"),
+                      F.try_divide(F.sum(often[0]), F.sum(often[1])).alias("base_rate")).first()
+        profiles = user_profiles(judged, vectors).select(F.col("user_id").alias("qid"), "vec")
+        _, cutoff_score = all_pairs_quantile(profiles, vectors, 0.6)
+        cv = ev.cv_precision(judged, ws.folds, vectors, cutoff_score or 0.0, "r").where("fold = -1").first()
+        rows.append((name, t["good"] or 0, t["changed"] or 0, t["one_sided"], t["base_rate"], cv["precision"]))
+    return spark.createDataFrame(rows, "rule string, good long, changed long, one_sided long, "
+                                       "base_rate double, cv_precision double")

@@ -16,7 +16,7 @@ from reelrank.operators import people
 from reelrank.operators import ratings as rat
 from reelrank.operators import recommend as rec
 from reelrank.operators.features import TUNED_WEIGHTS, write_feature_space
-from reelrank.operators.scoring import user_profiles
+from reelrank.operators.scoring import top_n, user_profiles
 from reelrank.operators.vectors import explained_variance as _explained
 from reelrank.operators.vectors import pool_token_vectors as _pool
 from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, CREDITS, DETAILS, ITEMS,
@@ -226,6 +226,22 @@ def fit_and_recommend(spark: SparkSession, tables_dir: str, n: int = 10,
     return out
 
 
+def movie_audiences(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For every catalog movie, the n users who haven't rated it and whose taste fits it best."""
+    ws = Workspace(spark, tables_dir)
+    movies = ws.hybrid.vectors.select(F.col("movie_id").alias("qid"), "vec")
+    users = ws.profiles(ws.hybrid).select(F.col("user_id").alias("movie_id"), "vec")
+    rated = ws.prepared.select(F.col("movie_id").alias("qid"), F.col("user_id").alias("movie_id"))
+    best = top_n(movies, users, n, exclude=rated)  # the search with movies and users in each other's place
+    return best.select(F.col("qid").alias("movie_id"), "rank", F.col("movie_id").alias("user_id"), "score")
+
+
+def link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalog movies seem to be linked to another movie's external record."""
+    ws = Workspace(spark, tables_dir)
+    return cat.link_audit(ws.catalog, pay.record_identity(ws.tables.movie_details))
+
+
 def explain_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """What each weighted feature block adds to the score of every recommended movie."""
     ws = Workspace(spark, tables_dir)
@@ -312,6 +328,21 @@ def similar_items(spark: SparkSession, tables_dir: str, n: int = 10,
 
 # ---- reference SQL (DuckDB) for tests ---------------------------------------------
 
+LINK_AUDIT_SQL = with_stages(CLEAN_CATALOG, DETAILS) + """
+, facts AS (
+  SELECT c.movie_id, c.tmdb_id,
+         TRY_CAST(regexp_extract(json_extract_string(b.payload, '$.imdb_id'), '^tt([0-9]+)$', 1) AS BIGINT)
+           = c.imdb_id AS imdb_agrees,
+         lower(trim(regexp_replace(c.title, '(\\s*\\([^()]*\\))+\\s*$', ''))) AS own,
+         lower(trim(d.title)) AS a, lower(trim(d.original_title)) AS b,
+         CAST(year(d.release_date) - c.year AS INTEGER) AS year_gap,
+         count(*) OVER (PARTITION BY c.tmdb_id) AS sharing
+  FROM catalog c JOIN details d USING (tmdb_id) JOIN best_details b USING (tmdb_id)),
+judged AS (SELECT *, CASE WHEN a IS NOT NULL OR b IS NOT NULL
+                          THEN coalesce(own = a, false) OR coalesce(own = b, false) END AS title_agrees FROM facts)
+SELECT movie_id, tmdb_id, imdb_agrees, title_agrees, year_gap, sharing,
+       coalesce(NOT imdb_agrees OR (NOT title_agrees AND abs(year_gap) > 1), false) AS suspect FROM judged"""
+
 INGEST_CATALOG_SQL = with_stages(CLEAN_CATALOG) + """
 SELECT movie_id, title, year, genres, imdb_id, tmdb_id FROM catalog"""
 

@@ -118,6 +118,13 @@ def parse_detail_payloads(movie_details: DataFrame) -> ParsedDetails:
     return ParsedDetails(details, quarantine(classified), error_counts(classified))
 
 
+def record_identity(movie_details: DataFrame) -> DataFrame:
+    """What the latest good payload per ``tmdb_id`` says about which movie it is."""
+    return latest_good(classify_payloads(movie_details)).select(
+        "tmdb_id", *[_get(f"$.{c}", "string").alias(c) for c in ("imdb_id", "title", "original_title")],
+        F.try_to_date(_get("$.release_date", "string"), "yyyy-MM-dd").alias("release_date"))
+
+
 @dataclass
 class Credits:
     credits: DataFrame

@@ -12,6 +12,7 @@ from reelrank.operators import evaluation as ev
 from reelrank.operators import features as feat
 from reelrank.operators import recommend as rec
 from reelrank.operators.ratings import sample_users
+from reelrank.plans import evaluate, jobs
 from reelrank.plans.workspace import Workspace
 
 
@@ -362,3 +363,32 @@ def test_pearson_top_n_matches_dense_scores(ws, count):
                       if mid not in rated[u])[:10]
         mine = got[got["user_id"] == u].sort_values("rank")
         assert list(mine["movie_id"]) == [mid for _, mid in cand]
+
+
+def test_audiences_match_dense_scores(spark, small, ws):
+    found = jobs.movie_audiences(spark, small).toPandas()
+    ids, movies = dense(ws.hybrid.vectors)
+    profiles = ws.profiles(ws.hybrid).toPandas().sort_values("user_id")
+    users = profiles["user_id"].to_numpy(np.int64)
+    scores = np.round(cosine_rows(np.vstack(profiles["vec"].to_list()), movies), 9).T
+    rated = ws.prepared.groupBy("movie_id").agg(F.collect_set("user_id").alias("u")).toPandas().set_index("movie_id")["u"]
+    for at, movie in enumerate(ids[:80]):
+        out = set(rated.get(movie, ()))
+        order = [k for k in np.lexsort((users, -scores[at])) if users[k] not in out][:10]
+        mine = found[found["movie_id"] == movie].sort_values("rank")
+        np.testing.assert_allclose(mine["score"], scores[at][order], atol=2e-9)
+    assert set(found["movie_id"]) == set(ids)
+
+
+def test_rules_for_good_ratings(spark, tiny):
+    rows = {r.rule: r for r in evaluate.compare_good_rules(spark, tiny).collect()}
+    ws = Workspace(spark, tiny)
+    p = ws.prepared.toPandas()
+    z = p["z"].round(9)
+    good = {"user": p["binary"] == 1, "global": z >= z.quantile(0.6), "scale": p["rating"] > 2.75}
+    often = p.groupby("user_id")["z"].transform("size") >= 5
+    for name, own in good.items():
+        share = own.groupby(p["user_id"]).mean()
+        assert (rows[name].good, rows[name].changed) == (own.sum(), (own != good["user"]).sum())
+        assert rows[name].one_sided == share.isin([0, 1]).sum()
+        assert rows[name].base_rate == pytest.approx(own[often].mean()) and 0 < rows[name].cv_precision < 1

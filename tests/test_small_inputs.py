@@ -12,6 +12,7 @@ from reelrank.operators import diagnostics as dg
 from reelrank.operators import evaluation as ev
 from reelrank.operators import recommend as rec
 from reelrank.operators import text as tx
+from reelrank.operators.catalog import link_audit
 from reelrank.operators.language import identify_language
 from reelrank.operators.profiling import histogram
 from reelrank.operators.vectors import explained_variance, fit_pca
@@ -207,7 +208,28 @@ def test_typical_users_share_the_middle_values(spark):
 
 def test_panel_has_ten_groups(spark, small):
     sizes = {r.group_id: r["count"] for r in cohorts.evaluation_panel(spark, small).groupBy("group_id").count().collect()}
-    assert set(sizes) == set(range(10)), sizes
+    assert sizes == dict.fromkeys(range(10), 2)
+
+
+def test_spread_counts_genres_that_no_item_has(spark):
+    prepared = spark.createDataFrame([(1, m) for m in range(4)], "user_id long, movie_id long")
+    items = spark.createDataFrame([(m, ["a" if m else "b"]) for m in range(4)], "movie_id long, genres array<string>")
+    catalog = items.union(spark.createDataFrame([(9, ["c", "d"])], items.schema))
+    found = co.taste_spread(prepared, items, prepared.select("user_id").distinct(), catalog).first()
+    assert found.spread == pytest.approx(np.std([3, 1, 0, 0], ddof=1))
+
+
+def test_links_to_other_movies_are_suspect(spark):
+    catalog = spark.createDataFrame(
+        [(1, "Glass (Verre) (2010)", 2010, 7, 70), (2, "Glass (2010)", 2010, 8, 70), (3, "Stone (2015)", 2015, 9, 90),
+         (4, "Stone (2015)", 2015, 9, 91), (5, "Alone", None, 5, None)],
+        "movie_id long, title string, year int, imdb_id long, tmdb_id long")
+    records = spark.createDataFrame(
+        [(70, "tt0000007", "x", " GLASS ", "2010-03-01"), (90, "9", "Wood", None, "2012-01-01"), (91, None, None, None, None)],
+        "tmdb_id long, imdb_id string, title string, original_title string, release_date string")
+    found = {r.movie_id: tuple(r)[2:] for r in link_audit(catalog, records).collect()}
+    assert found == {1: (True, True, 0, 2, False), 2: (False, True, 0, 2, True), 3: (None, False, -3, 1, True),
+                     4: (None, None, None, 1, False)}
 
 
 def test_layout_goes_on_until_it_settles(spark):
