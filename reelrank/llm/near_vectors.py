@@ -9,6 +9,8 @@ computed again in double precision.
 Signs of further rotations form band keys. Vectors that agree on a whole
 band are compared; the number of bands follows from the share of pairs at
 the threshold that may be missed.
+
+Equal vectors are compared as one and counted as many.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ BUCKET_ROWS = 64
 GROUP_ROWS = 4096
 BLOCK = 1024
 BOUND_DEVIATIONS = 4.0
+HOT_SHARE = 1000
 
 
 def rotation(dim: int, number: int, seed: int) -> np.ndarray:
@@ -102,7 +105,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, miss: float = 0.01,
               & F.exists(e, lambda v: v != 0))
     every = cut_lineage(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     good = every.where(F.coalesce(usable, F.lit(False)))
-    count = good.count()
+    single = cut_lineage(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    count = single.count()
     bits, bands = band_plan(count, threshold, miss)
     weights = 1 << np.arange(bits, dtype=np.int64)
 
@@ -122,8 +126,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, miss: float = 0.01,
                 out.iloc[row] = [code.tobytes(), factor, key]
         return out.astype({"factor": float})
 
-    coded = cut_lineage(good.select("vec_id", "embedding", encode("embedding").alias("c"))
-                        .select("vec_id", "embedding", "c.*"))
+    coded = cut_lineage(single.select("vec_id", "copies", "embedding", encode("embedding").alias("c"))
+                        .select("vec_id", "copies", "embedding", "c.*"))
     rows = coded.select("*", F.posexplode("keys").alias("place", "key")).withColumn(
         "band", F.size("embedding") * F.lit(bands) + F.col("place"))
     groups = pair_groups(rows, ["vec_id"], max(1, -(-count // GROUP_ROWS)), GROUP_ROWS)
@@ -140,6 +144,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, miss: float = 0.01,
         place = int(group["band"].iloc[0]) % bands
         key = group["key"].to_numpy()
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        copies = group["copies"].to_numpy()
         links, labels = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
         for start, end in zip(starts, [*starts[1:], len(x)]):
             for a in range(start, end, BLOCK):
@@ -153,20 +158,28 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, miss: float = 0.01,
                     # a pair counts in the first band on which it agrees
                     first = ~(keys[i, :place] == keys[j, :place]).any(axis=1)
                     i, j = i[first], j[first]
-                    links += np.bincount(i, minlength=len(x)) + np.bincount(j, minlength=len(x))
+                    np.add.at(links, i, copies[j])
+                    np.add.at(links, j, copies[i])
                     labels = merge(labels, i, j)
         ids, hit = group["vec_id"].to_numpy(), links > 0
         return pd.DataFrame({"vec_id": ids[hit], "links": links[hit], "peer": ids[labels[hit]]})
 
-    found = cut_lineage(groups.select("vec_id", "embedding", "code", "factor", "keys", "key", "tile",
+    found = cut_lineage(groups.select("vec_id", "copies", "embedding", "code", "factor", "keys", "key", "tile",
                                       *GROUP).groupBy(*GROUP)
                         .applyInPandas(link, "vec_id long, links long, peer long"))
     totals = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     classes = component_of_links(found.select(F.col("vec_id").alias("src"),
                                               F.col("peer").alias("dst")))
-    component = F.coalesce("component", "vec_id")
-    return (every.select("vec_id").join(totals, "vec_id", "left")
-            .join(classes.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"),
-                    F.col("vec_id").eqNullSafe(component).alias("kept")))
+    named = cut_lineage(single.join(totals, "vec_id", "left")
+                        .join(classes.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+                        .select("embedding", "copies", F.coalesce("component", "vec_id").alias("component_id"),
+                                (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
+    # fewer than HOT_SHARE vectors can each be more than that part of all rows
+    often = F.col("copies") > max(1, good.count() // HOT_SHARE)
+    hot, usual = F.broadcast(named.where(often)), named.where(~often)
+    linked = (good.join(hot, "embedding").unionByName(
+        good.join(hot.select("embedding"), "embedding", "left_anti").join(usual, "embedding")))
+    alone = every.where(~F.coalesce(usable, F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return (linked.select("vec_id", "n_links", "component_id").unionByName(alone)
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

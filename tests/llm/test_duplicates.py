@@ -154,6 +154,29 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_many_equal_vectors_count_each_other(spark):
+    """With the default share of pairs that may be missed, and a third of all rows equal."""
+    rng = np.random.default_rng(5)
+    common, others = rng.standard_normal(32), rng.standard_normal((400, 32))
+    near = common + 0.02 * rng.standard_normal((3, 32))
+    rows = [(i, common.tolist()) for i in range(10, 20_010)]
+    rows += [(30_000 + i, v) for i, v in enumerate([*others.tolist(), *near.tolist()])] + [(1, near[0].tolist())]
+    got = nv.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    assert (got.loc[10:20_009, "n_links"] == 20_003).all() and (got.loc[10:20_009, "component_id"] == 1).all()
+    assert got.loc[[1, 30_400, 30_401, 30_402], "n_links"].tolist() == [20_003] * 4
+    assert (got.loc[30_000:30_399, "n_links"] == 0).all() and got["kept"].sum() == 401
+
+
+def test_links_are_found_with_the_default_share_of_misses(spark):
+    rng = np.random.default_rng(6)
+    x = nv.unit(rng.standard_normal((3000, 64)))
+    y = nv.unit(0.91 * x + np.sqrt(1 - 0.91 ** 2) * nv.unit(rng.standard_normal((3000, 64))))
+    rows = [(2 * i, v) for i, v in enumerate(x.tolist())] + [(2 * i + 1, v) for i, v in enumerate(y.tolist())]
+    got = nv.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    linked = (np.einsum("ij,ij->i", x, y) >= 0.9).sum()
+    assert linked > 2000 and 0.98 * linked <= (got["n_links"].sum() / 2) <= linked
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]),
             (7, [1.0, float("nan")]), (8, [float("inf"), 1.0]), (9, [1.0, 2.0, 0.0]), (None, [1.0, 2.0]),
