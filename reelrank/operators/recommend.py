@@ -208,23 +208,30 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     return PairAnswer(titled, report, unanswered)
 
 
-def title_patterns(items: DataFrame) -> DataFrame:
-    """Data-derived patterns: one per distinct leading word of the item titles."""
+def first_word_seeds(items: DataFrame) -> DataFrame:
+    """(pattern_id, seed_id): for each word that titles begin with, the first movie with it."""
     word = F.regexp_extract("title", r"^(\w+)", 1)
-    words = items.select(word.alias("w")).where(F.col("w") != "").distinct()
-    return words.select(F.xxhash64("w").alias("pattern_id"),
-                        F.concat(F.lit("^"), F.col("w"), F.lit(r"\b")).alias("regex"))
+    return (items.select(word.alias("w"), "movie_id").where(F.col("w") != "").groupBy("w")
+            .agg(F.min("movie_id").alias("seed_id")).select(F.xxhash64("w").alias("pattern_id"), "seed_id"))
 
 
-def similar_items(items: DataFrame, vectors: DataFrame, patterns: DataFrame,
-                  n: int = 10) -> DataFrame:
-    """Per pattern, the n items closest to the first matching item, itself included.
+def matching_seeds(items: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern_id, seed_id): the first movie whose title matches each ``regex``.
 
-    Patterns are a small parameter table, broadcast against the titles.
+    Patterns are what a person asks for, a short list, broadcast against the titles.
     """
-    hits = (items.select("movie_id", "title")
+    return (items.select("movie_id", "title")
             .join(F.broadcast(patterns), F.expr("regexp_like(title, regex)"))
             .groupBy("pattern_id").agg(F.min("movie_id").alias("seed_id")))
+
+
+def similar_items(items: DataFrame, vectors: DataFrame, patterns: DataFrame | None = None,
+                  n: int = 10) -> DataFrame:
+    """Per pattern, the n items closest to the first matching item, itself included.
+
+    Without patterns (pattern_id, regex), each word that titles begin with is one.
+    """
+    hits = first_word_seeds(items) if patterns is None else matching_seeds(items, patterns)
     queries = (hits.join(vectors, hits.seed_id == vectors.movie_id)
                .select(F.col("pattern_id").alias("qid"), "vec"))
     top = top_n(queries, vectors, n, "cosine")

@@ -322,8 +322,7 @@ def recommend_from_pair_requests(spark: SparkSession, tables_dir: str, n: int =
 def similar_items(spark: SparkSession, tables_dir: str, n: int = 10,
                   patterns: DataFrame | None = None) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    p = patterns if patterns is not None else rec.title_patterns(ws.items)
-    return rec.similar_items(ws.items, ws.hybrid.vectors, p, n)
+    return rec.similar_items(ws.items, ws.hybrid.vectors, patterns, n)
 
 
 # ---- reference SQL (DuckDB) for tests ---------------------------------------------

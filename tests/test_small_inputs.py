@@ -103,6 +103,14 @@ def test_similar_items_start_from_the_first_match(spark, vectors):
     assert got == {(9, 1): (1, 1), (9, 2): (1, 2), (7, 1): (4, 4), (7, 2): (4, 5)}
 
 
+def test_first_words_of_titles_are_default_patterns(spark):
+    titles = ["The End", "Theory", "The Start", "(2010)", "Café", None]
+    items = spark.createDataFrame([(9 - k, t) for k, t in enumerate(titles)], "movie_id long, title string")
+    words = spark.createDataFrame([("The",), ("Theory",), ("Caf",)], "w string").select(F.xxhash64("w").alias("h"), "w")
+    names = {r.h: r.w for r in words.collect()}
+    assert {names[r.pattern_id]: r.seed_id for r in rec.first_word_seeds(items).collect()} == {"The": 7, "Theory": 8, "Caf": 5}
+
+
 def test_lists_overlap_and_change(spark):
     schema = "user_id long, rank int, movie_id long, score double"
     before = spark.createDataFrame([(1, 1, 10, .9), (1, 2, 11, .8), (2, 1, 10, .5)], schema)
