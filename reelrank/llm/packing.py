@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,23 @@ TOKENS_PER_TASK = 1 << 22
 CACHED_CHARS = 1 << 22
 CHARS_AT_ONCE = 1 << 20
 WORD_END = "</w>"
+STOPS = tuple(".,;:!?")
 _MARK = "\x01"
 
 
+class Numbering(dict):
+    """Numbers words in the order in which they are first asked for; ``fresh`` lists those not yet encoded."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        super().__init__(zip(words, count()))
+        self.fresh: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.fresh.append(word)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join words across a space.
 
@@ -44,32 +59,33 @@ class WordTokenizer:
         self.mark = self._ids(_MARK)
         size = self.tokenizer.get_vocab_size()
         self.closing = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
-        self.places: dict[str, int] = {}
+        self.closes_words = bool(self.closing.any())
+        self.places = Numbering()
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
-        self.uses = np.zeros(0, dtype=np.int64)
-        self.chars = 0
+        self.used = self.chars = 0
+        self.starts, self.lengths, self.uses = np.zeros((3, 0), dtype=np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words at these places, one after another, and where each word starts and the last ends."""
-        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+        lengths = self.lengths[at]
         upto = np.concatenate(([0], np.cumsum(lengths)))
-        return self.ids[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], lengths)], upto
+        return self.ids[np.arange(upto[-1]) + np.repeat(self.starts[at] - upto[:-1], lengths)], upto
 
     def _keep_frequent(self) -> None:
         often = np.median(self.uses)
         kept = [(word, at) for word, at in self.places.items() if self.uses[at] > often]
-        self.ids, self.ends = self._gather(np.array([at for _, at in kept], dtype=np.int64))
-        self.places = {word: at for at, (word, _) in enumerate(kept)}
+        self.ids, upto = self._gather(np.array([at for _, at in kept], dtype=np.int64))
+        self.starts, self.lengths, self.used = upto[:-1], np.diff(upto), int(upto[-1])
+        self.places = Numbering(word for word, _ in kept)
         self.uses = np.zeros(len(kept), dtype=np.int64)
         self.chars = sum(map(len, self.places))
 
     def _encode_lettered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids and lengths of words of letters alone: each is over at its first id that closes a word."""
-        if not self.closing.any():
+        if not self.closes_words:
             return None
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids,
                        dtype=np.uint32)
@@ -88,27 +104,40 @@ class WordTokenizer:
             keep[marks - back] = False
         return ids[keep], np.diff(marks, prepend=-1) - len(self.mark)
 
-    def _learn(self, words: list[str]) -> None:
-        lettered, other = [], []
-        for word in words:
-            (lettered if word.lower().isalpha() else other).append(word)
-        parts = []
-        for some, encode in ((lettered, self._encode_lettered), (other, self._encode_marked)):
-            found = encode(some) if some else None
+    def _store(self, numbers: Sequence[int], ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids[:self.used], np.zeros(self.used + 2 * len(ids), dtype=np.uint32)))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.lengths[numbers] = lengths
+        self.starts[numbers] = self.used + np.cumsum(lengths) - lengths
+        self.used += len(ids)
+
+    def _learn(self) -> None:
+        """Encode the fresh words. A word and the stop after it are put together from their parts."""
+        fresh, first = self.places.fresh, len(self.lengths)
+        lettered, other, stopped, parts = [], [], [], []
+        for number, word in enumerate(fresh, first):  # goes on to the parts it adds
+            if word.lower().isalpha():
+                lettered.append(number)
+            elif self.closes_words and word[-1:] in STOPS and word[:-1].lower().isalpha():
+                stopped.append(number)
+                parts += (self.places[word[:-1]], self.places[word[-1]])
+            else:
+                other.append(number)
+        more = np.zeros(len(fresh), dtype=np.int64)
+        self.starts, self.lengths, self.uses = [np.concatenate((x, more)) for x in (self.starts, self.lengths, self.uses)]
+        self.chars += sum(map(len, fresh))
+        for numbers, encode in ((lettered, self._encode_lettered), (other, self._encode_marked)):
+            words = [fresh[number - first] for number in numbers]
+            found = encode(words) if words else None
             if found is None:
-                each = [np.array(self._ids(word), dtype=np.uint32) for word in some]
+                each = [np.array(self._ids(word), dtype=np.uint32) for word in words]
                 found = np.concatenate([*each, np.zeros(0, np.uint32)]), np.array([len(i) for i in each], dtype=np.int64)
-            parts.append(found)
-        words = lettered + other
-        lengths = np.concatenate([lengths for _, lengths in parts]).astype(np.int64)
-        used, new = self.ends[-1], np.concatenate([ids for ids, _ in parts])
-        if used + len(new) > len(self.ids):
-            self.ids = np.concatenate((self.ids[:used], np.zeros(used + 2 * len(new), dtype=np.uint32)))
-        self.ids[used:used + len(new)] = new
-        self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        self.ends = np.concatenate((self.ends, used + np.cumsum(lengths)))
-        self.uses = np.concatenate((self.uses, np.zeros(len(words), dtype=np.int64)))
-        self.chars += sum(map(len, words))
+            self._store(numbers, *found)
+        if stopped:
+            ids, upto = self._gather(np.array(parts))
+            self._store(stopped, ids, np.diff(upto[::2]))
+        self.places.fresh = []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -120,10 +149,9 @@ class WordTokenizer:
             counts.append(len(own))
         if self.chars > CACHED_CHARS:
             self._keep_frequent()
-        new = [w for w in dict.fromkeys(words) if w not in self.places]
-        if new:
-            self._learn(new)
         at = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
+        if self.places.fresh:
+            self._learn()
         self.uses += np.bincount(at, minlength=len(self.uses))
         ids, upto = self._gather(at)
         return np.split(ids, upto[np.cumsum(counts)[:-1]])

@@ -78,7 +78,7 @@ def test_cached_tokenizer_equals_the_plain_one(words, monkeypatch):
     plain, cached = Tokenizer.from_file(path), packing.WordTokenizer(path)
     texts = ["", " ", "\n\n", "It's 3rd-rate, isn't it?!  ", "tab\tand\x0bfeed\x0c", "é e\u0301 É", "a\u00a0b\u2003c",
              "x\x01y \x01 z", "\x01", "<|endoftext|> in<|startoftext|>side", "\x1c \x1d", "日本語 текст", "İstanbul ẞ",
-             " \u0301 mark", "\ud7ff\U0001F600 ok", " ".join(words[:200])]
+             "Well. well, No! no? a; b: İ. 1. é, .. a.. 's. s'.", " \u0301 mark", "\ud7ff\U0001F600 ok", " ".join(words[:200])]
     for part in (texts, texts[::-1], texts[3:5]):
         assert [i.tolist() for i in cached.encode(part)] == [
             plain.encode(t, add_special_tokens=False).ids for t in part]
