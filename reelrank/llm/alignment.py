@@ -38,7 +38,7 @@ CHARS_PER_RANGE = 1 << 30
 DOC_BITS = 20
 NO_DIGEST = ""
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _OTHER_SPACE = _SPACE.replace(r"\t-\r ", r"\t\x0b-\r")
 #: A word with the white space before it. Words are parted at a space or a line end, not at rarer white space.
 WORD = re.compile(rf"(?:[ \n][{_SPACE}]*+)?[^{_SPACE}]++(?:[{_OTHER_SPACE}][{_SPACE}]*+[^{_SPACE}]*+)*+|[{_SPACE}]++")

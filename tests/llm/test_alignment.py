@@ -65,7 +65,7 @@ def test_equals_whole_text_encoding(make_docs, words, paths, monkeypatch):
     monkeypatch.setattr(alignment, "CACHED_CHARS", 3000)
     monkeypatch.setattr(alignment, "CHARS_PER_RANGE", 20_000)
     rng = random.Random(5)
-    odd = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "　", " ", "\x85", "\x1c", ".\r", "{\r\n", "'s", "<|endoftext|>",
+    odd = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\u3000", "\u2003", "\xa0", "\x85", "\x1c", ".\r", "{\r\n", "'s", "<|endoftext|>",
            "</s>", "<0x41>", "é", "日本語", "🙂", "123", "...", "İ", "don't"]
     texts = ["".join(rng.choice(odd if rng.random() < 0.3 else [" " + w for w in words]) for _ in range(rng.randint(1, 60)))
              for _ in range(500)]
