@@ -221,8 +221,7 @@ def text_block(ws: Workspace, name: str) -> feat.Block:
     pooled = (pool_token_vectors(ws.tables.token_vectors).where(F.col("mode") == mode)
               .join(ws.items.select("movie_id"), "movie_id", "left_semi"))
     values = of_common_length(pooled).select("movie_id", F.posexplode("vector").alias("component", "value"))
-    block = feat.long_vector_block(name, persist(values))
-    return feat.Block(name, block.kind, block.cells, block.members)
+    return feat.long_vector_block(name, persist(values))
 
 
 def sparse_metrics(ws: Workspace, features: DataFrame, n: int = 10, scale: str = "ternary"

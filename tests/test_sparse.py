@@ -71,3 +71,11 @@ def test_text_models_cover_every_block(spark, tiny):
 def test_blocks_need_weights(ws):
     with pytest.raises(ValueError, match="no weight"):
         sparse_features(ws.blocks(["genres"]), {})
+
+
+def test_hybrids_keep_their_laws(spark, tiny):
+    """Without text features a model shares all of its own lists; with sentence vectors it is the tuned model."""
+    rows = {r.model: r for r in evaluate.hybrid_text_models(spark, tiny).collect()}
+    assert set(rows) == {"none", "embedding", *evaluate.TEXT_BLOCKS}
+    assert rows["none"].shared == 1 and all(0 < r.shared < 1 for name, r in rows.items() if name != "none")
+    assert rows["embedding"].novelty == pytest.approx(evaluate.novelty(spark, tiny).first().novelty, abs=1e-6)
