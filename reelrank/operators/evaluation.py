@@ -3,9 +3,9 @@
 Profiles are additive, so cross-validation never refits: one aggregation
 gives every user's per-fold partial profile, the total is their sum, and
 the training profile of fold f is the total minus fold f's part. Only
-known (user, movie) pairs are scored for CV and precision at N, with
-array expressions on the joined rows; the all-pairs steps (the cutoff and
-the top-n lists behind novelty) use the tiled scorer.
+known (user, movie) pairs are scored for CV and precision at N; the
+all-pairs steps (the cutoff and the top-n lists behind novelty) use the
+tiled scorer.
 """
 
 from __future__ import annotations
@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
 from reelrank.functions.quantiles import rank_within
-from reelrank.operators.scoring import sum_vectors, with_pair_score
-
-# decimals kept when a training profile is a difference of sums: removes
-# the rounding residue where the true profile is zero
-RESIDUE_DECIMALS = 10
+from reelrank.operators.sparse import score_rated
 
 
 def stratified_folds(prepared: DataFrame, k: int = 5, seed: int = 54,
@@ -53,38 +49,19 @@ def given_k_split(prepared: DataFrame, k: int = 3, seed: int = 62) -> DataFrame:
     return ranked.select("user_id", "movie_id", (F.col("_i") <= k).alias("train"))
 
 
-def fold_profiles(rated: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(user_id, fold, vec): each user's training profile for each fold.
-
-    ``rated`` has (user_id, movie_id, fold, r). One aggregate gives each
-    (user, fold) part; the user's total is the sum of at most k parts, and
-    the training profile of a fold is the total minus its part.
-    """
-    parts = sum_vectors(rated.join(vectors.select("movie_id", "vec"), "movie_id"),
-                        ["user_id", "fold"], "vec", "r", "part")
-    total = sum_vectors(parts, ["user_id"], "part", None, "total")
-    return parts.join(total, "user_id").select(
-        "user_id", "fold",
-        F.zip_with("total", "part", lambda t, s: F.round(t - s, RESIDUE_DECIMALS)).alias("vec"))
-
-
 def cv_precision(prepared: DataFrame, folds: DataFrame, vectors: DataFrame, cutoff: float,
-                 scale: str = "ternary", similarity: str = "cosine",
-                 count: str = "features", m_items: int | None = None) -> DataFrame:
+                 scale: str = "ternary", similarity: str = "cosine", k: int = 5) -> DataFrame:
     """Per fold: hits (test rows scoring >= cutoff), good hits and their share.
 
-    A final row with fold = -1 holds the mean and population deviation of
-    the defined fold precisions, with the summed counts.
+    ``folds`` are numbered below ``k``. A final row with fold = -1 holds the
+    mean and population deviation of the defined fold precisions, with the
+    summed counts.
     """
     rated = prepared.join(folds, ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "fold", F.col(scale).cast("double").alias("r"),
-        F.col("binary").alias("good"))
-    train = fold_profiles(rated, vectors).withColumnRenamed("vec", "p")
-    joined = (rated.join(train, ["user_id", "fold"])
-              .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
-    scored = with_pair_score(joined, "p", "f", "_s", similarity, count, m_items).select(
-        "fold", "good", F.round("_s", 9).alias("score"))
-    return fold_precision(scored, cutoff)
+        F.col("binary").alias("good"), F.lit(False).alias("train"))
+    return fold_precision(score_rated(rated, vectors, k, similarity).select(
+        "fold", "good", F.round("cv_score", 9).alias("score")), cutoff)
 
 
 def fold_precision(scored: DataFrame, cutoff: float) -> DataFrame:
@@ -113,25 +90,18 @@ def eligible_users(prepared: DataFrame, split: DataFrame, n: int = 10) -> DataFr
 
 
 def precision_at_n(prepared: DataFrame, split: DataFrame, vectors: DataFrame, n: int = 10,
-                   scale: str = "ternary", similarity: str = "cosine", count: str = "features",
-                   m_items: int | None = None) -> DataFrame:
+                   scale: str = "ternary", similarity: str = "cosine") -> DataFrame:
     """One row: eligible users, ranked rows and the share of good rows in each top n.
 
     Profiles come from the training rows only; each eligible user's test
     movies are ranked by score (9 decimals) then movie_id.
     """
-    rows = prepared.join(split, ["user_id", "movie_id"])
-    train = rows.where(F.col("train")).select("user_id", "movie_id",
-                                              F.col(scale).cast("double").alias("r"))
-    profiles = sum_vectors(train.join(vectors.select("movie_id", "vec"), "movie_id"),
-                           ["user_id"], "vec", "r", "p")
-    users = eligible_users(prepared, split, n).select("user_id")
-    test = (rows.where(~F.col("train")).join(users, "user_id", "left_semi")
-            .join(profiles, "user_id", "left")
-            .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id"))
-    scored = with_pair_score(test, "p", "f", "_s", similarity, count, m_items).select(
-        "user_id", "movie_id", "binary", F.round("_s", 9).alias("score"))
-    return precision_of_ranked(scored, n)
+    rated = (prepared.join(split, ["user_id", "movie_id"])
+             .join(eligible_users(prepared, split, n).select("user_id"), "user_id", "left_semi")
+             .select("user_id", "movie_id", "binary", "train", F.lit(None).cast("int").alias("fold"),
+                     F.col(scale).cast("double").alias("r")))
+    return precision_of_ranked(score_rated(rated, vectors, 1, similarity).where(~F.col("train")).select(
+        "user_id", "movie_id", "binary", F.round("split_score", 9).alias("score")), n)
 
 
 def precision_of_ranked(scored: DataFrame, n: int) -> DataFrame:

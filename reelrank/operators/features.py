@@ -1,4 +1,4 @@
-"""Item feature blocks, their scaling and weighting, and dense item vectors.
+"""Item feature blocks, their scaling and weighting, and sparse item vectors.
 
 A block is a set of *cells* (movie_id, feature, x) plus its *members*
 (items in the block). Two kinds of block differ in what an absent cell of
@@ -9,24 +9,23 @@ a member means:
 * ``measure`` (metadata, embedding, random): an absent cell is missing; it is
   left out of the statistics and ends at 0.
 
-Non-members end at 0 for every feature of the block. Per-feature
-statistics form a dictionary of d rows, bounded by the feature vocabulary
-(checked against ``max_features``); it is the only thing brought to the
-driver. Each item then builds its own dense vector from that dictionary
-with array expressions, so no members-by-features join is ever formed.
+Non-members end at 0 for every feature of the block. Statistics stay in a
+table with a row per feature, so a block may have any number of them; only
+sums per block reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.functions.hashing import standard_normal
+from reelrank.functions.quantiles import global_rank
+from reelrank.operators.sparse import BLOCK_BITS, TOTAL, block_of, cells_of, empty, sign
 
 INDICATOR = "indicator"
 MEASURE = "measure"
@@ -95,188 +94,154 @@ def random_block(items: DataFrame, dims: int = 3, seed: int = 7) -> Block:
     return long_vector_block("random", random_values(items, dims, seed), "dim", "value")
 
 
-@dataclass
-class FeatureSpace:
-    """Scaled, weighted features of the items.
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def feature_statistics(blocks: Sequence[Block]) -> DataFrame:
+    """(block_no, block, kind, feature, j, n, mean, sd, min, max): a row per feature of the blocks.
 
-    ``dictionary`` is a small driver-side list of dicts (one per non-zero
-    feature, in vector order); ``vectors`` holds (movie_id, vec) for every
-    item, zero vectors included.
+    ``j`` numbers the features and names their block in its upper bits. The
+    absent cells of an indicator block's members count as zeros. Several
+    weightings and scalings of the same blocks share one such table.
     """
-    dictionary: list[dict]
-    vectors: DataFrame
+    cells = _union([b.cells.select(F.lit(i).alias("block_no"), "feature", "x") for i, b in enumerate(blocks)])
+    sizes = (_union([b.members.select(F.lit(i).alias("block_no"), "movie_id") for i, b in enumerate(blocks)])
+             .groupBy("block_no").agg(F.countDistinct("movie_id").alias("members")))
+    names = F.array(*[F.struct(F.lit(b.name).alias("block"), F.lit(b.kind).alias("kind")) for b in blocks])
+    x, n = F.col("x"), F.col("members")
+    rows = (cells.groupBy("block_no", "feature")
+            .agg(F.count("*").alias("k"), F.avg("x").alias("avg"), F.stddev_samp("x").alias("some_sd"),
+                 F.sum("x").alias("s1"), F.sum(x * x).alias("s2"), F.min("x").alias("low"), F.max("x").alias("high"))
+            .join(F.broadcast(sizes), "block_no")  # one row per block
+            .select("*", F.get(names, F.col("block_no")).alias("_name")).select("*", "_name.*"))
+    zeros = (F.col("kind") == INDICATOR) & (F.col("k") < n)
+    spread = F.greatest(F.try_divide(F.col("s2") - F.col("s1") * F.col("s1") / n, n - 1), F.lit(0.0))
+
+    def of_kind(indicator: Column, measure: str) -> Column:
+        return F.when(F.col("kind") == INDICATOR, indicator).otherwise(F.col(measure))
+
+    rows = rows.select(
+        "block_no", "block", "kind", "feature", of_kind(n, "k").alias("n"),
+        of_kind(F.col("s1") / n, "avg").alias("mean"), of_kind(F.when(n > 1, F.sqrt(spread)), "some_sd").alias("sd"),
+        F.when(zeros, F.least("low", F.lit(0.0))).otherwise(F.col("low")).alias("min"),
+        F.when(zeros, F.greatest("high", F.lit(0.0))).otherwise(F.col("high")).alias("max"))
+    return (global_rank(rows, [F.col("block_no"), F.col("feature")], "_rank")
+            .withColumn("j", F.shiftleft(F.col("block_no").cast("long"), BLOCK_BITS) + F.col("_rank")).drop("_rank"))
+
+
+def _scaled(stats: DataFrame, weights: Sequence[float], scaling: str) -> DataFrame:
+    """Features that aren't 0 everywhere: a value x becomes factor * (x - centre), an absent one ``offset``."""
+    width, centre = {"zscore": (F.col("sd"), F.col("mean")), "minmax": (F.col("max") - F.col("min"), F.col("min")),
+                     "none": (F.when(F.greatest(F.abs("min"), F.abs("max")) > 0, F.lit(1.0)), F.lit(0.0))}[scaling]
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.col("block_no"))
+    return (stats.withColumns({"factor": F.try_divide(weight, width), "centre": centre}).where("factor > 0")
+            .withColumn("offset", F.when(F.col("kind") == INDICATOR, -F.col("factor") * F.col("centre")).otherwise(0.0))
+            .select("block_no", "block", "kind", "feature", "j", "factor", "centre", "offset"))
+
+
+@dataclass
+class FeatureSpace:
+    """Scaled, weighted features of the items; ``vectors`` has a sparse (movie_id, vec) for every item."""
+    blocks: list[Block]
     stats: DataFrame
-    membership: DataFrame
+    scales: DataFrame
+    lengths: dict[int, float]   # per block number: length of the vector of its offsets
+    vectors: DataFrame
 
-    @property
+    @cached_property
     def d(self) -> int:
-        return len(self.dictionary)
+        return self.scales.count()
+
+    def values(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """(keys..., block, feature, value): all non-zero values of vectors of this space or of their sums.
+
+        The result has a row per vector and feature of the blocks it belongs
+        to. Blocks are few, so where their features are too many to be
+        broadcast, the adaptive skew join splits them.
+        """
+        cells = cells_of(rows, *keys).where(F.col("j") != TOTAL).withColumn("block_no", block_of(F.col("j")).cast("int"))
+        own = (F.col("j") < 0) | (F.col("j") == F.shiftleft(F.col("block_no").cast("long"), BLOCK_BITS))
+        stored = cells.where(~own).select(*keys, "j", "v")
+        length = F.get(F.array(*[F.lit(self.lengths.get(i, 0.0)) for i in range(len(self.blocks))]), F.col("block_no"))
+        members = (cells.where(own).groupBy(*keys, "block_no")
+                   .agg(F.sum(sign(F.col("j")) * F.col("v")).alias("times")).withColumn("times", F.col("times") / length))
+        absent = (members.join(self.scales.where("offset <> 0").select("block_no", "j", "offset"), "block_no")
+                  .select(*keys, "j", (F.col("times") * F.col("offset")).alias("v")))
+        return (stored.unionByName(absent).groupBy(*keys, "j").agg(F.sum("v").alias("value"))
+                .where(F.abs("value") > 1e-12).join(self.scales.select("j", "block", "feature"), "j")
+                .select(*keys, "block", "feature", "value"))
 
     def long(self) -> DataFrame:
         """(movie_id, block, feature, value) for every non-zero value."""
-        spark = self.vectors.sparkSession
-        names = spark.createDataFrame(
-            [(i, f["block"], f["feature"]) for i, f in enumerate(self.dictionary)],
-            "j int, block string, feature string")
-        cells = self.vectors.select("movie_id", F.posexplode("vec").alias("j", "value")) \
-            .where(F.col("value") != 0)
-        # the dictionary is bounded by max_features
-        return cells.join(F.broadcast(names), "j").select("movie_id", "block", "feature", "value")
-
-
-def _block_stats(block: Block) -> list[dict]:
-    """Per-feature statistics of one block (see :func:`all_block_stats`)."""
-    return all_block_stats([block])[block.name]
-
-
-def all_block_stats(blocks: Sequence[Block]) -> dict[str, list[dict]]:
-    """Per block and feature: n, mean, sample deviation, min and max over members.
-
-    One aggregation over the union of all blocks' cells and one over their
-    members, whatever the number of blocks. For indicator blocks the
-    members' implicit zeros enter through the member count.
-    """
-    cells = None
-    members = None
-    for b in blocks:
-        c = b.cells.select(F.lit(b.name).alias("block"), "feature", "x")
-        cells = c if cells is None else cells.unionByName(c)
-        m = b.members.select(F.lit(b.name).alias("block"), "movie_id")
-        members = m if members is None else members.unionByName(m)
-    rows = cells.groupBy("block", "feature").agg(
-        F.count("*").alias("k"), F.avg("x").alias("avg"), F.stddev_samp("x").alias("sd"),
-        F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2"),
-        F.min("x").alias("mn"), F.max("x").alias("mx"),
-        F.max(F.abs("x")).alias("maxabs")).collect()
-    kinds = {b.name: b.kind for b in blocks}
-    need_members = [b.name for b in blocks if b.kind == INDICATOR]
-    sizes = {}
-    if need_members:
-        sizes = {r["block"]: r["n"] for r in members.where(F.col("block").isin(need_members))
-                 .groupBy("block").agg(F.countDistinct("movie_id").alias("n")).collect()}
-    out: dict[str, list[dict]] = {b.name: [] for b in blocks}
-    for r in rows:
-        name = r["block"]
-        if kinds[name] == INDICATOR:
-            n, k = sizes.get(name, 0), r["k"]
-            mean = r["s1"] / n
-            var = (r["s2"] - r["s1"] * r["s1"] / n) / (n - 1) if n > 1 else None
-            sd = math.sqrt(max(var, 0.0)) if var is not None else None
-            mn = min(r["mn"], 0.0) if k < n else r["mn"]
-            mx = max(r["mx"], 0.0) if k < n else r["mx"]
-            out[name].append(dict(block=name, feature=r["feature"], kind=INDICATOR, n=n,
-                                  mean=mean, sd=sd, min=mn, max=mx, maxabs=r["maxabs"]))
-        else:
-            out[name].append(dict(block=name, feature=r["feature"], kind=MEASURE, n=r["k"],
-                                  mean=r["avg"], sd=r["sd"], min=r["mn"], max=r["mx"],
-                                  maxabs=r["maxabs"]))
-    return {name: sorted(v, key=lambda s: s["feature"]) for name, v in out.items()}
-
-
-def _scale_and_offset(stat: dict, scaling: str, weight: float) -> tuple[float, float]:
-    """(a, c) with value = a (x - c); a = 0 marks a feature that is 0 everywhere."""
-    if weight == 0:
-        return 0.0, 0.0
-    if scaling == "zscore":
-        sd = stat["sd"]
-        if sd is None or not math.isfinite(sd) or sd == 0:
-            return 0.0, 0.0
-        return weight / sd, stat["mean"]
-    if scaling == "minmax":
-        rng = (stat["max"] - stat["min"]) if stat["max"] is not None else None
-        if not rng:
-            return 0.0, 0.0
-        return weight / rng, stat["min"]
-    if scaling == "none":
-        return (weight, 0.0) if stat["maxabs"] else (0.0, 0.0)
-    raise ValueError(f"unknown scaling {scaling!r}")
+        return self.values(self.vectors, "movie_id")
 
 
 def build_feature_space(items: DataFrame, blocks: Sequence[Block], weights: Mapping[str, float],
-                        scaling: str = "zscore", max_features: int = 200_000,
-                        stats_cache: dict | None = None) -> FeatureSpace:
-    """Scale, fill and weight the blocks into one dense vector per item.
-
-    A block without a weight is an error; a spare weight is ignored. Blocks
-    are laid out in ``BLOCK_ORDER``, features by name within a block.
-    ``stats_cache`` (block name to statistics) lets several weightings and
-    scalings of the same blocks share one statistics pass per block.
+                        scaling: str = "zscore", stats: DataFrame | None = None) -> FeatureSpace:
+    """Scale, fill and weight the blocks into one sparse vector per item.
+
+    Standardising an indicator block turns its absent features into small
+    negative numbers, the same for every member. Instead of storing them, each
+    member gets two more features. With o the vector of these numbers and b the
+    product of o with what a member does store, they are |o| + b/|o| and b/|o|.
+    The second counts negatively in every inner product, and products then
+    equal those of the full vectors.
+
+    A block without a weight is an error; a spare weight is ignored.
+    ``stats`` are the :func:`feature_statistics` of the same blocks.
     """
     if not blocks:
         raise ValueError("no feature blocks")
     if scaling not in SCALINGS:
         raise ValueError(f"scaling must be one of {SCALINGS}")
-    missing = [b.name for b in blocks if b.name not in weights]
-    if missing:
+    if missing := [b.name for b in blocks if b.name not in weights]:
         raise ValueError(f"no weight for blocks {missing}")
-    order = {name: i for i, name in enumerate(BLOCK_ORDER)}
-    blocks = sorted(blocks, key=lambda b: (order.get(b.name, len(order)), b.name))
-    stats: list[dict] = []
-    dictionary: list[dict] = []
-    cache = stats_cache if stats_cache is not None else {}
-    missing_stats = [b for b in blocks if b.name not in cache]
-    if missing_stats:
-        cache.update(all_block_stats(missing_stats))
-    for bi, block in enumerate(blocks):
-        bstats = cache[block.name]
-        if len(stats) + len(bstats) > max_features:
-            raise ValueError(f"more than {max_features} features; prune the vocabulary")
-        for s in bstats:
-            a, c = _scale_and_offset(s, scaling, float(weights[block.name]))
-            s = {**s, "block_index": bi, "a": a, "c": c}
-            stats.append(s)
-            if a != 0:
-                dictionary.append(s)
-    spark = items.sparkSession
-    d = len(dictionary)
-    index = spark.createDataFrame(
-        [(f["block"], f["feature"], j) for j, f in enumerate(dictionary)],
-        "block string, feature string, j int")
-    cells = None
-    for block in blocks:
-        c = block.cells.select(F.lit(block.name).alias("block"), "movie_id", "feature", "x")
-        cells = c if cells is None else cells.unionByName(c)
-    members = None
-    for bi, block in enumerate(blocks):
-        m = block.members.select("movie_id", F.lit(bi).alias("bi"))
-        members = m if members is None else members.unionByName(m)
-    entries = (cells.join(F.broadcast(index), ["block", "feature"])
-               .groupBy("movie_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("j", "x"))).alias("entries")))
-    member_sets = members.groupBy("movie_id").agg(F.collect_set("bi").alias("blocks"))
-    base = (items.select("movie_id").distinct()
-            .join(member_sets, "movie_id", "left")
-            .join(entries, "movie_id", "left"))
-    if d:
-        a_arr = F.array(*[F.lit(float(f["a"])) for f in dictionary])
-        c_arr = F.array(*[F.lit(float(f["c"])) for f in dictionary])
-        b_arr = F.array(*[F.lit(int(f["block_index"])) for f in dictionary])
-        ind_arr = F.array(*[F.lit(f["kind"] == INDICATOR) for f in dictionary])
-
-        def value(j):
-            x = F.try_element_at(F.col("entries"), j)
-            a, c = F.get(a_arr, j), F.get(c_arr, j)
-            absent = F.when(F.get(ind_arr, j), a * (F.lit(0.0) - c)).otherwise(F.lit(0.0))
-            member = F.coalesce(F.array_contains(F.col("blocks"), F.get(b_arr, j)), F.lit(False))
-            return F.when(member, F.coalesce(a * (x - c), absent)).otherwise(F.lit(0.0))
-
-        vec = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), value)
-    else:
-        vec = F.lit([]).cast(T.ArrayType(T.DoubleType()))
-    vectors = base.select("movie_id", vec.cast(T.ArrayType(T.DoubleType())).alias("vec"))
-    stats_df = spark.createDataFrame(
-        [(s["block"], s["feature"], s["kind"], s["n"], s["mean"], s["sd"], s["min"], s["max"])
-         for s in stats],
-        "block string, feature string, kind string, n long, mean double, sd double, "
-        "min double, max double")
-    membership = members.join(
-        spark.createDataFrame([(i, b.name) for i, b in enumerate(blocks)], "bi int, block string"),
-        "bi").select("movie_id", "block")
-    return FeatureSpace(dictionary, vectors, stats_df, membership)
+    stats = feature_statistics(blocks) if stats is None else stats
+    scales = _scaled(stats, [weights[b.name] for b in blocks], scaling)
+    sums = scales.groupBy("block_no").agg(F.count("*").alias("d"), F.sum("offset").alias("total"), F.sqrt(
+        F.sum(F.col("offset") * F.col("offset"))).alias("length")).collect()  # one row per block
+    lengths = {r.block_no: r.length for r in sums if r.length > 0}
+    width = sum(r.d for r in sums)
+    used = [(i, b) for i, b in enumerate(blocks) if weights[b.name]]
+    none = F.lit(None).cast("double")
+    cells = [b.cells.select(F.lit(i).alias("block_no"), "movie_id", "feature", "x") for i, b in used]
+    rows = [_union(cells).join(scales, ["block_no", "feature"]).select(
+        "movie_id", "block_no", "j", (F.col("factor") * (F.col("x") - F.col("centre")) - F.col("offset")).alias("v"),
+        "offset").where("v <> 0")] if cells else []
+    rows += [b.members.select("movie_id", F.lit(i).alias("block_no"), none.cast("long").alias("j"), none.alias("v"),
+                              none.alias("offset")).distinct() for i, b in used if i in lengths]
+    if not rows:
+        return FeatureSpace(list(blocks), stats, scales, lengths, items.select("movie_id").distinct()
+                            .withColumn("vec", empty()))
+
+    def of_block(numbers: Mapping[int, float]) -> Column:
+        return F.get(F.array(*[F.lit(float(numbers.get(i, 0.0))) for i in range(len(blocks))]), F.col("block_no"))
+
+    length, start = of_block(lengths), F.shiftleft(F.col("block_no").cast("long"), BLOCK_BITS)
+    shift = F.coalesce(F.col("product"), F.lit(0.0)) / length
+    extra = F.when(length > 0, F.array(F.struct(start.alias("j"), (length + shift).alias("v")),
+                                       F.struct((-1 - start).alias("j"), shift.alias("v"))))
+    per_block = (_union(rows).groupBy("movie_id", "block_no").agg(
+        F.collect_list(F.when(F.col("j").isNotNull(), F.struct("j", "v"))).alias("stored"),
+        F.sum(F.col("v") * F.col("offset")).alias("product"), F.coalesce(F.sum("v"), F.lit(0.0)).alias("total"))
+        .select("movie_id", F.concat("stored", F.coalesce(extra, F.array().cast("array<struct<j:bigint,v:double>>")))
+                .alias("cells"), (F.col("total") + of_block({r.block_no: r.total for r in sums})).alias("total")))
+    mean = F.struct(F.lit(TOTAL).alias("j"), (F.sum("total") / F.sqrt(F.lit(float(width)))).alias("v"))
+    packed = (per_block.groupBy("movie_id").agg(F.flatten(F.collect_list("cells")).alias("cells"), mean.alias("mean"))
+              .select("movie_id", F.sort_array(F.concat(F.array("mean"), "cells")).alias("cells"))
+              .select("movie_id", F.struct(F.col("cells.j").alias("j"), F.col("cells.v").alias("v")).alias("vec")))
+    vectors = (items.select("movie_id").distinct().join(packed, "movie_id", "left")
+               .select("movie_id", F.coalesce("vec", empty()).alias("vec")))
+    return FeatureSpace(list(blocks), stats, scales, lengths, vectors)
 
 
 def write_feature_space(space: FeatureSpace, path: str) -> None:
     """Write the feature table, the per-feature statistics and block membership."""
+    members = _union([b.members.select("movie_id", F.lit(b.name).alias("block")).distinct() for b in space.blocks])
     space.long().write.mode("overwrite").parquet(f"{path}/features")
-    space.stats.write.mode("overwrite").parquet(f"{path}/feature_stats")
-    space.membership.write.mode("overwrite").parquet(f"{path}/block_membership")
+    space.stats.drop("block_no", "j").write.mode("overwrite").parquet(f"{path}/feature_stats")
+    members.write.mode("overwrite").parquet(f"{path}/block_membership")

@@ -8,39 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import strip_space
-from reelrank.operators.scoring import pair_score, sum_vectors, top_n, unit
+from reelrank.operators.features import FeatureSpace
+from reelrank.operators.scoring import top_n
+from reelrank.operators.sparse import block_of, empty, shared_products, sum_vectors, unit
 
 
 def recommend_top_n(profiles: DataFrame, vectors: DataFrame, prepared: DataFrame, n: int = 10,
-                    similarity: str = "cosine", count: str = "features",
-                    remove_rated: bool = True) -> DataFrame:
-    """Each user's n best unrated items; exclusion comes before the limit."""
+                    similarity: str = "cosine", remove_rated: bool = True,
+                    sizes: tuple[int, int] | None = None) -> DataFrame:
+    """Each user's n best unrated items; exclusion comes before the limit.
+
+    With similarity 'pearson', ``sizes`` (items, features) divides sums by the
+    number of items instead of features.
+    """
     queries = profiles.select(F.col("user_id").alias("qid"), "vec")
     rated = prepared.select(F.col("user_id").alias("qid"), "movie_id") if remove_rated else None
-    m = vectors.count() if (similarity == "pearson" and count == "items") else None
-    out = top_n(queries, vectors, n, similarity, count, m_items=m, exclude=rated)
+    out = top_n(queries, vectors, n, similarity, sizes, exclude=rated)
     return out.select(F.col("qid").alias("user_id"), "rank", "movie_id", "score")
 
 
-def block_contributions(top: DataFrame, profiles: DataFrame, vectors: DataFrame, dictionary: list[dict],
-                        blocks: list[str]) -> DataFrame:
-    """What each of ``blocks`` adds to the cosine of every row of ``top``; a block without features adds 0.
-
-    A block's features lie side by side in the vectors, in the order of
-    ``dictionary``.
-    """
-    names = [f["block"] for f in dictionary]
-    products = F.zip_with(unit(F.col("p")), unit(F.col("f")), lambda a, b: a * b)
-
-    def part(block: str):
-        own = F.slice("products", names.index(block) + 1, names.count(block)) if block in names else F.array()
-        total = F.aggregate(own.cast("array<double>"), F.lit(0.0), lambda s, x: s + x)
-        return F.struct(F.lit(block).alias("block"), total.alias("contribution"))
-
-    return (top.join(profiles.select("user_id", F.col("vec").alias("p")), "user_id")
-            .join(vectors.select("movie_id", F.col("vec").alias("f")), "movie_id")
-            .select("user_id", "rank", "movie_id", products.alias("products"))
-            .select("user_id", "rank", "movie_id", F.inline(F.array(*[part(b) for b in blocks]))))
+def block_contributions(top: DataFrame, profiles: DataFrame, space: FeatureSpace, blocks: list[str]) -> DataFrame:
+    """What each of ``blocks`` adds to the cosine of every row of ``top``; a block without features adds 0."""
+    names = [b.name for b in space.blocks]
+    parts = (shared_products(top, profiles, space.vectors)
+             .select("user_id", "movie_id", "product", block_of(F.col("j")).alias("block_no"))
+             .groupBy("user_id", "movie_id").agg(*[
+                 F.sum(F.when(F.col("block_no") == names.index(b), F.col("product"))).alias(f"part_{i}")
+                 for i, b in enumerate(blocks)]))
+    each = F.array(*[F.struct(F.lit(b).alias("block"), F.coalesce(f"part_{i}", F.lit(0.0)).alias("contribution"))
+                     for i, b in enumerate(blocks)])
+    return (top.select("user_id", "rank", "movie_id").join(parts, ["user_id", "movie_id"], "left")
+            .select("user_id", "rank", "movie_id", F.inline(each)))
 
 
 def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,17 +90,16 @@ def recommend_by_consensus(members: DataFrame, profiles: DataFrame, vectors: Dat
     sizes = members.groupBy("group_id").agg(F.count("*").alias("k"))
     g = group_profiles(members, profiles).join(sizes, "group_id")
     queries = g.select(F.col("group_id").alias("qid"),
-                       F.transform("vec", lambda x: x / F.col("k")).alias("vec"))
+                       F.struct("vec.j", F.transform("vec.v", lambda x: x / F.col("k")).alias("v")).alias("vec"))
     top = top_n(queries, vectors, n, "item_cosine",
                 exclude=group_exclusions(members, prepared)).select(
         F.col("qid").alias("group_id"), "rank", "movie_id", F.col("score").alias("mean_score"))
-    per_member = (top.join(members, "group_id")
-                  .join(profiles.withColumnRenamed("vec", "p"), "user_id", "left")
-                  .join(vectors.withColumnRenamed("vec", "f"), "movie_id"))
-    return per_member.select(
+    per_member = top.join(members, "group_id")
+    cosines = (shared_products(per_member, profiles, vectors).groupBy("user_id", "movie_id")
+               .agg(F.sum("product").alias("cosine")))
+    return per_member.join(cosines, ["user_id", "movie_id"], "left").select(
         "group_id", "rank", "movie_id", "mean_score", "user_id",
-        F.when(F.col("p").isNull(), F.lit(0.0))
-        .otherwise(pair_score(F.col("p"), F.col("f"))).alias("member_score"))
+        F.coalesce("cosine", F.lit(0.0)).alias("member_score"))
 
 
 def list_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -194,10 +191,8 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
                             ["request_id"], "u")
     seeds = matches.select(F.col("request_id").alias("qid"), "movie_id").distinct()
     # seeds without features leave a zero profile, which scores every item 0
-    width = vectors.select(F.size("vec")).first()
-    zero = F.array_repeat(F.lit(0.0), width[0] if width else 0)
     queries = (answered.join(group_vec, "request_id", "left")
-               .select(F.col("request_id").alias("qid"), F.coalesce("vec", zero).alias("vec")))
+               .select(F.col("request_id").alias("qid"), F.coalesce("vec", empty()).alias("vec")))
     top = top_n(queries, vectors, n, "cosine", exclude=seeds)
     shown = titles if titles is not None else catalog
     titled = top.join(shown.select("movie_id", "title"), "movie_id", "left").select(
@@ -239,25 +234,15 @@ def similar_items(items: DataFrame, vectors: DataFrame, patterns: DataFrame | No
             .select(F.col("qid").alias("pattern_id"), "seed_id", "rank", "movie_id", "score"))
 
 
-def explain_groups(members: DataFrame, profiles: DataFrame, vectors: DataFrame,
-                   prepared: DataFrame, dictionary: list[dict], n: int = 10) -> DataFrame:
+def explain_groups(members: DataFrame, profiles: DataFrame, space: FeatureSpace,
+                   prepared: DataFrame, n: int = 10) -> DataFrame:
     """Per feature: each member's unit profile beside the unit sum of the group's top items.
 
     The top items come from the group ranking without removing rated ones.
     """
-    spark = members.sparkSession
-    names = spark.createDataFrame([(j, f["block"], f["feature"]) for j, f in enumerate(dictionary)],
-                                  "j int, block string, feature string")
     member_rows = (members.join(profiles, "user_id")
-                   .select("group_id", F.col("user_id").cast("string").alias("series"),
-                           unit(F.col("vec")).alias("u")))
-    top = recommend_for_groups(members, profiles, vectors, prepared, n, remove_rated=False)
-    summed = sum_vectors(top.join(vectors, "movie_id"), ["group_id"], "vec")
-    rec = summed.select("group_id", F.lit("recommended").alias("series"),
-                        unit(F.col("vec")).alias("u"))
-    both = member_rows.unionByName(rec)
-    cells = both.select("group_id", "series", F.posexplode("u").alias("j", "value")) \
-        .where(F.col("value") != 0)
-    # feature names: one row per feature of the bounded dictionary
-    return cells.join(F.broadcast(names), "j").select("group_id", "series", "block", "feature",
-                                                      "value")
+                   .select("group_id", F.col("user_id").cast("string").alias("series"), "vec"))
+    top = recommend_for_groups(members, profiles, space.vectors, prepared, n, remove_rated=False)
+    summed = sum_vectors(top.join(space.vectors, "movie_id"), ["group_id"])
+    both = member_rows.unionByName(summed.select("group_id", F.lit("recommended").alias("series"), "vec"))
+    return space.values(both.withColumn("vec", unit(F.col("vec"))), "group_id", "series")

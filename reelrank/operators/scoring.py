@@ -1,7 +1,7 @@
 """Taste profiles and similarity scoring.
 
-Profiles are sums (not means) of rating times item vector, built with a
-(user, position) aggregation that combines map-side.
+Profiles are sums (not means) of rating times item vector, in sparse form
+(see :mod:`reelrank.operators.sparse`).
 
 All-pairs scoring never materialises user-by-item rows. Queries (users,
 groups, seeds) and items are hashed into tiles; every (query tile, item
@@ -11,8 +11,8 @@ top-n (or a histogram of scores). Tile sizes bound the memory of a task
 whatever the data size; with more than one item tile a per-query window
 merges the local lists.
 
-Known pairs (cross-validation, precision at N) are scored where they are,
-with array expressions on the joined rows.
+Known pairs (cross-validation, precision at N) are scored by joins on the
+features that both sides have.
 """
 
 from __future__ import annotations
@@ -26,29 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from reelrank.operators.sparse import sparse_cosines
+from reelrank.operators.sparse import sparse_scores, sum_vectors
 from reelrank.session import materialise
 
 SIMILARITIES = ("cosine", "pearson", "item_cosine", "neg_euclidean")
 ZERO_NORM = 1e-12
 
 
-def sum_vectors(df: DataFrame, keys: list[str], vec: str = "vec", weight: str | None = None,
-                out: str = "vec") -> DataFrame:
-    """(keys..., out): per key, the sum of ``weight`` times the array column ``vec``.
-
-    Uses MLlib's vector ``Summarizer`` as a grouped aggregate: partial sums
-    combine map-side, so a key holding a third of all rows is spread over
-    every task that holds its rows, and no row is exploded per element.
-    """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    v = F.col(vec) if weight is None else F.transform(vec, lambda x: x * F.col(weight))
-    rows = df.select(*keys, array_to_vector(v).alias("_v"))
-    return rows.groupBy(*keys).agg(vector_to_array(Summarizer.sum(F.col("_v"))).alias(out))
-
-
 def user_profiles(ratings: DataFrame, vectors: DataFrame, value: str = "r",
                   key: str | list[str] = "user_id") -> DataFrame:
     """(key..., vec): sum over the key's rated items of ``value`` times the item vector.
@@ -61,15 +45,6 @@ def user_profiles(ratings: DataFrame, vectors: DataFrame, value: str = "r",
     return sum_vectors(joined, keys, "vec", "_r")
 
 
-def assemble_vectors(cells: DataFrame, keys: list[str], pos: str, val: str,
-                     out: str = "vec") -> DataFrame:
-    """Long (key, position, value) cells back to one dense array per key."""
-    return (cells.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(F.col(pos).alias("p"),
-                                                      F.col(val).alias("v")))).alias("_cells"))
-            .select(*keys, F.transform("_cells", lambda e: e["v"]).alias(out)))
-
-
 def unit(vec: Column) -> Column:
     """The vector divided by its length; a zero vector stays zero."""
     norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -77,92 +52,16 @@ def unit(vec: Column) -> Column:
         F.transform(vec, lambda x: x * 0.0))
 
 
-def add_vectors(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.coalesce(x, F.lit(0.0)) + F.coalesce(y, F.lit(0.0)))
-
-
-def _total(v: Column) -> Column:
-    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def with_pair_score(df: DataFrame, p: str, f: str, out: str = "score",
-                    similarity: str = "cosine", count: str = "features",
-                    m_items: int | None = None) -> DataFrame:
-    """Add ``out``: the similarity of array columns ``p`` and ``f`` (0 without spread).
-
-    One projection computes the five sums each similarity needs (p.f,
-    p.p, f.f, sum p, sum f); the score is plain arithmetic on them, so no
-    array is walked more than once per sum.
-    """
-    if similarity not in SIMILARITIES:
-        raise ValueError(f"similarity must be one of {SIMILARITIES}")
-    pc, fc = F.col(p), F.col(f)
-    sums = df.withColumns({
-        "_dot": _total(F.zip_with(pc, fc, lambda x, y: x * y)),
-        "_pp": _total(F.transform(pc, lambda x: x * x)),
-        "_ff": _total(F.transform(fc, lambda x: x * x)),
-        "_sp": _total(pc), "_sf": _total(fc),
-        "_d": F.size(pc).cast("double")})
-    dot, pp, ff, sp, sf, d = (F.col(c) for c in ("_dot", "_pp", "_ff", "_sp", "_sf", "_d"))
-    z2 = F.lit(ZERO_NORM * ZERO_NORM)
-    if similarity == "pearson" and count == "items":
-        sdp = F.sqrt(F.greatest(pp / d - (sp / d) ** 2, F.lit(0.0)))
-        sdf = F.sqrt(F.greatest(ff / d - (sf / d) ** 2, F.lit(0.0)))
-        m = F.lit(float(m_items))
-        score = (dot - sp * sf / m) / (m * (sdp + 1e-7) * (sdf + 1e-7))
-    elif similarity == "pearson":
-        cov, vp, vf = dot - sp * sf / d, pp - sp * sp / d, ff - sf * sf / d
-        score = F.when((vp > z2) & (vf > z2), cov / F.sqrt(vp * vf)).otherwise(F.lit(0.0))
-    else:
-        score = F.when((pp > z2) & (ff > z2), dot / F.sqrt(pp * ff)).otherwise(F.lit(0.0))
-    score = F.when(pc.isNull() | fc.isNull(), F.lit(0.0)).otherwise(score)
-    return sums.withColumn(out, score).drop("_dot", "_pp", "_ff", "_sp", "_sf", "_d")
-
-
-def pair_score(p: Column, f: Column, similarity: str = "cosine", count: str = "features",
-               m_items: int | None = None) -> Column:
-    """Similarity of two equal-length arrays as one expression (for few rows)."""
-    if similarity not in SIMILARITIES:
-        raise ValueError(f"similarity must be one of {SIMILARITIES}")
-    dot = _total(F.zip_with(p, f, lambda x, y: x * y))
-    pp, ff = _total(F.transform(p, lambda x: x * x)), _total(F.transform(f, lambda x: x * x))
-    if similarity == "pearson":
-        d = F.size(p).cast("double")
-        sp, sf = _total(p), _total(f)
-        if count == "items":
-            m = F.lit(float(m_items))
-            sdp = F.sqrt(F.greatest(pp / d - (sp / d) ** 2, F.lit(0.0)))
-            sdf = F.sqrt(F.greatest(ff / d - (sf / d) ** 2, F.lit(0.0)))
-            return (dot - sp * sf / m) / (m * (sdp + 1e-7) * (sdf + 1e-7))
-        dot, pp, ff = dot - sp * sf / d, pp - sp * sp / d, ff - sf * sf / d
-    z2 = F.lit(ZERO_NORM * ZERO_NORM)
-    return F.when((pp > z2) & (ff > z2), dot / F.sqrt(pp * ff)).otherwise(F.lit(0.0))
-
-
-def score_matrix(Q: np.ndarray, I: np.ndarray, similarity: str = "cosine",
-                 count: str = "features", m_items: int | None = None) -> np.ndarray:
-    """Scores of every query row against every item row."""
-    if similarity == "pearson" and count == "items":
-        d = Q.shape[1]
-        sq, si = Q.sum(1), I.sum(1)
-        sdq = np.sqrt(np.maximum((Q * Q).sum(1) / d - (sq / d) ** 2, 0.0))
-        sdi = np.sqrt(np.maximum((I * I).sum(1) / d - (si / d) ** 2, 0.0))
-        m = float(m_items)
-        return (Q @ I.T - np.outer(sq, si) / m) / (m * np.outer(sdq + 1e-7, sdi + 1e-7))
+def score_matrix(Q: np.ndarray, I: np.ndarray, similarity: str = "cosine") -> np.ndarray:
+    """Scores of every dense query row against every dense item row."""
     if similarity == "neg_euclidean":
         sq = (Q * Q).sum(1)[:, None] + (I * I).sum(1)[None, :] - 2.0 * (Q @ I.T)
         return -np.sqrt(np.maximum(sq, 0.0))
-    if similarity == "pearson":
-        Q = Q - Q.mean(1, keepdims=True)
-        I = I - I.mean(1, keepdims=True)
-    ni = np.linalg.norm(I, axis=1)
-    In = np.divide(I, ni[:, None], out=np.zeros_like(I), where=ni[:, None] > ZERO_NORM)
-    if similarity == "item_cosine":
-        # queries are left as they are: a sum of unit profiles scores as a mean of cosines
-        return Q @ In.T
-    nq = np.linalg.norm(Q, axis=1)
-    Qn = np.divide(Q, nq[:, None], out=np.zeros_like(Q), where=nq[:, None] > ZERO_NORM)
-    return Qn @ In.T
+    if similarity != "cosine":
+        raise ValueError("dense vectors are compared by cosine or distance only")
+    lengths = np.outer(np.linalg.norm(Q, axis=1), np.linalg.norm(I, axis=1))
+    able = np.outer(np.linalg.norm(Q, axis=1) > ZERO_NORM, np.linalg.norm(I, axis=1) > ZERO_NORM)
+    return np.divide(Q @ I.T, lengths, out=np.zeros_like(lengths), where=able)
 
 
 def _stack(series: pd.Series, width: int) -> np.ndarray:
@@ -171,15 +70,13 @@ def _stack(series: pd.Series, width: int) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in series])
 
 
-def tile_scores(queries: pd.Series, items: pd.Series, similarity: str, count: str = "features",
-                m_items: int | None = None) -> np.ndarray:
-    """Scores of a tile's queries with its items, whose vectors are both dense arrays or both sparse rows."""
+def tile_scores(queries: pd.Series, items: pd.Series, similarity: str,
+                sizes: tuple[int, int] | None = None) -> np.ndarray:
+    """Scores of a tile's queries with its items, whose vectors are both dense arrays or both sparse."""
     if isinstance(items.iloc[0], dict):
-        if similarity != "cosine":
-            raise ValueError("sparse features are compared by cosine only")
-        return sparse_cosines(queries, items)
+        return sparse_scores(queries, items, similarity, sizes)
     dense = _stack(items, 0)
-    return score_matrix(_stack(queries, dense.shape[1]), dense, similarity, count, m_items)
+    return score_matrix(_stack(queries, dense.shape[1]), dense, similarity)
 
 
 def local_top_n(S: np.ndarray, item_ids: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
@@ -236,12 +133,12 @@ def _tiled(queries: DataFrame, items: DataFrame, tq: int, ti: int):
 
 
 def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosine",
-          count: str = "features", m_items: int | None = None, query_tile: int = 2048,
+          sizes: tuple[int, int] | None = None, query_tile: int = 2048,
           item_tile: int = 8192, exclude: DataFrame | None = None) -> DataFrame:
     """Best ``n`` items per query by (score rounded to 9 places desc, movie_id asc).
 
     ``queries`` has (qid long, vec); ``items`` has (movie_id long, vec); both
-    vectors are dense arrays or sparse rows. ``exclude`` holds (qid, movie_id) pairs to
+    vectors are dense arrays or sparse. ``exclude`` holds (qid, movie_id) pairs to
     leave out. Each excluded pair is sent to the one tile pairing where
     that query meets that item, as an extra row on the item side, so no
     query's excluded list is ever gathered in one place.
@@ -279,7 +176,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
         if idf.empty:
             return empty
         ids = idf["movie_id"].to_numpy(np.int64)
-        S = tile_scores(qpdf["vec"], idf["vec"], similarity, count, m_items)
+        S = tile_scores(qpdf["vec"], idf["vec"], similarity, sizes)
         ex = ipdf[~mask]
         if len(ex):
             qids = qpdf["qid"].to_numpy(np.int64)
@@ -330,7 +227,7 @@ def above_threshold(queries: DataFrame, items: DataFrame, similarity: str = "cos
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(tq - 1)))))
     if exclude is not None:
         ex = exclude.select(F.col("movie_id").cast("long").alias("movie_id"),
-                            F.lit(None).cast("array<double>").alias("vec"),
+                            F.lit(None).cast(items.schema["vec"].dataType).alias("vec"),
                             F.col("qid").cast("long").alias("ex_qid"), F.lit(True).alias("excluded"))
         i = i.unionByName(ex.withColumn("_it", _tile_of("movie_id", ti))
                           .withColumn("_qt", _tile_of("ex_qid", tq)))
@@ -342,8 +239,7 @@ def above_threshold(queries: DataFrame, items: DataFrame, similarity: str = "cos
             return empty
         idf = ipdf[mask].sort_values("movie_id")
         ids = idf["movie_id"].to_numpy(np.int64)
-        I = _stack(idf["vec"], 0)
-        S = score_matrix(_stack(qpdf["vec"], I.shape[1]), I, similarity)
+        S = tile_scores(qpdf["vec"], idf["vec"], similarity)
         R = np.round(S, 9)
         ex = ipdf[~mask]
         if len(ex):

@@ -1,125 +1,93 @@
-"""Sparse item features and taste profiles, for blocks with any number of features.
-
-Standardising an indicator block turns its absent features into small negative
-numbers, the same for every member. Instead of storing them, each member gets
-two more features. With o the vector of these numbers and b the product of o
-with what a member does store, they are |o| + b/|o| and b/|o|. The second
-counts negatively in every inner product, and products then equal those of the
-full vectors. The same holds for sums of items, so profiles are sparse too.
-
-A row is (id, j, v). Features with j below zero are those that count negatively.
-Statistics stay in tables with a row per feature; none pass through the
-driver.
+"""Sparse vectors: how features and taste profiles are stored, summed and compared.
+
+A vector is a struct of ascending feature numbers ``j`` and their values
+``v``; what it lacks is 0. The upper bits of a number name the feature's
+block. Features with a number below zero count negatively in inner products,
+which lets a standardised vector stay sparse (see
+:func:`reelrank.operators.features.build_feature_space`). Sums of such vectors
+keep all inner products, so profiles have the same form.
+
+``TOTAL`` holds the sum of all values over the root of the number of features.
+Cosines leave it out. Counted negatively it centres the vectors, which turns
+their cosine into Pearson's correlation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.quantiles import global_rank
-from reelrank.operators.features import INDICATOR, SCALINGS, Block
-
-#: Squared lengths up to this are rounding residue of a zero vector.
+TOTAL = -(1 << 62)
+BLOCK_BITS = 40
+#: Squared lengths up to this, or up to this share of the summed squares, are rounding residue of a zero vector.
 ZERO_SQUARE = 1e-20
+RESIDUE = 1e-13
 
 
-def sign(j: Column) -> Column:
-    return F.when(j < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+def empty() -> Column:
+    return F.struct(F.array().cast("array<bigint>").alias("j"), F.array().cast("array<double>").alias("v"))
 
 
-def feature_scales(blocks: Sequence[Block], weights: Mapping[str, float], scaling: str) -> DataFrame:
-    """(block_no, feature, factor, centre) of every feature that isn't 0 everywhere.
+def sign(j: Column, similarity: str = "cosine") -> Column:
+    """How a feature counts in inner products."""
+    return (F.when(j == TOTAL, F.lit(-1.0 if similarity == "pearson" else 0.0))
+            .when(j < 0, F.lit(-1.0)).otherwise(F.lit(1.0)))
 
-    A value x becomes factor * (x - centre). The rules are those of the dense
-    feature space: z-scores with sample deviations, ranges, or none.
-    """
-    rows = None
-    for number, block in enumerate(blocks):
-        sizes = block.members.agg(F.countDistinct("movie_id").alias("members"))
-        some = (block.cells.groupBy("feature")
-                .agg(F.count("*").alias("k"), F.avg("x").alias("avg"), F.stddev_samp("x").alias("sd"),
-                     F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2"), F.min("x").alias("low"),
-                     F.max("x").alias("high"))
-                .join(F.broadcast(sizes), how="cross")  # one row
-                .withColumn("weight", F.lit(float(weights[block.name]))))
-        if block.kind == INDICATOR:
-            n, zeros = F.col("members"), F.col("k") < F.col("members")
-            spread = F.greatest(F.try_divide(F.col("s2") - F.col("s1") * F.col("s1") / n, n - 1), F.lit(0.0))
-            some = (some.withColumns({"avg": F.col("s1") / n, "sd": F.when(n > 1, F.sqrt(spread))})
-                    .withColumns({"low": F.when(zeros, F.least("low", F.lit(0.0))).otherwise(F.col("low")),
-                                  "high": F.when(zeros, F.greatest("high", F.lit(0.0))).otherwise(F.col("high"))}))
-        some = some.withColumn("block_no", F.lit(number))
-        rows = some if rows is None else rows.unionByName(some)
-    width, centre = {"zscore": (F.col("sd"), F.col("avg")), "minmax": (F.col("high") - F.col("low"), F.col("low")),
-                     "none": (F.when(F.greatest(F.abs("low"), F.abs("high")) > 0, F.lit(1.0)), F.lit(0.0))}[scaling]
-    return (rows.withColumns({"factor": F.try_divide(F.col("weight"), width), "centre": centre})
-            .where("factor > 0").select("block_no", "feature", "factor", "centre"))
-
-
-def sparse_features(blocks: Sequence[Block], weights: Mapping[str, float], scaling: str = "zscore") -> DataFrame:
-    """(movie_id, j, v): scaled, weighted features of the blocks' members; everything absent is 0.
-
-    Inner products, lengths and cosines equal those of the dense feature
-    space with the same blocks, weights and scaling. A block without a weight
-    is an error.
+
+def block_of(j: Column) -> Column:
+    return F.shiftright(F.when(j < 0, -1 - j).otherwise(j), BLOCK_BITS)
+
+
+def is_length(square: Column, gross: Column) -> Column:
+    """Whether a squared length is more than the rounding residue of a zero vector."""
+    return (square > ZERO_SQUARE) & (square > RESIDUE * gross)
+
+
+def cells_of(df: DataFrame, *keys: str, vec: str = "vec") -> DataFrame:
+    """(keys..., j, v): a row for each stored value of the vectors."""
+    return df.select(*keys, F.inline(F.arrays_zip(F.col(f"{vec}.j"), F.col(f"{vec}.v"))).alias("j", "v"))
+
+
+def pack(cells: DataFrame, *keys: str) -> DataFrame:
+    """(keys..., vec) from (keys..., j, v), where a null ``j`` only keeps its key."""
+    one = F.when(F.col("j").isNotNull(), F.struct("j", "v"))
+    return (cells.groupBy(*keys).agg(F.sort_array(F.collect_list(one)).alias("_cells"))
+            .select(*keys, F.struct(F.col("_cells.j").alias("j"), F.col("_cells.v").alias("v")).alias("vec")))
+
+
+def sum_vectors(df: DataFrame, keys: list[str], vec: str = "vec", weight: str | None = None) -> DataFrame:
+    """(keys..., vec): per key, the sum of ``weight`` times the vectors.
+
+    Values are summed per key and feature, map-side first, so a key that
+    holds a third of all rows spreads over as many tasks as it has features.
     """
-    if scaling not in SCALINGS:
-        raise ValueError(f"scaling must be one of {SCALINGS}")
-    if missing := [b.name for b in blocks if b.name not in weights]:
-        raise ValueError(f"no weight for blocks {missing}")
-    blocks = [b for b in blocks if weights[b.name]]
-    if not blocks:
-        raise ValueError("no feature blocks with a weight")
-    scales = global_rank(feature_scales(blocks, weights, scaling), [F.col("block_no"), F.col("feature")], "j")
-    cells = members = None
-    for number, block in enumerate(blocks):
-        own = block.cells.select(F.lit(number).alias("block_no"), "movie_id", "feature", "x")
-        cells = own if cells is None else cells.unionByName(own)
-        if block.kind == INDICATOR:
-            some = block.members.select("movie_id", F.lit(number).alias("block_no")).distinct()
-            members = some if members is None else members.unionByName(some)
-    indicators = [number for number, block in enumerate(blocks) if block.kind == INDICATOR]
-    absent = F.when(F.col("block_no").isin(indicators), -F.col("factor") * F.col("centre")).otherwise(F.lit(0.0))
-    scales = scales.withColumn("offset", absent)
-    stored = cells.join(scales, ["block_no", "feature"]).select(
-        "movie_id", "block_no", (F.col("j") + len(blocks)).alias("j"),
-        (F.col("factor") * (F.col("x") - F.col("centre")) - F.col("offset")).alias("v"), "offset")
-    plain = stored.select("movie_id", "j", "v").where("v <> 0")
-    if members is None:
-        return plain
-    lengths = scales.groupBy("block_no").agg(F.sqrt(F.sum(F.col("offset") * F.col("offset"))).alias("length"))
-    products = (stored.where("offset <> 0").groupBy("movie_id", "block_no")
-                .agg(F.sum(F.col("v") * F.col("offset")).alias("product")))
-    shift = F.coalesce(F.col("product"), F.lit(0.0)) / F.col("length")
-    extra = (members.join(F.broadcast(lengths.where("length > 0")), "block_no")  # one row per block
-             .join(products, ["movie_id", "block_no"], "left")
-             .select("movie_id", F.inline(F.array(
-                 F.struct(F.col("block_no").cast("long").alias("j"), (F.col("length") + shift).alias("v")),
-                 F.struct((-1 - F.col("block_no")).cast("long").alias("j"), shift.alias("v"))))))
-    return plain.unionByName(extra)
-
-
-def sparse_profiles(ratings: DataFrame, features: DataFrame, value: str = "r") -> DataFrame:
-    """(user_id, j, v): sums of ``value`` times the features of the user's rated movies."""
-    return (ratings.select("user_id", "movie_id", F.col(value).cast("double").alias("_r")).where("_r <> 0")
-            .join(features, "movie_id").groupBy("user_id", "j").agg(F.sum(F.col("_r") * F.col("v")).alias("v")))
-
-
-def as_vectors(ids: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """(key, vec): the features of every one of ``ids`` as arrays of numbers and values, for tiled scoring."""
-    packed = (rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("cells"))
-              .select(key, F.struct(F.col("cells.j").alias("j"), F.col("cells.v").alias("v")).alias("vec")))
-    none = F.struct(F.array().cast("array<bigint>").alias("j"), F.array().cast("array<double>").alias("v"))
-    return ids.select(key).distinct().join(packed, key, "left").select(key, F.coalesce("vec", none).alias("vec"))
-
-
-def score_rated(rated: DataFrame, features: DataFrame, folds: int) -> DataFrame:
-    """Add ``cv_score`` and ``split_score``, the cosines of each rated pair, to ``rated``.
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    cells = df.select(*keys, w.alias("_w"), F.inline_outer(
+        F.arrays_zip(F.col(f"{vec}.j"), F.col(f"{vec}.v"))).alias("j", "v"))
+    return pack(cells.groupBy(*keys, "j").agg(F.sum(F.col("_w") * F.col("v")).alias("v")), *keys)
+
+
+def unit(vec: Column) -> Column:
+    """The vector divided by its length; a zero vector becomes empty."""
+    gross = F.aggregate(vec["v"], F.lit(0.0), lambda total, v: total + v * v)
+    return F.aggregate(
+        F.zip_with(vec["j"], vec["v"], lambda j, v: sign(j) * v * v), F.lit(0.0), lambda total, x: total + x,
+        lambda square: F.when(is_length(square, gross), F.struct(
+            vec["j"].alias("j"), F.transform(vec["v"], lambda v: v / F.sqrt(square)).alias("v"))).otherwise(empty()))
+
+
+def shared_products(pairs: DataFrame, profiles: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(user_id, movie_id, j, product): what each feature adds to the cosine of the given pairs."""
+    tastes = cells_of(profiles.select("user_id", unit(F.col("vec")).alias("vec")), "user_id").withColumnRenamed("v", "p")
+    movies = cells_of(vectors.select("movie_id", unit(F.col("vec")).alias("vec")), "movie_id")
+    return (pairs.select("user_id", "movie_id").distinct().join(movies, "movie_id").join(tastes, ["user_id", "j"])
+            .select("user_id", "movie_id", "j", (sign(F.col("j")) * F.col("p") * F.col("v")).alias("product")))
+
+
+def score_rated(rated: DataFrame, vectors: DataFrame, folds: int, similarity: str = "cosine") -> DataFrame:
+    """Add ``cv_score`` and ``split_score``, the similarities of each rated pair, to ``rated``.
 
     ``rated`` has user_id, movie_id, r, a ``fold`` (0 to ``folds`` - 1, or
     null) and ``train``. A row's cv_score goes by the user's rows of all
@@ -128,6 +96,8 @@ def score_rated(rated: DataFrame, features: DataFrame, folds: int) -> DataFrame:
     pair, so no row ever holds a whole vector and an active user spreads over
     as many tasks as there are features.
     """
+    features = cells_of(vectors, "movie_id")
+    counts = sign(F.col("j"), similarity)
     weighed = F.col("r") * F.col("v")
     parts = [F.sum(F.when(F.col("fold") == f, weighed).otherwise(0.0)).alias(f"part_{f}") for f in range(folds)]
     profiles = (rated.where("r <> 0").join(features, "movie_id").groupBy("user_id", "j")
@@ -135,60 +105,111 @@ def score_rated(rated: DataFrame, features: DataFrame, folds: int) -> DataFrame:
                 .withColumn("total", sum((F.col(f"part_{f}") for f in range(folds)), F.lit(0.0)))
                 .select("user_id", "j", "given", F.array(*[F.col("total") - F.col(f"part_{f}") for f in range(folds)])
                         .alias("others")))
-    lengths = profiles.groupBy("user_id").agg(
-        F.array(*[F.sum(sign(F.col("j")) * F.col("others")[f] * F.col("others")[f]) for f in range(folds)])
-        .alias("others_square"), F.sum(sign(F.col("j")) * F.col("given") * F.col("given")).alias("given_square"))
-    squares = features.groupBy("movie_id").agg(F.sum(sign(F.col("j")) * F.col("v") * F.col("v")).alias("square"))
-    own = sign(F.col("j")) * F.col("v")
+
+    def lengths(value: Column) -> Column:
+        return F.struct(F.sum(counts * value * value).alias("square"), F.sum(value * value).alias("gross"))
+
+    users = profiles.groupBy("user_id").agg(F.array(*[lengths(F.col("others")[f]) for f in range(folds)]).alias("others_length"),
+                                            lengths(F.col("given")).alias("given_length"))
+    movies = features.groupBy("movie_id").agg(lengths(F.col("v")).alias("length"))
+    own = counts * F.col("v")
     products = (rated.select("user_id", "movie_id", "fold").join(features, "movie_id").join(profiles, ["user_id", "j"])
                 .groupBy("user_id", "movie_id")
                 .agg(F.sum(own * F.get("others", F.col("fold"))).alias("cv_product"),
                      F.sum(own * F.col("given")).alias("split_product")))
 
-    def cosine(product: str, length: Column) -> Column:
-        known = (length > ZERO_SQUARE) & (F.col("square") > ZERO_SQUARE)
-        return F.coalesce(F.when(known, F.col(product) / F.sqrt(length * F.col("square"))), F.lit(0.0))
+    def score(product: str, length: Column) -> Column:
+        known = is_length(length["square"], length["gross"]) & is_length(F.col("length.square"), F.col("length.gross"))
+        return F.coalesce(F.when(known, F.col(product) / F.sqrt(length["square"] * F.col("length.square"))), F.lit(0.0))
 
-    return (rated.join(products, ["user_id", "movie_id"], "left").join(lengths, "user_id", "left")
-            .join(squares, "movie_id", "left")
-            .withColumns({"cv_score": cosine("cv_product", F.get("others_square", F.col("fold"))),
-                          "split_score": cosine("split_product", F.col("given_square"))})
+    return (rated.join(products, ["user_id", "movie_id"], "left").join(users, "user_id", "left")
+            .join(movies, "movie_id", "left")
+            .withColumns({"cv_score": score("cv_product", F.get("others_length", F.col("fold"))),
+                          "split_score": score("split_product", F.col("given_length"))})
             .select(*rated.columns, "cv_score", "split_score"))
 
 
-def sparse_cosines(queries: pd.Series, items: pd.Series, at_once: int = 128, cells_at_once: int = 1 << 15) -> np.ndarray:
-    """Cosines of every query with every item, over an index from features to the items' values.
+def _flat(rows: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature number and value of every stored value."""
+    sizes = [len(row["j"]) for row in rows]
+    numbers = np.concatenate([np.asarray(row["j"], dtype=np.int64) for row in rows])
+    return np.repeat(np.arange(len(rows)), sizes), numbers, np.concatenate([np.asarray(row["v"], float) for row in rows])
+
+
+def _squares(rows: np.ndarray, signs: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Squared lengths, 0 for what is only rounding residue."""
+    square = np.bincount(rows, signs * values * values, count)
+    gross = np.bincount(rows, values * values, count)
+    return np.where((square > ZERO_SQUARE) & (square > RESIDUE * gross), square, 0.0)
 
-    Queries are laid out over the features that the items have, a few at a
-    time; each item then reads only its own features' rows.
+
+def _products(queries: tuple, items: tuple, shape: tuple[int, int], at_once: int = 128,
+              cells_at_once: int = 1 << 15) -> np.ndarray:
+    """Inner products of sparse rows (row, feature number, value); ``items`` carry the signs.
+
+    Features that many items have are laid out as matrices. For the others
+    each item reads only its own features' values, for some queries at a time.
     """
-    lengths = np.array([len(row["j"]) for row in items], dtype=np.int64)
-    out = np.zeros((len(queries), len(items)))
-    filled = np.flatnonzero(lengths)
-    if not len(filled):
+    (q_rows, q_numbers, q_values), (i_rows, i_numbers, i_values) = queries, items
+    out = np.zeros(shape)
+    index, places, uses = np.unique(i_numbers, return_inverse=True, return_counts=True)
+    if not len(index) or not len(q_numbers):
+        return out
+    common = uses * 64 >= shape[1]
+    column = np.where(common, np.cumsum(common), np.cumsum(~common)) - 1
+    at = np.minimum(np.searchsorted(index, q_numbers), len(index) - 1)
+    known = index[at] == q_numbers
+    q_rows, at, q_values = q_rows[known], at[known], q_values[known]
+
+    q_own, i_own = common[at], common[places]
+    left, right = np.zeros((shape[0], common.sum())), np.zeros((common.sum(), shape[1]))
+    left[q_rows[q_own], column[at[q_own]]] = q_values[q_own]
+    right[column[places[i_own]], i_rows[i_own]] = i_values[i_own]
+    out += left @ right
+
+    q_rows, at, q_values = q_rows[~q_own], column[at[~q_own]], q_values[~q_own]
+    filled, starts = np.unique(i_rows[~i_own], return_index=True)
+    places, i_values = column[places[~i_own]], i_values[~i_own]
+    if not len(filled) or not len(q_rows):
         return out
-    numbers = np.concatenate([np.asarray(items.iloc[i]["j"], dtype=np.int64) for i in filled])
-    values = np.concatenate([np.asarray(items.iloc[i]["v"], dtype=float) for i in filled])
-    starts = np.cumsum(lengths[filled]) - lengths[filled]
-    squares = np.add.reduceat(np.where(numbers < 0, -1.0, 1.0) * values * values, starts)
-    index, places = np.unique(numbers, return_inverse=True)
-    values = np.where(numbers < 0, -values, values)
-    # items in groups of bounded size
     cuts = [0, *np.flatnonzero(np.diff(starts // cells_at_once)) + 1, len(filled)]
-    for first in range(0, len(queries), at_once):
-        some = queries.iloc[first:first + at_once]
-        table, length = np.zeros((len(index), len(some))), np.zeros(len(some))
-        for column, row in enumerate(some):
-            j, v = np.asarray(row["j"], dtype=np.int64), np.asarray(row["v"], dtype=float)
-            length[column] = (np.where(j < 0, -1.0, 1.0) * v * v).sum()
-            at = np.minimum(np.searchsorted(index, j), len(index) - 1)
-            known = index[at] == j
-            table[at[known], column] = v[known]
+    for first in range(0, shape[0], at_once):
+        own = slice(*np.searchsorted(q_rows, [first, first + at_once]))
+        table = np.zeros(((~common).sum(), min(at_once, shape[0] - first)))
+        table[at[own], q_rows[own] - first] = q_values[own]
         for a, b in zip(cuts, cuts[1:]):
-            begin, end = starts[a], starts[b] if b < len(filled) else len(numbers)
-            products = np.add.reduceat(table[places[begin:end]] * values[begin:end, None], starts[a:b] - begin, axis=0)
-            scale = np.outer(squares[a:b], length)
-            able = (squares[a:b, None] > ZERO_SQUARE) & (length > ZERO_SQUARE)
-            out[first:first + len(some), filled[a:b]] = np.divide(
-                products, np.sqrt(np.maximum(scale, 0)), out=np.zeros_like(products), where=able).T
+            cells = slice(starts[a], starts[b] if b < len(filled) else len(places))
+            sums = np.add.reduceat(table[places[cells]] * i_values[cells, None], starts[a:b] - starts[a], axis=0)
+            out[first:first + table.shape[1], filled[a:b]] += sums.T
     return out
+
+
+def sparse_scores(queries: pd.Series, items: pd.Series, similarity: str = "cosine",
+                  sizes: tuple[int, int] | None = None) -> np.ndarray:
+    """Similarities of every query with every item.
+
+    ``sizes``, the numbers of items and of features, asks for Pearson's
+    correlation with sums divided by the number of items.
+    """
+    q_rows, q_numbers, q_values = _flat(queries)
+    i_rows, i_numbers, i_values = _flat(items)
+    of_total = -1.0 if similarity == "pearson" and sizes is None else 0.0
+
+    def signs(numbers: np.ndarray) -> np.ndarray:
+        return np.where(numbers == TOTAL, of_total, np.where(numbers < 0, -1.0, 1.0))
+
+    q_square = _squares(q_rows, signs(q_numbers), q_values, len(queries))
+    i_square = _squares(i_rows, signs(i_numbers), i_values, len(items))
+    products = _products((q_rows, q_numbers, q_values), (i_rows, i_numbers, signs(i_numbers) * i_values),
+                         (len(queries), len(items)))
+    if similarity == "pearson" and sizes is not None:
+        m, d = sizes
+        q_total = np.bincount(q_rows, np.where(q_numbers == TOTAL, q_values, 0.0), len(queries))
+        i_total = np.bincount(i_rows, np.where(i_numbers == TOTAL, i_values, 0.0), len(items))
+        q_spread = np.sqrt(np.maximum(q_square - q_total ** 2, 0.0) / d) + 1e-7
+        i_spread = np.sqrt(np.maximum(i_square - i_total ** 2, 0.0) / d) + 1e-7
+        return (products - np.outer(q_total, i_total) * d / m) / (m * np.outer(q_spread, i_spread))
+    # a mean of unit profiles is left as it is: its product is then the mean of their cosines
+    q_scale = np.where(q_square > 0, 1.0, 0.0) if similarity == "item_cosine" else np.sqrt(q_square)
+    scale = np.outer(q_scale, np.sqrt(i_square))
+    return np.divide(products, scale, out=np.zeros_like(products), where=scale > 0)

@@ -160,4 +160,4 @@ def explain_groups(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     ws = Workspace(spark, tables_dir)
     members = panel(ws).select("group_id", "user_id").distinct()
     space = ws.hybrid
-    return _explain(members, ws.profiles(space), space.vectors, ws.prepared, space.dictionary, n)
+    return _explain(members, ws.profiles(space), space, ws.prepared, n)

@@ -1,7 +1,7 @@
 """Evaluation jobs: cutoff, folds, CV precision, precision at N, novelty and sweeps.
 
 Every configuration of a sweep shares the workspace's fold assignment,
-given-k split, popularity table and per-block feature statistics; only the
+given-k split, popularity table and feature statistics; only the
 scaled vectors, the profiles and the metrics are rebuilt per configuration.
 """
 
@@ -15,7 +15,7 @@ from reelrank.operators import evaluation as ev
 from reelrank.operators import features as feat
 from reelrank.operators.recommend import recommend_top_n
 from reelrank.operators.scoring import all_pairs_quantile, user_profiles
-from reelrank.operators.sparse import as_vectors, score_rated, sparse_features, sparse_profiles
+from reelrank.operators.sparse import score_rated
 from reelrank.operators.text import ngram_tfidf_block
 from reelrank.operators.vectors import of_common_length, pool_token_vectors
 from reelrank.plans.workspace import Workspace, persist
@@ -34,15 +34,29 @@ def cutoff(ws: Workspace, space: feat.FeatureSpace, scale: str = "ternary",
 def metrics(ws: Workspace, space: feat.FeatureSpace, scale: str = "ternary",
             similarity: str = "cosine", n: int = 10) -> ev.Metrics:
     """CV precision (mean, sd), precision at n and novelty of one configuration."""
+    return metrics_and_lists(ws, space, scale, similarity, n)[0]
+
+
+def metrics_and_lists(ws: Workspace, space: feat.FeatureSpace, scale: str = "ternary",
+                      similarity: str = "cosine", n: int = 10) -> tuple[ev.Metrics, DataFrame]:
+    """The metrics of one configuration and its lists (user_id, rank, movie_id, score).
+
+    One pass over the rated pairs scores them for all folds and for the split.
+    """
     col = SCALE_COLUMNS.get(scale, scale)
     _, cut = cutoff(ws, space, col, similarity)
-    cv = ev.cv_precision(ws.prepared, ws.folds, space.vectors, cut if cut is not None else 0.0,
-                         col, similarity).where(F.col("fold") == -1).first()
-    pan = ev.precision_at_n(ws.prepared, ws.split, space.vectors, n, col, similarity).first()
-    recs = recommend_top_n(ws.profiles(space, col), space.vectors, ws.prepared, n, similarity)
-    nov = ev.novelty(recs, ws.popularity).first()
-    return ev.Metrics(cv["precision"] if cv else None, cv["sd"] if cv else None,
-                      pan["precision"], nov["novelty"])
+    lists = persist(recommend_top_n(ws.profiles(space, col), space.vectors, ws.prepared, n, similarity))
+    rated = (ws.prepared.select("user_id", "movie_id", F.col(col).cast("double").alias("r"), "binary")
+             .join(ws.folds, ["user_id", "movie_id"], "left").join(ws.split, ["user_id", "movie_id"]))
+    scored = persist(score_rated(rated, space.vectors, 5, similarity))
+    cv = ev.fold_precision(scored.where("fold is not null").select(
+        "fold", F.col("binary").alias("good"), F.round("cv_score", 9).alias("score")), cut or 0.0)
+    users = ev.eligible_users(ws.prepared, ws.split, n).select("user_id")
+    test = (scored.where(~F.col("train")).join(users, "user_id", "left_semi")
+            .select("user_id", "movie_id", "binary", F.round("split_score", 9).alias("score")))
+    overall = cv.where(F.col("fold") == -1).first()
+    return ev.Metrics(overall["precision"], overall["sd"], ev.precision_of_ranked(test, n).first()["precision"],
+                      ev.novelty(lists, ws.popularity).first()["novelty"]), lists
 
 
 def score_cutoff(spark: SparkSession, tables_dir: str, q: float = 0.6) -> DataFrame:
@@ -198,7 +212,7 @@ def dimension_sweep(spark: SparkSession, tables_dir: str,
     tfidf = ws.tfidf()
     for k in svd_sizes:
         block = feat.long_vector_block("svd", svd_block(tfidf, k))
-        space = feat.build_feature_space(ws.items, [block], {"svd": 1.0}, "zscore")
+        space = ws.feature_space({"svd": 1.0}, extra_blocks=[block])
         m = metrics(ws, space)
         rows.append(("svd", k, m.cv_precision, m.precision_at_10, m.novelty))
     return spark.createDataFrame(rows, "method string, k int, cv_precision double, "
@@ -224,27 +238,6 @@ def text_block(ws: Workspace, name: str) -> feat.Block:
     return feat.long_vector_block(name, persist(values))
 
 
-def sparse_metrics(ws: Workspace, features: DataFrame, n: int = 10, scale: str = "ternary"
-                   ) -> tuple[ev.Metrics, DataFrame]:
-    """The metrics of a model on sparse features, and its lists (user_id, rank, movie_id, score)."""
-    features = persist(features)
-    prepared = ws.prepared.select("user_id", "movie_id", F.col(scale).cast("double").alias("r"), "binary")
-    profiles = persist(as_vectors(prepared, sparse_profiles(prepared, features), "user_id"))
-    vectors = persist(as_vectors(ws.items, features, "movie_id"))
-    _, cut = all_pairs_quantile(profiles.select(F.col("user_id").alias("qid"), "vec"), vectors, 0.6)
-    lists = persist(recommend_top_n(profiles, vectors, ws.prepared, n))
-    rated = prepared.join(ws.folds, ["user_id", "movie_id"], "left").join(ws.split, ["user_id", "movie_id"])
-    scored = persist(score_rated(rated, features, 5))
-    cv = ev.fold_precision(scored.where("fold is not null").select(
-        "fold", F.col("binary").alias("good"), F.round("cv_score", 9).alias("score")), cut or 0.0)
-    users = ev.eligible_users(ws.prepared, ws.split, n).select("user_id")
-    test = (scored.where(~F.col("train")).join(users, "user_id", "left_semi")
-            .select("user_id", "movie_id", "binary", F.round("split_score", 9).alias("score")))
-    overall = cv.where(F.col("fold") == -1).first()
-    return ev.Metrics(overall["precision"], overall["sd"], ev.precision_of_ranked(test, n).first()["precision"],
-                      ev.novelty(lists, ws.popularity).first()["novelty"]), lists
-
-
 TEXT_BLOCKS = ("words", "ngrams", "token_start", "token_mean")
 
 
@@ -256,7 +249,7 @@ def evaluate_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     rows = []
     for name in TEXT_BLOCKS:
-        m, _ = sparse_metrics(ws, sparse_features([text_block(ws, name)], {name: 1.0}))
+        m = metrics(ws, ws.feature_space({name: 1.0}, extra_blocks=[text_block(ws, name)]))
         rows.append((name, m.cv_precision, m.cv_sd, m.precision_at_10, m.novelty))
     return spark.createDataFrame(rows, "model string, cv_precision double, cv_sd double, "
                                        "precision_at_10 double, novelty double")
@@ -275,7 +268,7 @@ def hybrid_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         text = {"none": [], "embedding": ws.blocks(["embedding"])}[name] if name in ("none", "embedding") else [
             text_block(ws, name)]
         weights = others | {block.name: feat.TUNED_WEIGHTS["embedding"] for block in text}
-        m, lists = sparse_metrics(ws, sparse_features([*ws.blocks(list(others)), *text], weights))
+        m, lists = metrics_and_lists(ws, ws.feature_space(weights, blocks=list(others), extra_blocks=text))
         without = lists if without is None else without
         both = lists.join(without.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi").count()
         total = lists.count()

@@ -206,7 +206,7 @@ def random_block(spark: SparkSession, tables_dir: str, dims: int = 3, seed: int
 def build_feature_matrix(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The tuned hybrid feature matrix in long form (non-zero values only)."""
-    space = Workspace(spark, tables_dir).hybrid
+    space = Workspace(spark, tables_dir).feature_space(blocks=list(TUNED_WEIGHTS))
     if out_dir:
         write_feature_space(space, out_dir)
     return space.long()
@@ -249,7 +249,7 @@ def explain_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -
     profiles = ws.profiles(space)
     top = rec.recommend_top_n(profiles, space.vectors, ws.prepared, n)
     blocks = [name for name, weight in TUNED_WEIGHTS.items() if weight > 0]
-    return rec.block_contributions(top, profiles, space.vectors, space.dictionary, blocks)
+    return rec.block_contributions(top, profiles, space, blocks)
 
 
 def recommendation_changes(spark: SparkSession, tables_dir: str, since: int = 1672531200, n: int = 10,
@@ -274,7 +274,8 @@ def pearson_recommend(spark: SparkSession, tables_dir: str, n: int = 10,
                       count: str = "features") -> DataFrame:
     ws = Workspace(spark, tables_dir)
     space = ws.hybrid
-    return rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n, "pearson", count)
+    sizes = (space.vectors.count(), space.d) if count == "items" else None
+    return rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n, "pearson", sizes=sizes)
 
 
 def group_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,

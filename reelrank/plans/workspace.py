@@ -157,18 +157,23 @@ class Workspace:
 
     def feature_space(self, weights=None, scaling: str = "zscore", blocks=None,
                       embedding_k: int | None = None, extra_blocks=()) -> feat.FeatureSpace:
-        """Scaled, weighted item vectors; built once per distinct configuration."""
+        """Scaled, weighted item vectors; built once per distinct configuration.
+
+        Blocks without a weight are built only if ``blocks`` names them.
+        """
         weights = dict(weights or feat.TUNED_WEIGHTS)
-        names = blocks or [b for b in feat.BLOCK_ORDER if b in weights]
+        names = blocks or [b for b in feat.BLOCK_ORDER if weights.get(b)]
         k = embedding_k or self.embedding_k
         key = (tuple(sorted(weights.items())), scaling, tuple(names), k,
                tuple(id(b) for b in extra_blocks))
         self._extra_blocks.extend(extra_blocks)  # kept, so that their ids stay theirs
         if key not in self._spaces:
-            stats = self._stats.setdefault(k, {})
-            space = feat.build_feature_space(self.items,
-                                             self.blocks(names, embedding_k) + list(extra_blocks),
-                                             weights, scaling, stats_cache=stats)
+            parts = self.blocks(names, embedding_k) + list(extra_blocks)
+            # weightings and scalings of the same blocks share their statistics
+            known = tuple(id(b) for b in parts)
+            if known not in self._stats:
+                self._stats[known] = persist(feat.feature_statistics(parts))
+            space = feat.build_feature_space(self.items, parts, weights, scaling, self._stats[known])
             space.vectors = persist(space.vectors)
             self._spaces[key] = space
         return self._spaces[key]

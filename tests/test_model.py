@@ -12,6 +12,7 @@ from reelrank.operators import evaluation as ev
 from reelrank.operators import features as feat
 from reelrank.operators import recommend as rec
 from reelrank.operators.ratings import sample_users
+from reelrank.operators.sparse import unit
 from reelrank.plans import evaluate, jobs
 from reelrank.plans.workspace import Workspace
 
@@ -26,6 +27,17 @@ def dense(vectors_df) -> tuple[np.ndarray, np.ndarray]:
     return pdf["movie_id"].to_numpy(np.int64), np.vstack([np.asarray(v, float) for v in pdf["vec"]])
 
 
+def dense_space(space) -> tuple[np.ndarray, np.ndarray]:
+    """Movie ids and the full matrix of all their features."""
+    ids = np.sort(space.vectors.select("movie_id").toPandas()["movie_id"].to_numpy(np.int64))
+    cells = space.long().toPandas()
+    names = cells["block"] + "/" + cells["feature"]
+    columns = {name: i for i, name in enumerate(sorted(names.unique()))}
+    full = np.zeros((len(ids), len(columns)))
+    full[np.searchsorted(ids, cells["movie_id"]), names.map(columns)] = cells["value"]
+    return ids, full
+
+
 def cosine_rows(P: np.ndarray, F_: np.ndarray) -> np.ndarray:
     pn = np.linalg.norm(P, axis=1, keepdims=True)
     fn = np.linalg.norm(F_, axis=1, keepdims=True)
@@ -65,7 +77,7 @@ def test_feature_matrix_follows_the_scaling_rules(ws):
 
 def test_top_n_matches_dense_scores(ws):
     space = ws.hybrid
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     prepared = ws.prepared.select("user_id", "movie_id", "ternary").toPandas()
     got = rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, 10).toPandas()
     users = sorted(prepared["user_id"].unique())[:60]
@@ -86,7 +98,7 @@ def test_top_n_matches_dense_scores(ws):
 def test_consensus_ranking_equals_group_ranking_for_pairs(ws):
     space = ws.hybrid
     prof = ws.profiles(space)
-    nonzero = prof.where(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x) > 1e-9)
+    nonzero = prof.where(F.size(unit(F.col("vec"))["j"]) > 0)
     members = rec.pair_groups(ws.prepared).join(nonzero.select("user_id"), "user_id", "left_semi")
     full = members.groupBy("group_id").count().where("count = 2").select("group_id")
     members = members.join(full, "group_id", "left_semi")
@@ -190,7 +202,7 @@ def test_cv_precision_matches_dense_folds(ws):
     space = ws.hybrid
     cut = 0.0
     got = ev.cv_precision(ws.prepared, ws.folds, space.vectors, cut).toPandas().set_index("fold")
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     pos = {m: i for i, m in enumerate(ids)}
     rows = ws.prepared.join(ws.folds, ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "fold", "ternary", "binary").toPandas()
@@ -212,6 +224,48 @@ def test_cv_precision_matches_dense_folds(ws):
         assert got.loc[f, "good"] == good
 
 
+@pytest.mark.parametrize("similarity", ["cosine", "pearson"])
+def test_precision_at_n_matches_dense_lists(ws, similarity):
+    got = ev.precision_at_n(ws.prepared, ws.split, ws.hybrid.vectors, 3, similarity=similarity).first()
+    ids, movies = dense_space(ws.hybrid)
+    rows = ws.prepared.join(ws.split, ["user_id", "movie_id"]).select(
+        "user_id", "movie_id", "ternary", "binary", "train").toPandas()
+    good = []
+    for _, own in rows.groupby("user_id"):
+        train, test = own[own["train"]], own[~own["train"]]
+        if not (test["binary"].sum() > 3 and (test["binary"] == 0).sum() > 3):
+            continue
+        p = train["ternary"].to_numpy() @ movies[np.searchsorted(ids, train["movie_id"])]
+        f = movies[np.searchsorted(ids, test["movie_id"])]
+        if similarity == "pearson":
+            p, f = p - p.mean(), f - f.mean(1, keepdims=True)
+        order = np.lexsort((test["movie_id"], -np.round(cosine_rows(p[None, :], f)[0], 9)))[:3]
+        good += list(test["binary"].to_numpy()[order])
+    assert (got["rows"], got["precision"]) == (len(good), pytest.approx(np.mean(good)))
+
+
+def test_contributions_add_up_to_the_scores(ws, spark, small):
+    parts = jobs.explain_recommendations(spark, small).groupBy("user_id", "movie_id").agg(F.sum("contribution").alias("sum"))
+    scores = rec.recommend_top_n(ws.profiles(ws.hybrid), ws.hybrid.vectors, ws.prepared)
+    both = parts.join(scores, ["user_id", "movie_id"]).toPandas()
+    assert len(both) > 0.99 * scores.count() > 0
+    np.testing.assert_allclose(both["sum"], both["score"], atol=1e-9)
+
+
+def test_groups_are_explained_by_unit_profiles(ws):
+    """Values per feature equal those of the full vectors, those of features that every liked movie lacks included."""
+    members = rec.pair_groups(ws.prepared).where("group_id < 20")
+    ids, movies = dense_space(ws.hybrid)
+    users, profiles = _profiles_dense(ws, ws.hybrid, ids, movies)
+    found = rec.explain_groups(members, ws.profiles(ws.hybrid), ws.hybrid, ws.prepared).toPandas()
+    assert set(found["series"]) > {"recommended"}
+    for series, own in found.groupby("series"):
+        if series != "recommended":
+            full = profiles[users.index(int(series))]
+            full = full[np.abs(full) > 1e-11] / np.linalg.norm(full)
+            np.testing.assert_allclose(np.sort(own["value"]), np.sort(full), atol=1e-9)
+
+
 def _profiles_dense(ws, space, ids, F_):
     prepared = ws.prepared.select("user_id", "movie_id", "ternary").toPandas()
     pos = {m: i for i, m in enumerate(ids)}
@@ -227,7 +281,7 @@ def _profiles_dense(ws, space, ids, F_):
 def test_all_pairs_quantile_is_exact(ws, max_collect):
     from reelrank.operators.scoring import all_pairs_quantile
     space = ws.hybrid
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     _, P = _profiles_dense(ws, space, ids, F_)
     S = np.round(cosine_rows(P, F_), 12).ravel()
     q = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
@@ -255,7 +309,7 @@ def test_pair_requests_match_dense_model(ws, spark, small):
     from reelrank.plans import jobs
     got = jobs.recommend_from_pair_requests(spark, small).toPandas()
     space = ws.hybrid
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     pos = {m: i for i, m in enumerate(ids)}
     titles = {}
     for m, t in ws.catalog.select("movie_id", "title").toPandas().itertuples(index=False):
@@ -294,7 +348,7 @@ def test_pair_requests_match_dense_model(ws, spark, small):
 def test_quantile_selection_matches_dense_model(ws):
     from reelrank.plans.evaluate import quantile_selection
     space = ws.hybrid
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     users, P = _profiles_dense(ws, space, ids, F_)
     S = cosine_rows(P, F_)
     got = quantile_selection(ws, space, 10).toPandas()
@@ -343,7 +397,7 @@ def test_density_clusters_match_union_find(ws):
 @pytest.mark.parametrize("count", ["features", "items"])
 def test_pearson_top_n_matches_dense_scores(ws, count):
     space = ws.hybrid
-    ids, F_ = dense(space.vectors)
+    ids, F_ = dense_space(space)
     users, P = _profiles_dense(ws, space, ids, F_)
     m, d = len(ids), F_.shape[1]
     if count == "features":
@@ -354,8 +408,9 @@ def test_pearson_top_n_matches_dense_scores(ws, count):
         sdp = np.sqrt(np.maximum((P * P).sum(1) / d - (sp / d) ** 2, 0))
         sdf = np.sqrt(np.maximum((F_ * F_).sum(1) / d - (sf / d) ** 2, 0))
         S = (P @ F_.T - np.outer(sp, sf) / m) / (m * np.outer(sdp + 1e-7, sdf + 1e-7))
+    assert space.d == d
     got = rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, 10, "pearson",
-                              count).toPandas()
+                              sizes=(m, d) if count == "items" else None).toPandas()
     rated = ws.prepared.select("user_id", "movie_id").toPandas()
     rated = rated.groupby("user_id")["movie_id"].apply(set)
     for r, u in list(enumerate(users))[:80]:
@@ -367,10 +422,10 @@ def test_pearson_top_n_matches_dense_scores(ws, count):
 
 def test_audiences_match_dense_scores(spark, small, ws):
     found = jobs.movie_audiences(spark, small).toPandas()
-    ids, movies = dense(ws.hybrid.vectors)
-    profiles = ws.profiles(ws.hybrid).toPandas().sort_values("user_id")
-    users = profiles["user_id"].to_numpy(np.int64)
-    scores = np.round(cosine_rows(np.vstack(profiles["vec"].to_list()), movies), 9).T
+    ids, movies = dense_space(ws.hybrid)
+    users, profiles = _profiles_dense(ws, ws.hybrid, ids, movies)
+    users = np.array(users)
+    scores = np.round(cosine_rows(profiles, movies), 9).T
     rated = ws.prepared.groupBy("movie_id").agg(F.collect_set("user_id").alias("u")).toPandas().set_index("movie_id")["u"]
     for at, movie in enumerate(ids[:80]):
         out = set(rated.get(movie, ()))

@@ -1,13 +1,14 @@
-"""Sparse features and profiles against the dense vectors of the same blocks."""
+"""Sparse features and profiles against full matrices of the same blocks."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import features as feat
-from reelrank.operators.recommend import recommend_top_n
-from reelrank.operators.sparse import as_vectors, sparse_features, sparse_profiles
+from reelrank.operators.sparse import sparse_scores, sum_vectors, unit
 from reelrank.plans import evaluate
 from reelrank.plans.workspace import Workspace
 
@@ -17,49 +18,67 @@ def ws(spark, tiny):
     return Workspace(spark, tiny)
 
 
-def dense_products(space):
-    rows = space.vectors.toPandas().sort_values("movie_id")
-    x = np.vstack(rows["vec"].to_list())
-    return x @ x.T
+def full_matrix(ids, blocks, weights, scaling):
+    """Every feature of every item, scaled by the rules of its block."""
+    columns = []
+    for block in blocks:
+        members = np.isin(ids, block.members.toPandas()["movie_id"])
+        for _, own in block.cells.toPandas().groupby("feature"):
+            x = np.full(len(ids), 0.0 if block.kind == feat.INDICATOR else np.nan)
+            x[np.searchsorted(ids, own["movie_id"])] = own["x"]
+            x[~members] = np.nan
+            some = x[~np.isnan(x)]
+            low, width = {"zscore": (some.mean(), some.std(ddof=1) if len(some) > 1 else 0),
+                          "minmax": (some.min(), np.ptp(some)), "none": (0, 1)}[scaling]
+            if width > 0:
+                columns.append(np.nan_to_num((x - low) / width * weights[block.name]))
+    return np.column_stack(columns)
 
 
-def sparse_products(ws, features):
-    cells = features.toPandas()
-    ids = np.sort(ws.items.select("movie_id").distinct().toPandas()["movie_id"].to_numpy())
-    numbers, column = np.unique(cells["j"], return_inverse=True)
-    x = np.zeros((len(ids), len(numbers)))
-    x[np.searchsorted(ids, cells["movie_id"]), column] = cells["v"]
-    return x * np.where(numbers < 0, -1.0, 1.0) @ x.T
+def cosines(p, f):
+    lengths = np.outer(np.linalg.norm(p, axis=1), np.linalg.norm(f, axis=1))
+    return np.divide(p @ f.T, lengths, out=np.zeros_like(lengths), where=lengths > 1e-12)
 
 
 @pytest.mark.parametrize("scaling", ["zscore", "minmax", "none"])
-def test_products_equal_those_of_dense_vectors(ws, scaling):
+@pytest.mark.parametrize("similarity", ["cosine", "pearson"])
+def test_scores_equal_those_of_full_vectors(ws, scaling, similarity):
     blocks = [*ws.blocks(["metadata", "genres", "cast", "directors"]), evaluate.text_block(ws, "words")]
     weights = {"metadata": 1.0, "genres": 0.7, "cast": 0.4, "directors": 0.0, "words": 0.6}
-    expected = dense_products(feat.build_feature_space(ws.items, blocks, weights, scaling))
-    found = sparse_products(ws, sparse_features(blocks, weights, scaling))
-    assert np.abs(expected).max() > 1
-    np.testing.assert_allclose(found, expected, atol=1e-9 * np.abs(expected).max())
-
-
-def test_lists_equal_those_of_dense_vectors(ws):
-    features = sparse_features(ws.blocks(), feat.TUNED_WEIGHTS)
-    ratings = ws.prepared.withColumn("r", ws.prepared.ternary)
-    profiles = as_vectors(ratings, sparse_profiles(ratings, features), "user_id")
-    found = recommend_top_n(profiles, as_vectors(ws.items, features, "movie_id"), ws.prepared).toPandas()
-    expected = recommend_top_n(ws.profiles(ws.hybrid), ws.hybrid.vectors, ws.prepared).toPandas()
-    both = found.merge(expected, on=["user_id", "rank"])
-    assert len(both) == len(found) == len(expected) > 0
-    np.testing.assert_allclose(both["score_x"], both["score_y"], atol=1e-9)
-    assert (both["movie_id_x"] == both["movie_id_y"]).mean() > 0.999
-
-
-def test_metrics_equal_those_of_dense_vectors(spark, small):
-    ws = Workspace(spark, small)
-    found, _ = evaluate.sparse_metrics(ws, sparse_features(ws.blocks(), feat.TUNED_WEIGHTS))
-    expected = evaluate.metrics(ws, ws.hybrid)
-    for name in ("cv_precision", "cv_sd", "precision_at_10", "novelty"):
-        assert getattr(found, name) == pytest.approx(getattr(expected, name), abs=1e-4), name
+    rows = feat.build_feature_space(ws.items, blocks, weights, scaling).vectors.toPandas().sort_values("movie_id")
+    full = full_matrix(rows["movie_id"].to_numpy(), blocks, weights, scaling)
+    full = full[:, np.abs(full).max(0) > 0]
+    if similarity == "pearson":
+        full = full - full.mean(1, keepdims=True)
+    vec = rows["vec"].map(lambda row: {"j": row["j"], "v": row["v"]})
+    np.testing.assert_allclose(sparse_scores(vec, vec, similarity), cosines(full, full), atol=1e-9)
+
+
+def test_rare_and_common_features_are_both_multiplied():
+    rng = np.random.default_rng(3)
+    full = rng.standard_normal((500, 900)) * (rng.random((500, 900)) < np.r_[np.full(20, 0.5), np.full(880, 0.004)])
+    full[7] = 0
+    rows = pd.Series([{"j": np.flatnonzero(x), "v": x[np.flatnonzero(x)]} for x in full])
+    np.testing.assert_allclose(sparse_scores(rows[:200], rows), cosines(full[:200], full), atol=1e-12)
+    nothing = pd.Series([{"j": [], "v": []}] * 2)
+    assert not sparse_scores(nothing, rows).any() and not sparse_scores(rows, nothing).any()
+
+
+def test_sums_and_unit_vectors(spark):
+    rows = spark.createDataFrame([(1, 2.0, ([1, 3], [1.0, 2.0])), (1, -1.0, ([3, 5], [4.0, 5.0])), (2, 1.0, ([], []))],
+                                 "key long, w double, vec struct<j:array<bigint>,v:array<double>>")
+    sums = {r.key: r for r in sum_vectors(rows, ["key"], "vec", "w").withColumn("unit", unit(F.col("vec"))).collect()}
+    assert (sums[1].vec.j, sums[1].vec.v, sums[2].vec.j) == ([1, 3, 5], [2.0, 0.0, -5.0], [])
+    np.testing.assert_allclose(sums[1].unit.v, np.array([2, 0, -5]) / np.sqrt(29))
+    assert sums[2].unit.j == []
+
+
+def test_metrics_equal_those_of_the_single_jobs(spark, tiny, ws):
+    found = evaluate.metrics(ws, ws.hybrid)
+    cv = evaluate.cv_precision(spark, tiny).where("fold = -1").first()
+    assert (found.cv_precision, found.cv_sd) == (pytest.approx(cv.precision), pytest.approx(cv.sd))
+    assert found.precision_at_10 == evaluate.precision_at_n(spark, tiny).first().precision
+    assert found.novelty == pytest.approx(evaluate.novelty(spark, tiny).first().novelty)
 
 
 def test_text_models_cover_every_block(spark, tiny):
@@ -70,7 +89,7 @@ def test_text_models_cover_every_block(spark, tiny):
 
 def test_blocks_need_weights(ws):
     with pytest.raises(ValueError, match="no weight"):
-        sparse_features(ws.blocks(["genres"]), {})
+        feat.build_feature_space(ws.items, ws.blocks(["genres"]), {})
 
 
 def test_hybrids_keep_their_laws(spark, tiny):
