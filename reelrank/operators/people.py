@@ -36,15 +36,22 @@ def frequent_people(credits: DataFrame, min_counts: dict[str, int] | None = None
     return appearances(credits).where(cond).select("role", "person_id", "name", "appearances")
 
 
-def top_quantile_people(credits: DataFrame, q: float = 0.99) -> DataFrame:
+def top_quantile_people(credits: DataFrame, q: float = 0.99, singles: DataFrame | None = None) -> DataFrame:
     """People whose count is strictly above the role's interpolated q-quantile of counts.
 
+    Each row of ``singles`` lowers the quantile as one more person with a
+    single appearance in every role would; none of them is returned.
+
     The quantile runs on a (count, people) frequency table, whose size is
     bounded by the largest count, not by the number of people.
     """
     counts = (credits.where(F.col("person_id").isNotNull())
               .groupBy("role", "person_id").agg(F.count("*").alias("appearances")))
-    cuts = grouped_quantile(counts, ["role"], "appearances", q, "cut")
+    all_counts = counts.select("role", "appearances")
+    if singles is not None:
+        roles = F.explode(F.array(F.lit("cast"), F.lit("director")))
+        all_counts = all_counts.unionByName(singles.select(roles.alias("role"), F.lit(1).cast("long").alias("appearances")))
+    cuts = grouped_quantile(all_counts, ["role"], "appearances", q, "cut")
     # one row per role
     return (counts.join(F.broadcast(cuts), "role")
             .where(F.col("appearances") > F.col("cut"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import strip_space
@@ -49,6 +49,15 @@ def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return entered.unionByName(left).select(*key, "change", "rank", "score")
 
 
+def count_changed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: the lists (one per ``key``) on either side, and those whose set of movies differs."""
+    sides = before.select(key, "movie_id", F.lit(1).alias("side")).unionByName(
+        after.select(key, "movie_id", F.lit(2).alias("side")))
+    return (sides.groupBy(key, "movie_id").agg(F.countDistinct("side").alias("sides"))
+            .groupBy(key).agg(F.min("sides").alias("sides"))
+            .agg(F.count("*").alias("lists"), F.count_if(F.col("sides") == 1).alias("changed")))
+
+
 def pair_groups(prepared: DataFrame) -> DataFrame:
     """Default groups: every user with group_id = user_id div 2."""
     return prepared.select("user_id").distinct().select(
@@ -140,6 +149,15 @@ def preferences_to_ratings(requests: DataFrame, catalog: DataFrame) -> DataFrame
         F.when(F.col("list") == "liked", 1).otherwise(-1).cast("int").alias("weight"))
 
 
+def only_shared_dislikes(requests: DataFrame) -> DataFrame:
+    """The requests, without the disliked titles of those in which just one person dislikes anything."""
+    both = (requests.where(F.size("disliked") > 0).groupBy("request_id")
+            .agg(F.countDistinct("person").alias("_persons")).where("_persons > 1"))
+    return (requests.join(both, "request_id", "left")
+            .withColumn("disliked", F.when(F.col("_persons").isNotNull(), F.col("disliked"))
+                        .otherwise(F.array().cast("array<string>"))).drop("_persons"))
+
+
 def seed_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (typed title, matched movie) pair; an ambiguous title gives all its movies."""
     titles = catalog.select(strip_space("title").alias("key"), "movie_id")
@@ -157,8 +175,8 @@ class PairAnswer:
 
 
 def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
-                         n: int = 5, min_likes: int = 3,
-                         titles: DataFrame | None = None) -> PairAnswer:
+                         n: int = 5, min_likes: int = 3, titles: DataFrame | None = None,
+                         pool: int | None = None) -> PairAnswer:
     """Shared picks for two people from liked and disliked titles alone.
 
     Each person's profile is liked minus disliked item vectors; the pair's
@@ -167,6 +185,8 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     at least ``min_likes``. Every matched seed is excluded before the cut.
     ``catalog`` holds the items titles are matched against; ``titles``
     (movie_id, title), default ``catalog``, supplies the display titles.
+    With ``pool`` the cut comes first: seeds are taken out of the best ``pool``
+    movies, which may leave fewer than ``n``.
     """
     prefs = preferences_to_ratings(requests, catalog)
     matches = seed_matches(requests, catalog)
@@ -193,7 +213,13 @@ def recommend_from_seeds(requests: DataFrame, catalog: DataFrame, vectors: DataF
     # seeds without features leave a zero profile, which scores every item 0
     queries = (answered.join(group_vec, "request_id", "left")
                .select(F.col("request_id").alias("qid"), F.coalesce("vec", empty()).alias("vec")))
-    top = top_n(queries, vectors, n, "cosine", exclude=seeds)
+    if pool is None:
+        top = top_n(queries, vectors, n, "cosine", exclude=seeds)
+    else:
+        # at most ``pool`` rows per request
+        place = F.row_number().over(Window.partitionBy("qid").orderBy("rank")).cast("int")
+        top = (top_n(queries, vectors, pool).join(seeds, ["qid", "movie_id"], "left_anti")
+               .withColumn("rank", place).where(F.col("rank") <= n))
     shown = titles if titles is not None else catalog
     titled = top.join(shown.select("movie_id", "title"), "movie_id", "left").select(
         F.col("qid").alias("request_id"), "rank", "movie_id", "title", "score")

@@ -111,6 +111,18 @@ def _tiles(count: int, size: int) -> int:
     return max(1, math.ceil(count / max(1, size)))
 
 
+def _query_tiles(queries: DataFrame, count: int, tile_bytes: int, rows: int) -> int:
+    """Tiles of the queries: as few as fit in ``tile_bytes``, as each takes a copy of all items.
+
+    Where the queries are few, there are still enough for all cores, but none
+    smaller than the ``rows`` that are scored at once.
+    """
+    vec = "vec.v" if isinstance(queries.schema["vec"].dataType, T.StructType) else "vec"
+    stored = queries.agg(F.sum(F.size(vec))).first()[0] or 0
+    return max(_tiles(16 * stored + 256 * count, tile_bytes),
+               min(queries.sparkSession.sparkContext.defaultParallelism, _tiles(count, rows)))
+
+
 def _tile_of(col: str, tiles: int) -> Column:
     """Tile number of a key, as int like the exploded tile numbers it is grouped with."""
     return F.pmod(F.xxhash64(col), F.lit(tiles)).cast("int")
@@ -133,7 +145,7 @@ def _tiled(queries: DataFrame, items: DataFrame, tq: int, ti: int):
 
 
 def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosine",
-          sizes: tuple[int, int] | None = None, query_tile: int = 2048,
+          sizes: tuple[int, int] | None = None, tile_bytes: int = 1 << 26, query_rows: int = 2048,
           item_tile: int = 8192, exclude: DataFrame | None = None) -> DataFrame:
     """Best ``n`` items per query by (score rounded to 9 places desc, movie_id asc).
 
@@ -141,7 +153,8 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
     vectors are dense arrays or sparse. ``exclude`` holds (qid, movie_id) pairs to
     leave out. Each excluded pair is sent to the one tile pairing where
     that query meets that item, as an extra row on the item side, so no
-    query's excluded list is ever gathered in one place.
+    query's excluded list is ever gathered in one place. A task holds
+    ``tile_bytes`` of queries and scores ``query_rows`` of them at a time.
     """
     if similarity not in SIMILARITIES:
         raise ValueError(f"similarity must be one of {SIMILARITIES}")
@@ -151,7 +164,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
     nq, ni = queries.count(), items.count()
     if nq == 0 or ni == 0:
         return queries.sparkSession.createDataFrame([], TOPN_SCHEMA)
-    tq, ti = _tiles(nq, query_tile), _tiles(ni, item_tile)
+    tq, ti = _query_tiles(queries, nq, tile_bytes, query_rows), _tiles(ni, item_tile)
     q = (queries.select(F.col("qid").alias("qid"), F.col("vec").alias("vec"))
          .withColumn("_qt", _tile_of("qid", tq))
          .withColumn("_it", F.explode(F.sequence(F.lit(0), F.lit(ti - 1)))))
@@ -176,20 +189,21 @@ def top_n(queries: DataFrame, items: DataFrame, n: int, similarity: str = "cosin
         if idf.empty:
             return empty
         ids = idf["movie_id"].to_numpy(np.int64)
-        S = tile_scores(qpdf["vec"], idf["vec"], similarity, sizes)
+        qids = qpdf["qid"].to_numpy(np.int64)
         ex = ipdf[~mask]
-        if len(ex):
-            qids = qpdf["qid"].to_numpy(np.int64)
-            qpos = pd.Series(np.arange(len(qids)), index=qids)
-            rows = qpos.reindex(ex["ex_qid"].to_numpy(np.int64)).to_numpy()
-            cols = np.searchsorted(ids, ex["movie_id"].to_numpy(np.int64))
-            ok = ~np.isnan(rows) & (cols < len(ids))
-            rows, cols = rows[ok].astype(np.int64), cols[ok]
-            hit = ids[cols] == ex["movie_id"].to_numpy(np.int64)[ok]
-            S[rows[hit], cols[hit]] = -np.inf
-        r, mids, scores, rank = local_top_n(S, ids, n)
-        return pd.DataFrame({"qid": qpdf["qid"].to_numpy(np.int64)[r], "movie_id": mids,
-                             "score": scores, "rank": rank.astype(np.int32)})
+        rows = pd.Series(np.arange(len(qids)), index=qids).reindex(ex["ex_qid"].to_numpy(np.int64)).to_numpy()
+        cols = np.minimum(np.searchsorted(ids, ex["movie_id"].to_numpy(np.int64)), len(ids) - 1)
+        hit = ~np.isnan(rows) & (ids[cols] == ex["movie_id"].to_numpy(np.int64))
+        rows, cols = rows[hit].astype(np.int64), cols[hit]
+        found = []
+        for first in range(0, len(qids), query_rows):
+            S = tile_scores(qpdf["vec"].iloc[first:first + query_rows], idf["vec"], similarity, sizes)
+            own = (rows >= first) & (rows < first + len(S))
+            S[rows[own] - first, cols[own]] = -np.inf
+            r, mids, scores, rank = local_top_n(S, ids, n)
+            found.append(pd.DataFrame({"qid": qids[first + r], "movie_id": mids, "score": scores,
+                                       "rank": rank.astype(np.int32)}))
+        return pd.concat(found)
 
     out = q.groupBy("_qt", "_it").cogroup(i.groupBy("_qt", "_it")).applyInPandas(
         kernel, TOPN_SCHEMA)

@@ -91,10 +91,12 @@ def score_rated(rated: DataFrame, vectors: DataFrame, folds: int, similarity: st
 
     ``rated`` has user_id, movie_id, r, a ``fold`` (0 to ``folds`` - 1, or
     null) and ``train``. A row's cv_score goes by the user's rows of all
-    other folds; its split_score by the rows marked ``train``. One table per
-    user and feature serves all folds and the split. Products are summed per
-    pair, so no row ever holds a whole vector and an active user spreads over
-    as many tasks as there are features.
+    other folds; its split_score by the rows marked ``train``. A training row
+    without a fold is not scored: both are 0.
+
+    One table per user and feature serves all folds and the split. Products
+    are summed per pair, so no row ever holds a whole vector and an active
+    user spreads over as many tasks as there are features.
     """
     features = cells_of(vectors, "movie_id")
     counts = sign(F.col("j"), similarity)
@@ -113,7 +115,8 @@ def score_rated(rated: DataFrame, vectors: DataFrame, folds: int, similarity: st
                                             lengths(F.col("given")).alias("given_length"))
     movies = features.groupBy("movie_id").agg(lengths(F.col("v")).alias("length"))
     own = counts * F.col("v")
-    products = (rated.select("user_id", "movie_id", "fold").join(features, "movie_id").join(profiles, ["user_id", "j"])
+    products = (rated.where(F.col("fold").isNotNull() | ~F.col("train")).select("user_id", "movie_id", "fold")
+                .join(features, "movie_id").join(profiles, ["user_id", "j"])
                 .groupBy("user_id", "movie_id")
                 .agg(F.sum(own * F.get("others", F.col("fold"))).alias("cv_product"),
                      F.sum(own * F.col("given")).alias("split_product")))

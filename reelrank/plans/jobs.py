@@ -15,7 +15,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import people
 from reelrank.operators import ratings as rat
 from reelrank.operators import recommend as rec
-from reelrank.operators.features import TUNED_WEIGHTS, write_feature_space
+from reelrank.operators.features import TUNED_WEIGHTS, people_block, write_feature_space
 from reelrank.operators.scoring import top_n, user_profiles
 from reelrank.operators.vectors import explained_variance as _explained
 from reelrank.operators.vectors import pool_token_vectors as _pool
@@ -320,6 +320,42 @@ def recommend_from_pair_requests(spark: SparkSession, tables_dir: str, n: int =
     return answer.recommendations
 
 
+def legacy_rule_effects(spark: SparkSession, tables_dir: str, n: int = 10, pair_n: int = 5) -> DataFrame:
+    """How many recommendation lists would differ under each of four rules that older recommenders follow.
+
+    'rated_nonzero' lists movies again that the user rated 0 on the binary
+    scale. 'ids_as_people' counts every movie as one more person when it
+    looks for frequent people. 'pool_of_20' takes a pair's own movies out of
+    its 20 best only afterwards. 'shared_dislikes' ignores disliked titles
+    unless both persons of a request have some.
+    """
+    ws = Workspace(spark, tables_dir)
+    space = ws.hybrid
+    tastes = ws.profiles(space, "binary")
+    effects = {"rated_nonzero": rec.count_changed(
+        rec.recommend_top_n(tastes, space.vectors, ws.prepared, n),
+        rec.recommend_top_n(tastes, space.vectors, ws.prepared.where("binary <> 0"), n), "user_id")}
+
+    kept = people.top_quantile_people(ws.item_credits, ws.people_q, singles=ws.items)
+    cast = people_block("cast", ws.items, ws.item_credits.where("role = 'cast'"), kept.where("role = 'cast'"))
+    others = [name for name, weight in TUNED_WEIGHTS.items() if weight and name != "cast"]
+    changed = ws.feature_space(blocks=others, extra_blocks=[cast])  # directors have no weight
+    effects["ids_as_people"] = rec.count_changed(
+        rec.recommend_top_n(ws.profiles(space), space.vectors, ws.prepared, n),
+        rec.recommend_top_n(ws.profiles(changed), changed.vectors, ws.prepared, n), "user_id")
+
+    requests = ws.tables.pair_requests
+
+    def pair_lists(asked: DataFrame, pool: int | None = None) -> DataFrame:
+        return rec.recommend_from_seeds(asked, ws.catalog, space.vectors, pair_n, pool=pool).recommendations
+
+    usual = persist(pair_lists(requests))
+    effects["pool_of_20"] = rec.count_changed(usual, pair_lists(requests, 20), "request_id")
+    effects["shared_dislikes"] = rec.count_changed(usual, pair_lists(rec.only_shared_dislikes(requests)), "request_id")
+    rows = [df.select(F.lit(rule).alias("rule"), "lists", "changed") for rule, df in effects.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
+
+
 def similar_items(spark: SparkSession, tables_dir: str, n: int = 10,
                   patterns: DataFrame | None = None) -> DataFrame:
     ws = Workspace(spark, tables_dir)

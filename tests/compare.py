@@ -9,11 +9,21 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.operators.sparse import BLOCK_BITS
 
 TABLES = ("movies", "links", "ratings", "movie_details", "movie_credits", "sentence_vectors",
           "token_vectors", "pair_requests", "genre_synonyms", "stop_words")
 
 
+def sparse(df: DataFrame) -> DataFrame:
+    """``df`` with its arrays ``vec`` as sparse vectors, each place a block of its own."""
+    numbers = F.transform("vec", lambda _, place: F.shiftleft(place.cast("long"), BLOCK_BITS) + 1)
+    return df.withColumn("vec", F.struct(numbers.alias("j"), F.col("vec").alias("v")))
+
+
 def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

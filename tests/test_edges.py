@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from compare import sparse
 from pyspark.sql import functions as F
 
 from reelrank.functions.quantiles import global_rank
@@ -71,6 +72,6 @@ def test_answered_request_without_features_gets_rows_with_score_zero(spark):
     asks = spark.createDataFrame([(1, 1, ["Film 1 (2011)", "Film 2 (2011)"], []), (1, 2, ["Film 3 (2011)"], [])],
                                  "request_id long, person int, liked array<string>, disliked array<string>"
                                  ).withColumn("made_at", F.current_timestamp())
-    answer = recommend_from_seeds(asks, titles, vectors, n=3)
+    answer = recommend_from_seeds(asks, titles, sparse(vectors), n=3)
     rows = next(v for v in vars(answer).values() if "score" in v.columns).collect()
     assert len(rows) == 3 and all(r.score == pytest.approx(0) for r in rows)

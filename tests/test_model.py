@@ -296,7 +296,7 @@ def test_tiled_top_n_equals_single_tile(ws):
     q = ws.profiles(space).select(F.col("user_id").alias("qid"), "vec")
     rated = ws.prepared.select(F.col("user_id").alias("qid"), "movie_id")
     one = top_n(q, space.vectors, 10, exclude=rated).toPandas()
-    many = top_n(q, space.vectors, 10, query_tile=300, item_tile=40, exclude=rated).toPandas()
+    many = top_n(q, space.vectors, 10, tile_bytes=1 << 17, query_rows=70, item_tile=40, exclude=rated).toPandas()
     merged = many.merge(rated.toPandas(), on=["qid", "movie_id"])
     assert merged.empty
     key = ["qid", "rank"]
@@ -435,6 +435,45 @@ def test_audiences_match_dense_scores(spark, small, ws):
     assert set(found["movie_id"]) == set(ids)
 
 
+def test_effects_of_older_rules(spark, small, ws):
+    rows = {r.rule: r for r in jobs.legacy_rule_effects(spark, small).collect()}
+    assert set(rows) == {"rated_nonzero", "ids_as_people", "pool_of_20", "shared_dislikes"}
+    assert all(0 <= r.changed <= r.lists and r.lists for r in rows.values())
+    ids, movies = dense_space(ws.hybrid)
+    changed = users = 0
+    for _, own in ws.prepared.select("user_id", "movie_id", "binary").toPandas().groupby("user_id"):
+        at = np.searchsorted(ids, own["movie_id"])
+        scores = np.round(cosine_rows((own["binary"].to_numpy() @ movies[at])[None, :], movies)[0], 9)
+        order = np.lexsort((ids, -scores))
+        lists = [set([k for k in order if k not in set(out)][:10]) for out in (at, at[own["binary"] != 0])]
+        users, changed = users + 1, changed + (lists[0] != lists[1])
+    assert rows["rated_nonzero"].lists == users and abs(rows["rated_nonzero"].changed - changed) <= users // 200
+
+
+def test_pool_and_dislikes_of_pairs(spark):
+    """A pool cut before the seeds leave can shorten a list; one person's dislikes alone are dropped."""
+    catalog = spark.createDataFrame([(i, f"m{i}") for i in range(6)], "movie_id long, title string")
+    vectors = spark.createDataFrame([(i, ([1, 2], [1.0, i / 10])) for i in range(6)],
+                                    "movie_id long, vec struct<j:array<bigint>,v:array<double>>")
+    requests = spark.createDataFrame(
+        [(1, 1, ["m0", "m1"], ["m5"]), (1, 2, ["m2"], []), (2, 1, ["m0", "m1"], ["m5"]), (2, 2, ["m2"], ["m4", None]),
+         (3, 1, ["m0"], None)], "request_id long, person int, liked array<string>, disliked array<string>")
+    kept = {(r.request_id, r.person): r.disliked for r in rec.only_shared_dislikes(requests).collect()}
+    assert kept == {(1, 1): [], (1, 2): [], (2, 1): ["m5"], (2, 2): ["m4", None], (3, 1): []}
+    likes = rec.only_shared_dislikes(requests.where("request_id = 1"))
+    full = rec.recommend_from_seeds(likes, catalog, vectors).recommendations.collect()
+    pooled = rec.recommend_from_seeds(likes, catalog, vectors, pool=4).recommendations.collect()
+    assert {r.movie_id for r in full} == {3, 4, 5} and [(r.movie_id, r["rank"]) for r in pooled] == [(3, 1)]
+
+
+def test_movies_counted_as_people_lower_the_cut(spark):
+    from reelrank.operators.people import top_quantile_people
+    credits = spark.createDataFrame([("cast", p) for p in range(1, 5) for _ in range(p)], "role string, person_id long")
+    def kept(**extra):
+        return {r.person_id for r in top_quantile_people(credits, 0.5, **extra).collect()}
+    assert kept() == {3, 4} and kept(singles=spark.range(10)) == {2, 3, 4}
+
+
 def test_rules_for_good_ratings(spark, tiny):
     rows = {r.rule: r for r in evaluate.compare_good_rules(spark, tiny).collect()}
     ws = Workspace(spark, tiny)

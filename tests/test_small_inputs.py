@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from compare import sparse
 from pyspark.sql import functions as F
 
 from reelrank.functions.quantiles import sorted_quantiles
 from reelrank.operators import cohorts as co
 from reelrank.operators import diagnostics as dg
 from reelrank.operators import evaluation as ev
+from reelrank.operators import features as feat
 from reelrank.operators import recommend as rec
 from reelrank.operators import text as tx
 from reelrank.operators.catalog import link_audit
@@ -27,7 +29,7 @@ VECTORS = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.3]), (4, [0.0, 1.0]), (
 
 @pytest.fixture(scope="module")
 def vectors(spark):
-    return spark.createDataFrame(VECTORS, "movie_id long, vec array<double>")
+    return sparse(spark.createDataFrame(VECTORS, "movie_id long, vec array<double>"))
 
 
 @pytest.fixture(scope="module")
@@ -122,10 +124,12 @@ def test_lists_overlap_and_change(spark):
 
 
 def test_block_contributions_add_up_to_the_score(spark, vectors):
-    profiles = spark.createDataFrame([(1, [3.0, 1.0]), (2, [0.0, 0.0])], "user_id long, vec array<double>")
+    profiles = sparse(spark.createDataFrame([(1, [3.0, 1.0]), (2, [0.0, 0.0])], "user_id long, vec array<double>"))
     rated = spark.createDataFrame([], "user_id long, movie_id long")
     top = rec.recommend_top_n(profiles, vectors, rated, 3)
-    parts = rec.block_contributions(top, profiles, vectors, [{"block": "a"}, {"block": "b"}], ["a", "b", "none"])
+    blocks = [feat.Block(name, feat.MEASURE, None, None) for name in ("a", "b", "none")]
+    space = feat.FeatureSpace(blocks, None, None, {}, vectors)
+    parts = rec.block_contributions(top, profiles, space, ["a", "b", "none"])
     sums = {(r.user_id, r["rank"]): r.s for r in parts.groupBy("user_id", "rank").agg(F.sum("contribution").alias("s")).collect()}
     assert parts.count() == 18
     assert sums == pytest.approx({(r.user_id, r["rank"]): r.score for r in top.collect()}, abs=1e-8)
@@ -133,7 +137,7 @@ def test_block_contributions_add_up_to_the_score(spark, vectors):
 
 def test_consensus_and_group_lists_match_numpy(spark, vectors):
     tastes = {1: [3.0, 1.0], 2: [1.0, 4.0]}
-    profiles = spark.createDataFrame(list(tastes.items()), "user_id long, vec array<double>")
+    profiles = sparse(spark.createDataFrame(list(tastes.items()), "user_id long, vec array<double>"))
     members = spark.createDataFrame([(5, 1), (5, 2)], "group_id long, user_id long")
     rated = spark.createDataFrame([(2, 3)], "user_id long, movie_id long")
     u = sum(np.array(v) / np.linalg.norm(v) for v in tastes.values())
