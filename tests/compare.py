@@ -10,7 +10,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.operators.sparse import BLOCK_BITS
 
@@ -19,9 +18,9 @@ TABLES = ("movies", "links", "ratings", "movie_details", "movie_credits", "sente
 
 
 def sparse(df: DataFrame) -> DataFrame:
-    """``df`` with its arrays ``vec`` as sparse vectors, each place a block of its own."""
-    numbers = F.transform("vec", lambda _, place: F.shiftleft(place.cast("long"), BLOCK_BITS) + 1)
-    return df.withColumn("vec", F.struct(numbers.alias("j"), F.col("vec").alias("v")))
+    """Few rows (id, vec) with their arrays as sparse vectors, each place a block of its own."""
+    rows = [(r[0], ([(place << BLOCK_BITS) + 1 for place in range(len(r.vec))], r.vec)) for r in df.collect()]
+    return df.sparkSession.createDataFrame(rows, f"{df.columns[0]} long, vec struct<j:array<bigint>,v:array<double>>")
 
 
 def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
