@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import features as feat
-from reelrank.operators.sparse import sparse_scores, sum_vectors, unit
+from reelrank.operators.blocks import Screen
+from reelrank.operators.scoring import _tile_counts
+from reelrank.operators.sparse import TOTAL, SparseRows, sparse_scores, sum_vectors, unit
 from reelrank.plans import evaluate
 from reelrank.plans.workspace import Workspace
 
@@ -98,3 +100,29 @@ def test_hybrids_keep_their_laws(spark, tiny):
     assert set(rows) == {"none", "embedding", *evaluate.TEXT_BLOCKS}
     assert rows["none"].shared == 1 and all(0 < r.shared < 1 for name, r in rows.items() if name != "none")
     assert rows["embedding"].novelty == pytest.approx(evaluate.novelty(spark, tiny).first().novelty, abs=1e-6)
+
+
+@pytest.mark.parametrize("similarity", ["cosine", "pearson", "item_cosine"])
+def test_screened_scores_are_never_too_low_and_exact_on_request(similarity):
+    rng = np.random.default_rng(5)
+    numbers = np.concatenate(([TOTAL, -1], np.arange(60)))
+
+    def some(count: int) -> SparseRows:
+        has = rng.random((count, len(numbers))) < np.linspace(1, 0.01, len(numbers))
+        values = np.where(numbers < 0, 0.1, 1.0) * rng.normal(size=has.shape)
+        return SparseRows(np.concatenate(([0], np.cumsum(has.sum(1)))), np.tile(numbers, (count, 1))[has], values[has])
+
+    queries, items = some(90), some(250)
+    want = sparse_scores(queries, items, similarity)
+    screen = Screen(queries, items, similarity, 64)
+    got = np.hstack([block.copy() for _, block in screen.blocks(0, 90)])
+    assert (got >= want).all() and (got <= want + screen.slack[:, None]).all()
+    rows, columns = np.indices(want.shape).reshape(2, -1)
+    assert screen.exact(rows, columns, got.ravel()) == pytest.approx(want.ravel(), abs=1e-12)
+
+
+def test_a_search_copies_each_side_as_rarely_as_memory_allows():
+    users, movies = (3_000_000, 3 << 30), (140_000, 60 << 20)
+    assert _tile_counts(users, movies, 1 << 26, (1024, 2048), 48) == (48, 1)
+    assert _tile_counts(movies, users, 1 << 26, (1024, 2048), 48) == (1, 48)
+    assert _tile_counts((2000, 1 << 20), (900, 1 << 19), 1 << 26, (1024, 2048), 48) == (2, 1)
