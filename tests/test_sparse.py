@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import features as feat
 from reelrank.operators.blocks import Screen
-from reelrank.operators.scoring import _tile_counts
+from reelrank.operators.scoring import _range_of_ranks, _tile_counts
 from reelrank.operators.sparse import TOTAL, SparseRows, sparse_scores, sum_vectors, unit
 from reelrank.plans import evaluate
 from reelrank.plans.workspace import Workspace
@@ -126,3 +126,13 @@ def test_a_search_copies_each_side_as_rarely_as_memory_allows():
     assert _tile_counts(users, movies, 1 << 26, (1024, 2048), 48) == (48, 1)
     assert _tile_counts(movies, users, 1 << 26, (1024, 2048), 48) == (1, 48)
     assert _tile_counts((2000, 1 << 20), (900, 1 << 19), 1 << 26, (1024, 2048), 48) == (2, 1)
+
+
+def test_rough_scores_find_the_range_of_a_rank(ws):
+    users = ws.profiles(ws.hybrid).select(F.col("user_id").alias("qid"), "vec")
+    profiles, vectors = [df.toPandas()["vec"] for df in (users, ws.hybrid.vectors)]
+    scores = np.sort(sparse_scores(profiles, vectors).ravel())
+    rank = int(0.6 * len(scores))
+    lo, hi = _range_of_ranks(users, ws.hybrid.vectors, "cosine", 4096, (rank, rank + 1))
+    assert lo <= scores[rank] <= scores[rank + 1] <= hi
+    assert hi - lo < 0.01
