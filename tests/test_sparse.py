@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import features as feat
+from reelrank.operators import recommend, scoring, sparse
 from reelrank.operators.blocks import Screen
+from reelrank.operators.ratings import ratings_after_release
 from reelrank.operators.scoring import _range_of_ranks, _tile_counts
-from reelrank.operators.sparse import TOTAL, SparseRows, sparse_scores, sum_vectors, unit
+from reelrank.operators.sparse import TOTAL, SparseRows, shared_products, sparse_scores, sum_vectors, unit
 from reelrank.plans import evaluate
 from reelrank.plans.workspace import Workspace
 
@@ -75,6 +79,16 @@ def test_sums_and_unit_vectors(spark):
     assert sums[2].unit.j == []
 
 
+def shuffled(df):
+    """How often the plan of ``df`` deals rows out by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_ratings_stay_where_they_are_when_release_dates_are_compared(ws):
+    clean = ws.clean_ratings
+    assert shuffled(ratings_after_release(clean, ws.items)) == 0
+
+
 def test_metrics_equal_those_of_the_single_jobs(spark, tiny, ws):
     found = evaluate.metrics(ws, ws.hybrid)
     cv = evaluate.cv_precision(spark, tiny).where("fold = -1").first()
