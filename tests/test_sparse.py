@@ -84,6 +84,22 @@ def shuffled(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_profiles_shuffle_ratings_and_not_their_features(ws, monkeypatch):
+    rated = ws.prepared.withColumn("r", F.col("ternary"))
+    profiles = scoring.user_profiles(rated, ws.hybrid.vectors)
+    assert shuffled(profiles) == 1
+    monkeypatch.setattr(scoring, "SENT_WHOLE", -1)
+    for a, b in zip(profiles.orderBy("user_id").collect(),
+                    scoring.user_profiles(rated, ws.hybrid.vectors).orderBy("user_id").collect(), strict=True):
+        assert (a.user_id, a.vec.j) == (b.user_id, b.vec.j)
+        np.testing.assert_allclose(a.vec.v, b.vec.v, atol=1e-9)
+
+
+def test_group_profiles_shuffle_whole_vectors(ws):
+    profiles, members = ws.profiles(ws.hybrid), recommend.pair_groups(ws.prepared)
+    assert shuffled(recommend.group_profiles(members, profiles)) - shuffled(members.join(profiles, "user_id")) == 1
+
+
 def test_ratings_stay_where_they_are_when_release_dates_are_compared(ws):
     clean = ws.clean_ratings
     assert shuffled(ratings_after_release(clean, ws.items)) == 0
