@@ -100,6 +100,20 @@ def test_group_profiles_shuffle_whole_vectors(ws):
     assert shuffled(recommend.group_profiles(members, profiles)) - shuffled(members.join(profiles, "user_id")) == 1
 
 
+def test_products_of_pairs_are_made_where_both_vectors_meet(ws, monkeypatch):
+    pairs, profiles, vectors = ws.prepared.limit(300), ws.profiles(ws.hybrid), ws.hybrid.vectors
+    products = shared_products(pairs, profiles, vectors)
+    assert "hashpartitioning(user_id#0, j#0" not in re.sub(
+        r"#\d+L?", "#0", products._jdf.queryExecution().executedPlan().toString())
+    got = products.groupBy("user_id", "movie_id").agg(F.sum("product").alias("cosine")).toPandas()
+    monkeypatch.setattr(sparse, "SENT_WHOLE", -1)
+    assert shared_products(pairs, profiles, vectors).count() == products.count()
+    users, movies = [df.toPandas().set_index(key)["vec"] for df, key in ((profiles, "user_id"), (vectors, "movie_id"))]
+    both = [pd.Series([{"j": v["j"], "v": v["v"]} for v in side.loc[own]])
+            for side, own in ((users, got["user_id"]), (movies, got["movie_id"]))]
+    np.testing.assert_allclose(got["cosine"], np.diag(sparse_scores(*both)), atol=1e-9)
+
+
 def test_ratings_stay_where_they_are_when_release_dates_are_compared(ws):
     clean = ws.clean_ratings
     assert shuffled(ratings_after_release(clean, ws.items)) == 0
