@@ -135,3 +135,10 @@ def test_ngram_model_without_training_text(make_docs):
     rows = ngram_model.score_texts(docs, F.lit(False)).collect()
     assert [(r.train_tokens, r.n_known, r.score, r.base_score) for r in rows] == [(0, 0, 0.0, 0.0)] * 2
     assert ngram_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_ngrams_that_occur_once_take_no_room(make_docs, words, tmp_path):
+    rng = random.Random(8)
+    docs = make_docs([" ".join(rng.choices(words, k=400)) for _ in range(50)])
+    ngram_model.score_texts(docs, F.lit(True), str(tmp_path)).collect()
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 8 * 50 * 400
