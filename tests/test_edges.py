@@ -9,6 +9,7 @@ from compare import sparse
 from pyspark.sql import functions as F
 
 from reelrank.functions.quantiles import global_rank
+from reelrank.operators.language import char_ngrams
 from reelrank.operators.profiling import describe_measures
 from reelrank.operators.ratings import export_rating_matrix
 from reelrank.operators.recommend import pair_groups, recommend_from_seeds
@@ -75,3 +76,10 @@ def test_answered_request_without_features_gets_rows_with_score_zero(spark):
     answer = recommend_from_seeds(asks, titles, sparse(vectors), n=3)
     rows = next(v for v in vars(answer).values() if "score" in v.columns).collect()
     assert len(rows) == 3 and all(r.score == pytest.approx(0) for r in rows)
+
+
+def test_cleaned_text_is_computed_outside_the_loop_over_its_ngrams(spark):
+    """A Python function can't be called for each n-gram, so this fails if the text is read again for each."""
+    strip = F.udf(lambda text: text.strip("*"), "string")
+    frame = spark.createDataFrame([("*Ab, c*",), ("*",)], "t string").select(char_ngrams(strip("t")).alias("grams"))
+    assert [r.grams for r in frame.collect()] == [[" ab", "ab ", "b c", " c "], ["  "]]
