@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import compare
 import numpy as np
 import pandas as pd
 import pytest
@@ -180,3 +181,11 @@ def test_rough_scores_find_the_range_of_a_rank(ws):
     lo, hi = _range_of_ranks(users, ws.hybrid.vectors, "cosine", 4096, (rank, rank + 1))
     assert lo <= scores[rank] <= scores[rank + 1] <= hi
     assert hi - lo < 0.01
+
+
+def test_scoring_rated_pairs_does_not_shuffle_their_features(spark):
+    movies = spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.2, 1.0])], "movie_id long, vec array<double>")
+    rated = spark.createDataFrame([(1, 1, 1.0, 0, True), (1, 2, -1.0, 1, False)],
+                                  "user_id long, movie_id long, r double, fold int, train boolean")
+    plan = sparse.score_rated(rated, compare.sparse(movies), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\w+, j#", plan)
