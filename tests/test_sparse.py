@@ -8,6 +8,7 @@ import compare
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelrank.operators import features as feat
@@ -189,3 +190,29 @@ def test_scoring_rated_pairs_does_not_shuffle_their_features(spark):
                                   "user_id long, movie_id long, r double, fold int, train boolean")
     plan = sparse.score_rated(rated, compare.sparse(movies), 2)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\w+, j#", plan)
+
+
+def test_a_quantile_of_all_scores_takes_two_passes(ws, monkeypatch):
+    users = ws.profiles(ws.hybrid).select(F.col("user_id").alias("qid"), "vec")
+    whole = scoring.all_pairs_quantile(users, ws.hybrid.vectors, 0.6)
+    passes, histogram = [], scoring.score_histogram
+    monkeypatch.setattr(scoring, "score_histogram", lambda *a, **k: passes.append(a) or histogram(*a, **k))
+    assert scoring.all_pairs_quantile(users, ws.hybrid.vectors, 0.6, max_collect=whole[0] // 2) == whole
+    assert len(passes) == 2
+
+
+def test_each_pair_of_tiles_is_searched_in_its_own_task(spark):
+    pairs = [(a, b, a + b) for a in range(3) for b in range(4)]
+    sides = [spark.createDataFrame(pairs, f"_qt int, _it int, {key} long") for key in ("qid", "movie_id")]
+    met = scoring._meet(*sides, 3, 4).applyInPandas(
+        lambda q, i: pd.DataFrame({"_pair": [q["_pair"][0]], "task": [TaskContext.get().partitionId()]}),
+        "_pair int, task int")
+    assert sorted((r._pair, r.task) for r in met.collect()) == [(n, n) for n in range(12)]
+
+
+def test_movies_left_out_of_a_search_are_sent_without_null_vectors(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.5])], "movie_id long, vec array<double>")
+    for kind in (items, compare.sparse(items)):
+        none = kind.select(scoring._no_vector(kind).alias("vec"))
+        assert none.where("vec is null").count() == 0
+        assert none.schema["vec"].dataType.simpleString() == kind.schema["vec"].dataType.simpleString()
