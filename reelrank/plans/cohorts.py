@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import cohorts as co
 from reelrank.operators.catalog import genre_value_counts
+from reelrank.operators.scoring import user_profiles
 from reelrank.plans.tables_sql import (CLEAN_CATALOG, CLEAN_RATINGS, DETAILS, ITEMS, PREPARED,
                                        with_stages)
 from reelrank.plans.workspace import Workspace, persist
@@ -158,6 +160,9 @@ def explain_groups(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     """Per feature, each panel member's unit profile beside the unit sum of the pair's top n."""
     from reelrank.operators.recommend import explain_groups as _explain
     ws = Workspace(spark, tables_dir)
-    members = panel(ws).select("group_id", "user_id").distinct()
+    members = persist(panel(ws).select("group_id", "user_id").distinct())
     space = ws.hybrid
-    return _explain(members, ws.profiles(space), space, ws.prepared, n)
+    # the panel has a few dozen users at most, and only their tastes are asked for
+    rated = ws.prepared.join(F.broadcast(members.select("user_id").distinct()), "user_id", "left_semi")
+    profiles = persist(user_profiles(rated, space.vectors, "ternary"))
+    return _explain(members, profiles, space, ws.prepared, n)
