@@ -7,6 +7,7 @@ import re
 import compare
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from reelrank.operators.blocks import Screen
 from reelrank.operators.ratings import ratings_after_release
 from reelrank.operators.scoring import _range_of_ranks, _tile_counts
 from reelrank.operators.sparse import TOTAL, SparseRows, shared_products, sparse_scores, sum_vectors, unit
-from reelrank.plans import evaluate
+from reelrank.plans import cohorts, evaluate
 from reelrank.plans.workspace import Workspace
 
 
@@ -216,3 +217,21 @@ def test_movies_left_out_of_a_search_are_sent_without_null_vectors(spark):
         none = kind.select(scoring._no_vector(kind).alias("vec"))
         assert none.where("vec is null").count() == 0
         assert none.schema["vec"].dataType.simpleString() == kind.schema["vec"].dataType.simpleString()
+
+
+def test_explaining_the_panel_sums_only_its_members_tastes(spark, tiny, monkeypatch):
+    asked, profiles = [], cohorts.user_profiles
+    monkeypatch.setattr(cohorts, "user_profiles", lambda *a: asked.append(profiles(*a)) or asked[0])
+    series = {r.series for r in cohorts.explain_groups(spark, tiny).select("series").distinct().collect()}
+    assert {str(r.user_id) for r in asked[0].select("user_id").collect()} >= series - {"recommended"}
+    assert asked[0].count() <= 30
+
+
+def test_lengths_of_full_vectors_are_divided_out_once(monkeypatch):
+    rows = np.random.default_rng(3).normal(size=(30, 4))
+    rows[7] = 0.0
+    table = pa.table({"vec": pa.array(rows.tolist())})
+    expected = scoring.score_matrix(rows, rows)
+    monkeypatch.setattr(scoring, "score_matrix", None)
+    found = np.hstack([block for _, block in scoring._blocks(table, table, "cosine", 8).blocks(0, 30)])
+    assert np.allclose(found, expected, atol=1e-12)
